@@ -1,6 +1,7 @@
 """Mapping between flat rows and XML elements, driven by one declared layout for both directions."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -12,11 +13,12 @@ from tallyhouse.functions.conversion import to_text
 
 READ_OPTIONS = {"ignoreSurroundingSpaces": "false"}
 
-# From the XML 1.0 grammar: white space, the characters no document may hold, and what may surround the root.
+# From the XML 1.0 grammar: white space, forbidden characters, an attribute, and what may surround the root.
 _WHITE_SPACE = " \t\r\n"
-_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+_ATTRIBUTE = r"""[^\s=<>]++\s*=\s*(?:"[^"]*+"|'[^']*+')"""
 _FILLER = r"\s++|<!--.*?-->|<\?.*?\?>"
-_PROLOG = rf"(?s)\A﻿?(?:{_FILLER}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
+_PROLOG = rf"(?s)\A\uFEFF?(?:{_FILLER}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
 _EPILOG = rf"(?:{_FILLER})*+\z"
 
 _ENVELOPE = "whole-document"
@@ -133,12 +135,18 @@ def _writable_text(field: XmlField) -> Column:
 
 
 def _hide_other_spellings(document: ColumnOrName, layout: XmlLayout) -> Column:
-    """Rename what differs from a declared name only in case: XML tells the two apart, but Spark doesn't."""
-    names = {layout.root, layout.row, *(step for field in layout.fields for step in field.path.split("/"))}
-    elements = "|".join(re.escape(name) for name in sorted(names) if not name.startswith("@"))
-    attributes = "|".join(re.escape(name[1:]) for name in sorted(names) if name.startswith("@"))
-    before_name = rf"/?+(?!(?:{elements})[\s/>])(?=(?i:{elements})[\s/>])"
-    if attributes:
-        earlier_attributes = r"""(?:\s++[^\s=<>]++\s*=\s*(?:"[^"]*+"|'[^']*+'))*?"""
-        before_name += rf"|\w++{earlier_attributes}\s++(?!(?:{attributes})\s*=)(?=(?i:{attributes})\s*=)"
-    return F.regexp_replace(document, f"<(?:{before_name})", "$0other-")
+    """Rename what Spark, unlike XML, would take for a declared name: another case, or ``<_Name>`` for ``@Name``."""
+    paths = [[layout.root, layout.row, *field.path.split("/")] for field in layout.fields]
+    elements = _any_of(step for path in paths for step in path if "@" not in step)
+    attributes = _any_of(path[-1][1:] for path in paths if "@" in path[-1])
+    owners = _any_of(path[-2] for path in paths if "@" in path[-1])
+    before_element = rf"</?+(?!{elements}[\s/>])(?=(?i:{elements}|_{attributes})[\s/>])"
+    # \G goes on from the previous match, in case one tag has several other spellings.
+    in_tag = rf"(?:<{owners}|\G(?<=\s){_ATTRIBUTE})(?:\s++{_ATTRIBUTE})*?\s++"
+    before_attribute = rf"{in_tag}(?!{attributes}\s*=)(?=(?i:{attributes})\s*=)"
+    return F.regexp_replace(document, f"{before_element}|{before_attribute}", "$0other-")
+
+
+def _any_of(names: Iterable[str]) -> str:
+    """A pattern for any of ``names``; without names it matches nothing."""
+    return f"(?:{'|'.join(map(re.escape, sorted(set(names)))) or '(?!)'})"

@@ -16,27 +16,33 @@ DATE_PARTS = ("day", "month", "year")
 # operator and the SQL table function share it. Instead of walking a series, it finds the first step that lands
 # in a month of 30, 29 and 28 days; from there on the day is at most that. So it needs no window or shuffle.
 SERIES_SQL = """
-WITH bounded AS (
-    SELECT *,
-        CAST(_start AS DATE) AS _first,
-        CAST(_end - (_start - CAST(CAST(_start AS DATE) AS TIMESTAMP_NTZ)) - INTERVAL 1 MICROSECOND AS DATE) AS _last,
-        CAST(_increment AS BIGINT) * decode(lower(trim(_part)), 'day', 0, 'month', 1, 'year', 12) AS _months
+WITH checked AS (
+    SELECT * EXCEPT (_start, _end, _part, _increment),
+        coalesce(_start, raise_error('The start of a date series must not be null.')) AS _start,
+        coalesce(_end, raise_error('The end of a date series must not be null.')) AS _end,
+        if(_increment >= 1, _increment, raise_error('The increment must be at least 1, and not null.')) AS _increment,
+        CASE lower(trim(_part)) WHEN 'day' THEN 0 WHEN 'month' THEN 1 WHEN 'year' THEN 12
+            ELSE raise_error('The date part must be day, month or year, and not null.')
+        END AS _months_per_part
     FROM {requests}
+), bounded AS (
+    SELECT * EXCEPT (_start, _end, _months_per_part),
+        date(_start) AS _first,
+        date(_end - (_start - to_timestamp_ntz(date(_start))) - INTERVAL 1 MICROSECOND) AS _last,
+        bigint(_increment) * _months_per_part AS _months
+    FROM checked
 ), counted AS (
     SELECT *,
-        CAST(greatest(0, CASE
-            WHEN _last IS NULL OR _part IS NULL OR _increment IS NULL
-                THEN raise_error('A date series takes no null arguments.')
-            WHEN _months IS NULL THEN raise_error('The date part must be day, month or year.')
-            WHEN _increment < 1 THEN raise_error('The increment must be at least 1.')
-            WHEN _months = 0 THEN datediff(_last, _first) DIV _increment
-            ELSE (12 * (year(_last) - year(_first)) + month(_last) - month(_first)) DIV _months
-        END) AS INT) AS _steps
+        int(greatest(0, if(
+            _months = 0,
+            datediff(_last, _first) DIV _increment,
+            (12 * (year(_last) - year(_first)) + month(_last) - month(_first)) DIV _months
+        ))) AS _steps
     FROM bounded
 ), measured AS (
     SELECT *,
         CASE WHEN _months > 0 AND day(_first) > 28
-            THEN transform(sequence(0, _steps), k -> day(last_day(add_months(_first, CAST(k * _months AS INT)))))
+            THEN transform(sequence(0, _steps), k -> day(last_day(add_months(_first, int(k * _months)))))
         END AS _lengths
     FROM counted
 ), stepped AS (
@@ -51,7 +57,7 @@ WITH bounded AS (
 ), dated AS (
     SELECT *,
         CASE WHEN _months = 0 THEN date_add(_first, step_no * _increment) ELSE date_add(
-            add_months(trunc(_first, 'month'), CAST(step_no * _months AS INT)),
+            add_months(trunc(_first, 'month'), int(step_no * _months)),
             CASE
                 WHEN step_no >= _from_28 THEN 28
                 WHEN step_no >= _from_29 THEN 29
@@ -61,7 +67,7 @@ WITH bounded AS (
         ) END AS series_date
     FROM stepped
 )
-SELECT * EXCEPT (_start, _end, _part, _increment, _first, _last, _months, _steps, _from_30, _from_29, _from_28)
+SELECT * EXCEPT (_increment, _first, _last, _months, _steps, _from_30, _from_29, _from_28)
 FROM dated
 WHERE series_date <= _last
 """

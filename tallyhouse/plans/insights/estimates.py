@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.sketches import frequent_values, percentiles_per_group, with_approx_tile
 from tallyhouse.plans.sales.facts import invoices_and_lines, sold_lines, totalled_invoices
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import load
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2000
-# Tasks' item sketches are merged in this many groups first, so that no one task merges them all.
-SKETCH_GROUPS = 256
 
 
 @job
@@ -47,16 +44,12 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_invoice_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's number of priced invoices, and about the 50th, 90th and 99th percentile of their totals.
 
-    Each value is a real total, to 15 digits, whose rank is within 0.05% of the one asked for.
+    Each value is a real total whose rank is within 0.05% of the one asked for.
     """
+    totals = totalled_invoices(*invoices_and_lines(spark, data_dir))
+    monthly = totals.select(month_start("invoice_date").alias("invoice_month"), "invoice_total")
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    values = F.percentile_approx("invoice_total", list(fractions.values()), PERCENTILE_ACCURACY)
-    return (
-        totalled_invoices(*invoices_and_lines(spark, data_dir))
-        .where(F.col("invoice_total").isNotNull())
-        .groupBy(month_start("invoice_date").alias("invoice_month"))
-        .agg(F.count("*").alias("invoice_count"), *[values[index].alias(name) for index, name in enumerate(fractions)])
-    )
+    return percentiles_per_group(monthly, "invoice_month", "invoice_total", fractions, count="invoice_count")
 
 
 @job
@@ -65,47 +58,19 @@ def approx_frequent_items(
 ) -> DataFrame:
     """The items on at least ``share`` of all order lines, with counts that are off by less than ``error`` of them.
 
-    An item on less than ``share - error`` is never listed. Tasks exchange sketches of fixed size rather than a
-    count per item.
+    An item on less than ``share - error`` is never listed.
     """
-    # A frequent-items sketch of m counters is off by at most 3.5 / m of the lines. Half the allowed error goes to
-    # the sketch, and half to lowering the bar, so that an underestimated item still clears it.
-    counters = round(3.5 / (error / 2))
-    bar = share - error / 2
-    most_items = int(1 / (share - error)) + 1
-    groups = (
-        load(spark, data_dir, "order_lines")
-        .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
-        .groupBy("group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", "stock_item_id", F.lit(counters)).alias("sketch"),
-            F.count("*").alias("lines"),
-        )
-    )
-    whole = groups.agg(
-        F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch"),
-        F.sum("lines").alias("total_lines"),
-    )
-    estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_items))
-    return (
-        whole.where(F.col("total_lines") > 0)
-        .select(F.inline(estimates).alias("stock_item_id", "approx_lines"), "total_lines")
-        .where(F.col("approx_lines") >= F.col("total_lines") * bar)
-    )
+    frequent = frequent_values(load(spark, data_dir, "order_lines"), "stock_item_id", share, error)
+    return frequent.toDF("stock_item_id", "approx_lines", "total_lines")
 
 
 @job
 def approx_line_weight_groups(spark: SparkSession, data_dir: str, groups: int = 30) -> DataFrame:
     """Every order line of a weighed item with its shipping weight, in one of ``groups`` nearly equal groups.
 
-    The boundaries come from a sketch, so the lines are never sorted. Equal weights share a group, which can
-    leave other groups empty.
+    Equal weights share a group, which can leave other groups empty.
     """
     weights = load(spark, data_dir, "stock_items").select("stock_item_id", "typical_weight_per_unit").dropna()
-    line_weight = (F.col("quantity") * F.col("typical_weight_per_unit")).cast("decimal(38,3)")
     lines = load(spark, data_dir, "order_lines").join(weights, "stock_item_id")
-    lines = lines.select("order_line_id", line_weight.alias("line_weight"))
-    fractions = [group / groups for group in range(1, groups)]
-    boundaries = lines.approxQuantile("line_weight", fractions, 1 / PERCENTILE_ACCURACY)
-    weight = F.col("line_weight").cast("double")
-    return lines.withColumn("weight_group", sum(((weight > bound).cast("int") for bound in boundaries), F.lit(1)))
+    line_weight = (F.col("quantity") * F.col("typical_weight_per_unit")).cast("decimal(38,3)").alias("line_weight")
+    return with_approx_tile(lines.select("order_line_id", line_weight), "line_weight", groups, "weight_group")

@@ -8,9 +8,10 @@ nothing. Nothing is ever overwritten or deleted. An output folder takes one writ
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,18 +55,19 @@ class Output:
         return sorted(self._contents["tables"])
 
     def folders(self, table: str) -> list[str]:
-        return [f"{self.path}/{folder}" for folder in self._contents["tables"][table]["folders"]]
+        """Where the table's files are, oldest first."""
+        entry = self._contents["tables"][table]
+        return [f"{self.path}/{folder}" for folder in entry["folders"] + entry["upserts"]]
 
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """The table's rows, or ``default`` if it hasn't been written yet."""
         if table not in self.tables and default is not None:
             return default
         entry = self._contents["tables"][table]
-        schema, folders = StructType.fromJson(entry["schema"]), self.folders(table)
-        if not entry["keys"] or len(folders) == 1:
-            return self.spark.read.schema(schema).parquet(*folders)
-        base = self.spark.read.schema(schema).parquet(folders[0])
-        upserts = self.spark.read.schema(schema.add(_VERSION, "integer")).parquet(*folders[1:])
+        base = self._scan(entry["folders"], entry["columns"])
+        if not entry["upserts"]:
+            return base
+        upserts = self._scan(entry["upserts"], entry["columns"] | {_VERSION: "integer"})
         return _overlay(base, last_per_group(upserts, entry["keys"], [_VERSION]).drop(_VERSION), entry["keys"])
 
     def unused_folders(self) -> list[str]:
@@ -85,6 +87,10 @@ class Output:
         )
         self.version, self._contents = self.version + 1, contents
 
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, object]) -> DataFrame:
+        schema = StructType.fromJson({"fields": [{"name": name, "type": kind} for name, kind in columns.items()]})
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
 
 class Draft:
     """The next version of an output folder. Tables that it doesn't mention stay as they are."""
@@ -96,51 +102,44 @@ class Draft:
         self.writes: list[Callable[[], None]] = []
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._write(table, rows, kept=[], partition_by=partition_by)
+        self.tables.pop(table, None)
+        self._add(table, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table without touching its files."""
-        self._write(table, rows, kept=self._folders(table))
+        """Add rows to an unpartitioned table without touching its files. A column that either lacks is null."""
+        self._add(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows``, which are unique by their non-null ``keys``, in place of those with the same keys.
+        """Add ``rows``, which are unique by their non-null ``keys``, in place of published rows with those keys.
 
         Only the changed rows are written. Now and then the table is rewritten, so that reads stay cheap.
         """
-        kept = self._folders(table)
-        if not kept:
+        if table not in self.tables:
             self.replace(table, rows)
-        elif len(kept) > MAX_UPSERTS_BEFORE_REWRITE:
+        elif len(self.tables[table]["upserts"]) >= MAX_UPSERTS_BEFORE_REWRITE:
             self.replace(table, _overlay(self._output.read(table), rows, keys))
         else:
-            self._write(table, rows, kept, keys=keys)
+            self.tables[table]["keys"] = list(keys)
+            self._add(table, rows)
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Replace ``name`` with the files that ``write`` puts in the new folder it is given; return its path."""
+        folder = self._schedule(name, write)
+        self.tables[name] = {"folders": [folder], "upserts": []}
+        return f"{self._output.path}/{folder}"
+
+    def _add(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        entry = self.tables.setdefault(table, {"folders": [], "upserts": [], "keys": [], "columns": {}})
+        entry["columns"] |= {field.name: field.dataType.jsonValue() for field in rows.schema}
+        if entry["keys"]:
+            rows = rows.withColumn(_VERSION, F.lit(self._output.version + 1))
+        folder = self._schedule(table, lambda path: rows.write.parquet(path, partitionBy=list(partition_by) or None))
+        entry["upserts" if entry["keys"] else "folders"].append(folder)
+
+    def _schedule(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"data/{name}-{uuid.uuid4().hex}"
-        path = f"{self._output.path}/{folder}"
-        self.tables[name] = {"folders": [folder]}
-        self.writes.append(lambda: write(path))
-        return path
-
-    def _folders(self, table: str) -> list[str]:
-        return self.tables.get(table, {}).get("folders", [])
-
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        kept: list[str],
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        stored = rows.withColumn(_VERSION, F.lit(self._output.version + 1)) if keys else rows
-        self.export(table, lambda path: stored.write.parquet(path, partitionBy=list(partition_by) or None))
-        self.tables[table] = {
-            "folders": kept + self._folders(table),
-            "keys": list(keys),
-            "schema": rows.schema.jsonValue(),
-        }
+        self.writes.append(partial(write, f"{self._output.path}/{folder}"))
+        return folder
 
 
 def _version_file(version: int) -> str:
@@ -148,4 +147,5 @@ def _version_file(version: int) -> str:
 
 
 def _overlay(base: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return base.join(changed.select(*keys), list(keys), "left_anti").select(*base.columns).unionByName(changed)
+    unchanged = base.join(changed.select(*keys), list(keys), "left_anti").select(*base.columns)
+    return unchanged.unionByName(changed, allowMissingColumns=True)

@@ -16,15 +16,21 @@ from tallyhouse.functions.xml_values import (
     row_schema,
 )
 
+ROWS_PER_FILE = 100_000
 
-def write_xml(rows: DataFrame, folder: str, layout: XmlLayout) -> None:
-    """Write one well-formed UTF-8 document per task to a new folder."""
+
+def write_xml(rows: DataFrame, folder: str, layout: XmlLayout, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write well-formed UTF-8 documents, each small enough to be read whole, under a new folder.
+
+    An unpartitioned write can leave a file of no bytes, which is not a document. So the files go into one
+    partition, ``root=<name>``, and a table without rows gives one empty root.
+    """
     if rows.isEmpty():
-        # Spark would leave a file of no bytes, which is not a document.
-        rows.sparkSession.range(1, numPartitions=1).select(F.lit(f"<{layout.root}/>")).write.text(folder)
+        content, file_format = rows.sparkSession.range(1).select(F.lit(f"<{layout.root}/>")), "text"
     else:
-        nested = rows.select(*nested_columns(layout))
-        nested.write.options(rootTag=layout.root, rowTag=layout.row, indent="").xml(folder)
+        content, file_format = rows.select(*nested_columns(layout)), "xml"
+    writer = content.withColumn("root", F.lit(layout.root)).write.partitionBy("root").format(file_format)
+    writer.options(rootTag=layout.root, rowTag=layout.row, indent="", maxRecordsPerFile=rows_per_file).save(folder)
 
 
 def read_xml(spark: SparkSession, path: str, layout: XmlLayout) -> DataFrame:

@@ -21,17 +21,19 @@ def apply_stream(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == output.progress.get("batch_id"):
+        stream_id = output.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        taken = output.progress.get("batch_id", -1)
+        if output.progress.get("stream_id", stream_id) != stream_id or batch_id not in (taken, taken + 1):
+            raise RuntimeError(f"The stream's checkpoint does not belong to the tables in {output.path}.")
+        if batch_id == taken:
             # Reading the batch is what lets stateful steps save their state for it.
             batch.write.format("noop").mode("append").save()
             return
-        if batch_id != output.progress.get("batch_id", -1) + 1:
-            raise RuntimeError(f"The stream's checkpoint does not belong to the tables in {output.path}.")
         # A batch belongs to a copy of the session that may have adaptive execution, and so skew handling, off.
         in_own_session = empty_table(output.spark, batch.schema).unionByName(batch)
         with output.next_version() as draft:
             apply_batch(in_own_session, draft)
-            draft.progress["batch_id"] = batch_id
+            draft.progress.update(stream_id=stream_id, batch_id=batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

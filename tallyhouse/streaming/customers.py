@@ -58,7 +58,7 @@ def stream_customers_merge(
         )
         written = merged.changed_rows() if CUSTOMERS in output.tables else merged.table()
         draft.upsert(CUSTOMERS, written, ["customer_id"])
-        draft.append("rejected_messages", batch.where(~has_name()))
+        draft.upsert("rejected_messages", batch.where(~has_name()).distinct(), ["change_id"])
         draft.progress.setdefault(FIRST_STREAMED_ID, merged.new_keys.start)
         draft.progress[NEXT_ID] = merged.new_keys.stop
 

@@ -14,8 +14,8 @@ from tallyhouse.sources.schemas import SCHEMAS
 CUSTOMER_NAMES = [
     "", "  ", "New1", "NEW2 ", "new customer 80", "New Customer 80  ", "Zorbelquin Games (Ys, N.)", "ZORBELQUIN GAMESS",
     "zorbelquin games (ys, n.)", " Zorbelquin Games", 'Quote "Q", [Ltd] \\', "Straße", "STRAẞE ", "Лавка", "ЛАВКА  ",
-    "two\nlines", "return\r", "tab\t", "no-break ", "`tick`.dot", "Shop #3", "Shop", "shop", "invoice_month",
-    "🎁", "～", "﻿mark", "é", "e",
+    "two\nlines", "return\r", "tab\t", "no-break\u00A0", "`tick`.dot", "Shop #3", "Shop", "shop", "invoice_month",
+    "🎁", "～", "\uFEFFmark", "é", "e",
 ]
 ITEM_NAMES = [
     "", " ", "Toffee newts 250g", "TOFFEE NEWTS 250G  ", " Toffee newts 250g", "Animal", " animal", "insURGENTs",

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -11,8 +12,12 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.schemas import SCHEMAS
 
+# Keeps a small shuffle from being merged into one partition.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def write_tables(folder, **tables):
     """Write every input table to ``folder``, empty unless given as dicts, and return the folder."""
@@ -36,9 +41,8 @@ def table_rows(folder, table):
 def run_sql(folder, sql):
     """The column names and rows that DuckDB gives over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
@@ -54,6 +58,12 @@ def tuples(result):
     return [tuple(row) for row in result.collect()]
 
 
+def assert_maps(spark, value_type, expression, expected):
+    """``expression`` over the column ``value`` gives ``expected[value]``."""
+    values = frame(spark, f"value {value_type}", [(value,) for value in expected])
+    assert dict(tuples(values.select("value", expression))) == expected
+
+
 def assert_same_rows(actual, expected):
     """The same rows, each as often, in any order. ``actual`` may be a DataFrame."""
     actual = Counter(actual if isinstance(actual, list) else tuples(actual))
@@ -90,3 +100,20 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at_publication(after=0, published=False):
+    """Let ``after`` versions through, then kill the job just before the next is ``published``, or just after."""
+    publish, attempts = Folder.publish_text, count()
+
+    def publish_and_stop(*arguments, **options):
+        is_fatal = next(attempts) == after
+        if published or not is_fatal:
+            publish(*arguments, **options)
+        if is_fatal:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "publish_text", publish_and_stop)
+        yield
