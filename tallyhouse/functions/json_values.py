@@ -11,6 +11,8 @@ from tallyhouse.functions.text import is_named
 
 # A JSON string, capturing its inside, or a JSON number.
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+# Any number that Spark would respell has one of these in it.
+_RESPELT_NUMBER = r"[0-9][.eE]|-0|[0-9]{39}"
 _END_MARK = "end of document"
 
 
@@ -24,8 +26,10 @@ def is_well_formed(text: ColumnOrName) -> Column:
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """``text`` as a variant, null if malformed. Numbers become strings, so that ``1.50`` keeps its spelling."""
-    return F.when(is_well_formed(text), F.try_parse_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')))
+    """``text`` as a variant, null if malformed. Numbers such as ``1.50`` are quoted to keep their spelling."""
+    text = as_column(text)
+    exact = F.when(text.rlike(_RESPELT_NUMBER), F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')).otherwise(text)
+    return F.when(is_well_formed(text), F.try_parse_json(exact))
 
 
 def json_scalar(document: ColumnOrName, path: str) -> Column:
@@ -50,7 +54,8 @@ def json_fragment(text: ColumnOrName, path: str) -> Column:
 
 
 def _is_nested(value: Column) -> Column:
-    return F.substring(F.to_json(value), 1, 1).isin("[", "{")
+    """The first test is cheap; the second tells an array from a string that only looks like one."""
+    return F.substring(value.try_cast("string"), 1, 1).isin("[", "{") & ~F.to_json(value).startswith('"')
 
 
 def _scalar_text(value: Column) -> Column:

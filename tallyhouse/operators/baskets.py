@@ -1,14 +1,24 @@
-"""Pairs of items that share many baskets, counted exactly without pairing up everything in a large basket."""
+"""Pairs of items that share many baskets, counted exactly without pairing up everything in a large basket.
+
+A basket of at most ``tile_items`` rows lists its own pairs, a bounded number. Larger ones go through a set-overlap
+join with a prefix filter: a pair that shares n baskets still shares one when any n - 1 are set aside. So each item
+sets aside its n - 1 largest baskets and seeks commoner partners only in the rest, and the few pairs that could
+still qualify are then looked up in the baskets set aside. A large basket thus pairs up only items that are in n
+large baskets, and as it is cut into tiles of about ``tile_items`` partners, even that is spread over many tasks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.joins import broadcast_if_small, lookup, with_group_totals
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.workspace import pin
+from tallyhouse.workspace import pin_as_table
 
 TILE_ITEMS = 32
 
+_PAIR = ["item_a", "item_b"]
+
 
 def frequent_pairs(
     rows: DataFrame, basket: str, item: str, min_baskets: int, tile_items: int = TILE_ITEMS
@@ -16,64 +26,66 @@ def frequent_pairs(
     """Every ``item_a`` below ``item_b`` that are together in at least ``min_baskets`` baskets.
 
     Also gives ``pair_baskets``, each item's ``baskets_a`` and ``baskets_b``, and ``all_baskets``.
-
-    This is a set-overlap join with a prefix filter. A pair that shares n baskets still shares one when any
-    n - 1 are left aside. So each item sets aside its n - 1 largest baskets above ``tile_items`` items, and looks
-    for commoner partners only in the rest. The pairs found are then looked up in the baskets set aside. A
-    large basket therefore pairs up only those items that are in n large baskets; and as it is cut into tiles
-    of about ``tile_items`` partners, that work is spread over many tasks.
     """
-    members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > tile_items)
-    tiled = lookup(members, large, ["basket"]).withColumn(
-        "tiles", F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))
-    )
-    items = pin(_item_profiles(tiled, min_baskets))
-    frequent = lookup(tiled, items, ["item"], "inner")
+    rows = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
+    sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
+    large = broadcast_if_small(sizes.where(F.col("size") > tile_items))
+    in_large = lookup(rows, large, ["basket"], "inner").distinct()
+    members = pin_as_table(with_group_totals(in_large, ["item"], {"large_baskets": F.count("*")}))
+    largest = top_per_group(members, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
+    aside = largest.select("item", "basket")
 
-    found = _pairs_outside(frequent)
-    counted = found.unionByName(_pairs_inside(found, items, members, min_baskets))
+    # An item is paired with itself too, which counts its own baskets in the same shuffle.
+    met = (
+        _pairs_in_small_baskets(lookup(rows, large, ["basket"], "left_anti"))
+        .union(_pairs_in_large_baskets(members.where(F.col("large_baskets") >= min_baskets), aside, tile_items))
+        .union(members.select("item", "item"))
+    )
+    found = pin_as_table(_within_reach(met.groupBy(_PAIR).agg(F.count("*").alias("shared")), members, min_baskets))
+    is_pair = F.col("item_a") < F.col("item_b")
+    probes = lookup(found.where(is_pair), aside.toDF("seeker", "basket"), ["seeker"], "inner")
+    hits = lookup(probes, members.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi")
     pairs = (
-        counted.groupBy(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
+        found.where(is_pair)
+        .select(*_PAIR, "shared")
+        .union(hits.select(*_PAIR, F.lit(1)))
+        .groupBy(_PAIR)
         .agg(F.sum("shared").alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
     )
+    own_counts = found.where(~is_pair).select("item_a", "shared")
     for side in "ab":
-        counts = items.select("item", "baskets").toDF(f"item_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, counts, [f"item_{side}"])
+        pairs = lookup(pairs, own_counts.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
     return pairs.withColumn("all_baskets", sizes.agg(F.count("*")).scalar())
 
 
-def _item_profiles(tiled: DataFrame, min_baskets: int) -> DataFrame:
-    """The items in enough baskets to be in a pair, how common each is, and the baskets that it sets aside."""
-    counts = tiled.groupBy("item").agg(F.count("*").alias("baskets"), F.count("size").alias("large_baskets"))
-    in_large = tiled.where(F.col("size").isNotNull())
-    largest = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
-    aside = largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))
-    return (
-        counts.where(F.col("baskets") >= min_baskets)
-        .join(aside, "item", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
-    )
+def _pairs_in_small_baskets(rows: DataFrame) -> DataFrame:
+    baskets = rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    firsts = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
+    return firsts.select("item_a", F.explode(F.slice("items", F.col("place") + 1, F.size("items"))).alias("item_b"))
 
 
-def _pairs_outside(frequent: DataFrame) -> DataFrame:
-    """Per item and commoner partner, the number of shared baskets that the item has not set aside."""
-    commonness = F.struct("large_baskets", "baskets", "item")
-    seekers = frequent.where(~F.array_contains("aside", F.col("basket"))).select(
+def _pairs_in_large_baskets(members: DataFrame, aside: DataFrame, tile_items: int) -> DataFrame:
+    """One row per pair and shared basket, except the baskets that the pair's rarer item has set aside."""
+    tiled = with_group_totals(members, ["basket"], {"tiles": F.ceil(F.count("*") / tile_items)})
+    commonness = F.struct("large_baskets", "item")
+    seekers = tiled.join(aside, ["item", "basket"], "left_anti").select(
         "basket", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), commonness.alias("seeker")
     )
-    partners = frequent.select("basket", F.pmod(F.xxhash64("item"), "tiles").alias("tile"), commonness.alias("partner"))
+    partners = tiled.select("basket", F.pmod(F.xxhash64("item"), "tiles").alias("tile"), commonness.alias("partner"))
     met = seekers.join(partners, ["basket", "tile"]).where(F.col("seeker") < F.col("partner"))
-    return met.groupBy("seeker.item", F.col("partner.item").alias("partner")).agg(F.count("*").alias("shared"))
+    return met.select(F.least("seeker.item", "partner.item"), F.greatest("seeker.item", "partner.item"))
 
 
-def _pairs_inside(found: DataFrame, items: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
-    """One row per shared basket that was set aside, for the pairs that can still reach ``min_baskets``."""
-    hopeful = lookup(found, items.where(F.size("aside") > 0), ["item"], "inner").where(
-        F.col("shared") + F.size("aside") >= min_baskets
+def _within_reach(pairs: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that the baskets set aside could bring to ``min_baskets``, with their rarer item as ``seeker``."""
+    commonness = broadcast_if_small(members.select("item", "large_baskets").distinct())
+    for side in "ab":
+        pairs = lookup(pairs, commonness.toDF(f"item_{side}", f"large_{side}"), [f"item_{side}"])
+    large_a, large_b = or_zero("large_a"), or_zero("large_b")
+    return pairs.where(F.col("shared") + F.least(large_a, large_b) >= min_baskets).select(
+        *_PAIR,
+        "shared",
+        F.when(large_a <= large_b, F.col("item_a")).otherwise(F.col("item_b")).alias("seeker"),
+        F.when(large_a <= large_b, F.col("item_b")).otherwise(F.col("item_a")).alias("partner"),
     )
-    probes = hopeful.select("item", "partner", F.explode("aside").alias("basket"))
-    hits = lookup(probes, members.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi")
-    return hits.select("item", "partner", F.lit(1).alias("shared"))

@@ -1,7 +1,7 @@
 """Hierarchies in which each node names one parent. Chains may be of any length and may loop.
 
-Both operators jump: after each pass a node points twice as far ahead, so a chain of a million links takes twenty
-passes. A node is always one row; no pass lists a node's ancestors or descendants.
+Both operators jump: after each pass a node points four times as far ahead, so a chain of a million links takes
+ten passes. A node is always one row; no pass lists a node's ancestors or descendants.
 """
 
 from collections.abc import Sequence
@@ -10,97 +10,92 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import pin_as_table
 
+HOPS = 3
+
 
 def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """Per ``key`` the ``root_id`` of its chain and the ``depth`` below it; both null if the chain ``loops``.
 
     A root is a node whose parent is null, itself or unknown.
     """
-    is_root = F.col("ahead").isNull()
-    walking = pin_as_table(
-        _links(nodes, key, parent).select(
-            "node",
-            F.coalesce("ahead", "node").alias("ahead"),
-            F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
-            is_root.alias("rooted"),
-        )
-    )
-    rooted = walking.where("rooted")
-    # Depths have no gaps, so once a pass roots nobody, all who are left are on or behind a loop.
-    while walking.agg(F.bool_or("rooted") & ~F.bool_and("rooted")).first()[0]:
-        still_open = walking.where(~F.col("rooted"))
-        targets = rooted.unionByName(still_open).toDF("ahead", "next_ahead", "next_depth", "next_rooted")
-        walking = pin_as_table(
-            lookup(still_open, targets, ["ahead"], "inner").select(
-                "node",
-                F.col("next_ahead").alias("ahead"),
-                (F.col("depth") + F.col("next_depth")).alias("depth"),
-                F.col("next_rooted").alias("rooted"),
-            )
-        )
-        rooted = rooted.unionByName(walking.where("rooted"))
-    return rooted.unionByName(walking.where(~F.col("rooted"))).select(
+    is_root, is_rooted = F.col("ahead").isNull(), F.col("rooted")
+    start = {"ahead": F.coalesce("ahead", "node"), "depth": (~is_root).cast("bigint"), "rooted": is_root}
+    walking = pin_as_table(_links(nodes, key, parent).withColumns(start))
+    rooted, reach = walking.where(is_rooted), 1
+    # All nodes less deep than the reach are rooted. Depths have no gaps, so if the last of those depths is unused,
+    # no chain is longer, and whoever is left is on or behind a loop.
+    while not walking.where(is_rooted & (F.col("depth") == reach - 1)).isEmpty():
+        walking = walking.where(~is_rooted)
+        targets = _as_targets(rooted.unionByName(walking), "depth", "rooted")
+        hop = {name: F.col(f"next.{name}") for name in start} | {"depth": F.col("depth") + F.col("next.depth")}
+        for _ in range(HOPS):
+            walking = lookup(walking, targets, ["ahead"]).withColumns(hop).drop("next")
+        walking = pin_as_table(walking)
+        rooted, reach = rooted.unionByName(walking.where(is_rooted)), reach * (HOPS + 1)
+    return rooted.unionByName(walking.where(~is_rooted)).select(
         F.col("node").alias(key),
-        F.when(F.col("rooted"), F.col("ahead")).alias("root_id"),
-        F.when(F.col("rooted"), F.col("depth")).cast("int").alias("depth"),
-        (~F.col("rooted")).alias("loops"),
+        F.when(is_rooted, F.col("ahead")).alias("root_id"),
+        F.when(is_rooted, F.col("depth")).cast("int").alias("depth"),
+        (~is_rooted).alias("loops"),
     )
 
 
 def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) -> DataFrame:
     """Per ``key`` its non-null ``measures`` and, as ``rolled_<measure>``, their sums over all who reach it.
 
-    A node reaches itself, and counts once. In each pass a node hands its sums to the node it points at, and
-    drops out when it neither gives nor receives. Sums would circle a loop for ever, so the nodes on one are
-    instead given the total of everyone who ends up there.
+    A node reaches itself, and counts once. In each pass a node hands its sums to the nodes that it hops over.
+    Sums would circle a loop for ever, so the nodes on one are instead given the total of all who end up there.
     """
     rolled = {f"rolled_{measure}": F.col(measure) for measure in measures}
     active = pin_as_table(_links(nodes, key, parent, measures).withColumns({**rolled, "lowest": F.col("node")}))
-    gives, received = F.col("ahead").isNotNull(), F.col("received")
-    finished, receivers_before = [], None
-    while True:
-        passed = pin_as_table(_hand_on(active, list(rolled)))
-        counts = F.count_if(gives), F.count_if(received), F.count_if(received & F.col("lowered"))
-        givers, receivers, lowered = passed.agg(*counts).first()
-        # Once the receivers stop getting fewer, they are exactly the nodes on loops.
-        if givers == 0 or (receivers == receivers_before and lowered == 0):
-            break
-        finished.append(passed.where(~gives & ~received))
-        active, receivers_before = passed.where(gives | received).drop("received", "lowered"), receivers
-
-    on_loops = passed.where(gives & received)
+    gives, receives = F.col("ahead").isNotNull(), F.col("farthest_hop") == HOPS
+    # If every node reached by the last hop but one is also reached by the last, only loops are still being reached.
+    unsettled = (F.col("farthest_hop") == HOPS - 1) | (receives & F.col("lowered"))
+    finished = []
+    while not (passed := pin_as_table(_hand_on(active, measures, list(rolled)))).where(unsettled).isEmpty():
+        finished.append(passed.where(~gives & ~receives))
+        active = passed.where(gives | receives)
+
+    on_loops = passed.where(receives)
     loop_of = on_loops.select(F.col("node").alias("ahead"), "lowest")
-    arrivals = lookup(passed.where(gives).select("ahead", *measures), loop_of, ["ahead"], "inner")
+    arrivals = lookup(passed.select("ahead", *measures), loop_of, ["ahead"], "inner")
     totals = arrivals.groupBy("lowest").agg(*[F.sum(own).alias(name) for name, own in rolled.items()])
-    finished += [passed.where(~(gives & received)), lookup(on_loops.drop(*rolled), totals, ["lowest"])]
+    finished += [passed.where(~receives), lookup(on_loops.drop(*rolled), totals, ["lowest"])]
     return reduce(DataFrame.unionByName, finished).select(F.col("node").alias(key), *measures, *rolled)
 
 
-def _hand_on(active: DataFrame, sums: Sequence[str]) -> DataFrame:
+def _hand_on(active: DataFrame, measures: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """One pass of ``roll_up``. ``lowest`` is the lowest node passed so far, which in the end names a loop."""
-    handed = active.groupBy(F.col("ahead").alias("node")).agg(
-        F.struct(*[F.sum(name).alias(name) for name in sums]).alias("_handed")
-    )
-    targets = active.select(F.col("node").alias("ahead"), F.struct("ahead", "lowest").alias("_next"))
-    updates = {name: F.col(name) + or_zero(f"_handed.{name}") for name in sums} | {
-        "ahead": F.col("_next.ahead"),
-        "lowest": F.least("lowest", "_next.lowest"),
-        "lowered": F.col("_next.lowest") < F.col("lowest"),
-        "received": F.col("_handed").isNotNull(),
+    targets = _as_targets(active, "lowest")
+    hop = {
+        "visited": F.concat("visited", F.array("ahead")),
+        "ahead": F.col("next.ahead"),
+        "lowest": F.least("lowest", "next.lowest"),
+        "lowered": F.col("next.lowest") < F.col("lowest"),
     }
-    joined = lookup(active, targets, ["ahead"]).join(handed, "node", "left")
-    return joined.withColumns(updates).drop("_handed", "_next")
+    walking = active.withColumn("visited", F.array("node"))
+    for _ in range(HOPS):
+        walking = lookup(walking, targets, ["ahead"]).withColumns(hop).drop("next")
+    handed = walking.drop("node").select("*", F.posexplode("visited").alias("hop", "node")).dropna(subset="node")
+    own = [*measures, "ahead", "lowest", "lowered"]
+    return handed.groupBy("node").agg(
+        *[F.max(F.when(F.col("hop") == 0, F.col(name))).alias(name) for name in own],
+        *[F.sum(name).alias(name) for name in sums],
+        F.max("hop").alias("farthest_hop"),
+    )
+
+
+def _as_targets(rows: DataFrame, *state: str) -> DataFrame:
+    """The nodes as others see them: found by ``ahead``, with their own pointer and ``state`` in ``next``."""
+    return rows.select(F.col("node").alias("ahead"), F.struct("ahead", *state).alias("next"))
 
 
 def _links(nodes: DataFrame, key: str, parent: str, carried: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` with the parent that it points ``ahead`` to, which is null for a root."""
-    pointing = nodes.select(
-        F.col(key).alias("node"), F.nullif(F.col(parent), F.col(key)).alias("ahead"), *carried
-    )
+    pointing = nodes.select(F.col(key).alias("node"), F.nullif(F.col(parent), F.col(key)).alias("ahead"), *carried)
     known = nodes.select(F.col(key).alias("ahead"), F.lit(True).alias("_known"))
     linked = lookup(pointing, known, ["ahead"])
     return linked.withColumn("ahead", F.when(F.col("_known"), F.col("ahead"))).drop("_known")

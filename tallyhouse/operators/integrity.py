@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from tallyhouse.functions.text import name_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.workspace import pin, run_together
+from tallyhouse.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -129,29 +129,30 @@ def enforce(rows: DataFrame, spec: TableSpec, row_id: str, parents: Mapping[str,
     """
     standing = F.col("_broken").isNull()
 
-    def rejecting(judged: DataFrame, condition: Column, rule: _Rule) -> DataFrame:
-        return judged.withColumn("_broken", F.coalesce("_broken", F.when(condition, rule.label())))
+    def rejecting(checked: DataFrame, condition: Column, rule: _Rule) -> DataFrame:
+        return checked.withColumn("_broken", F.coalesce("_broken", F.when(condition, rule.label())))
 
     first_broken = F.coalesce(*[F.when(rule.expression, rule.label()) for rule in _row_rules(spec)])
-    judged = rows.withColumn("_broken", first_broken)
+    checked = rows.withColumn("_broken", first_broken)
     for rule in _distinct_rules(spec):
-        contenders = judged.where(standing & rule.expression.isNotNull())
+        contenders = checked.where(standing & rule.expression.isNotNull())
         firsts = contenders.groupBy(rule.expression.alias("_value")).agg(F.min(row_id).alias(row_id))
         # Joining back by row id keeps a frequent value spread over all tasks.
-        judged = judged.join(firsts.select(row_id, F.lit(True).alias("_first")), row_id, "left")
-        judged = rejecting(judged, rule.expression.isNotNull() & F.col("_first").isNull(), rule).drop("_first")
+        checked = checked.join(firsts.select(row_id, F.lit(True).alias("_first")), row_id, "left")
+        checked = rejecting(checked, rule.expression.isNotNull() & F.col("_first").isNull(), rule).drop("_first")
     for rule in _parent_rules(spec):
         new_key = f"_new_{rule.column}"
-        judged = lookup(judged, parents[spec.foreign_keys[rule.column]].keys.toDF(rule.column, new_key), [rule.column])
-        judged = rejecting(judged, rule.expression.isNotNull() & F.col(new_key).isNull(), rule)
-    judged = pin(judged)
+        checked = lookup(checked, parents[spec.foreign_keys[rule.column]].keys.toDF(rule.column, new_key), [rule.column])
+        checked = rejecting(checked, rule.expression.isNotNull() & F.col(new_key).isNull(), rule)
 
-    accepted = number_rows(judged.where(standing), [row_id], f"_new_{spec.key}").rows
+    # Numbering pins the verdicts. Rejected rows sort last, so they use up no keys.
+    checked = number_rows(checked, [~standing, row_id], f"_new_{spec.key}").rows
+    accepted = checked.where(standing)
     rekeyed = accepted.withColumns({name: F.col(f"_new_{name}") for name in (spec.key, *spec.foreign_keys)})
     return Loaded(
         table=rekeyed.select(*spec.schema.names, row_id),
         keys=accepted.select(F.col(spec.key).alias("old_key"), F.col(f"_new_{spec.key}").alias("new_key")),
-        rejected=judged.where(~standing).select(*_identity(spec, row_id), "_broken.*"),
+        rejected=checked.where(~standing).select(*_identity(spec, row_id), "_broken.*"),
     )
 
 

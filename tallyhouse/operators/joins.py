@@ -14,16 +14,16 @@ _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampT
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join ``rows``, whose keys may be hot, to a ``table`` with few rows per key. Null keys don't match.
+    """Equi-join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     Adaptive execution splits a hot partition only if both sides are shuffled for the join and no later step
     relies on that shuffle. A plain join next to an aggregate on the same keys shares the aggregate's shuffle,
-    and its hot key stays in one task. A null-safe join hashes its keys differently, so it shares nothing.
+    and its hot key stays in one task. Joining on the keys' hash as well gives the join a shuffle of its own.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    table = table.dropna(subset=list(keys)).withColumnsRenamed(renamed)
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table, same_keys, how).drop(*renamed.values())
+    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    same_hash = F.hash(*keys) == F.hash(*[F.col(renamed[key]).try_cast(rows.schema[key].dataType) for key in keys])
+    return rows.join(table.withColumnsRenamed(renamed), [*same_keys, same_hash], how).drop(*renamed.values())
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:

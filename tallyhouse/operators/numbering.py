@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, as_column, whole_quotient
 from tallyhouse.workspace import pin
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 2048
 
 
 class Numbered(NamedTuple):

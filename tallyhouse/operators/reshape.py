@@ -28,13 +28,8 @@ def dense_cells(cells: DataFrame, period: str, dimension: DataFrame, key: str, v
     ``cells`` has one row per key and period. The calendar bounds the number of periods, so each dimension row
     carries its own cells and unfolds into the full list: the zeros are never shuffled.
     """
-    periods = cells.select(period).distinct().agg(F.collect_list(period)).scalar()
-    own = cells.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(period, value))).alias("_cells"))
-    unfolded = dimension.join(own, key, "left").withColumn("_periods", periods).withColumn(
-        period, F.explode("_periods")
-    )
-    cell = or_zero(F.try_element_at("_cells", period))
-    return unfolded.select(period, *dimension.columns, cell.alias(value))
+    unfolded = _once_per_period(_with_own_cells(dimension, cells, key, period, value), cells, period)
+    return unfolded.select(period, *dimension.columns, or_zero(F.try_element_at("_cells", period)).alias(value))
 
 
 def pivot_by_dimension(
@@ -47,31 +42,34 @@ def pivot_by_dimension(
     format_period: Callable[[str], Column] = as_column,
     max_columns: int = MAX_PIVOT_COLUMNS,
 ) -> DataFrame:
-    """A cross table with a row per period and a column per ``dimension`` row, in order of its unique label.
+    """``dense_cells`` with a row per period and a column per ``dimension`` row, in order of its unique label.
 
-    A schema has to fit in one process, so the dimension is counted first. Beyond ``max_columns`` the table is
-    folded into sheets of that width, with nothing left out: one row per period and sheet, holding the sheet's
-    ``first_column_no`` and its ``cells`` as a map from label to value.
+    A schema has to fit in one process, so no more labels are fetched than it may hold. Beyond ``max_columns``
+    the table is folded into sheets of that width, with nothing left out: one row per sheet and period, holding
+    the sheet's ``first_column_no`` and its ``cells`` as a map from label to value.
     """
-    columns, width = number_rows(dimension, [label], "_column_no")
-    if width == 0:
+    labels = [text for (text,) in dimension.select(label).orderBy(label).take(max_columns + 1)]
+    if not labels:
         return cells.select(period).distinct().orderBy(period).select(format_period(period).alias(period))
-    first_column_no = F.col("_column_no") - (F.col("_column_no") - 1) % max_columns
+    is_folded = len(labels) > max_columns
+    if is_folded:
+        columns = number_rows(dimension, [label], "_index", start=0).rows
+    else:
+        columns = dimension.withColumn("_index", F.lit(0))
     sheets = (
-        dense_cells(cells, period, columns, key, value)
-        .groupBy(period, first_column_no.alias("first_column_no"))
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct(label, value)))).alias("cells"))
-        .orderBy(period, "first_column_no")
-        .withColumn(period, format_period(period))
+        _with_own_cells(columns, cells, key, period, value)
+        .groupBy((F.col("_index") - F.col("_index") % max_columns + 1).alias("first_column_no"))
+        .agg(F.collect_list(F.struct(label, "_cells")).alias("_columns"))
+        .orderBy("first_column_no")
+        .withColumn("_columns", F.array_sort("_columns", lambda a, b: F.when(a[label] < b[label], -1).otherwise(1)))
     )
-    if width > max_columns:
-        return sheets
-    labels = [text for _, text in sorted(columns.select("_column_no", label).collect())]
-    heading = period
-    while heading.lower() in map(str.lower, labels):
-        heading += "_"
-    values = sheets.select(F.col(period).alias("heading"), F.map_values("cells").alias("cells"))
-    return values.selectExpr("heading", *[f"cells[{index}]" for index in range(width)]).toDF(heading, *labels)
+    values = F.transform("_columns", lambda column: or_zero(F.try_element_at(column["_cells"], period)))
+    rows = _once_per_period(sheets, cells, period).withColumn("_values", values)
+    rows = rows.withColumn(period, format_period(period))
+    if is_folded:
+        return rows.select(period, "first_column_no", F.map_from_arrays(f"_columns.{label}", "_values").alias("cells"))
+    wide = rows.selectExpr(quoted(period), *[f"_values[{index}] AS _{index}" for index in range(len(labels))])
+    return wide.toDF(_unlike(period, labels), *labels)
 
 
 def cross_table_cells(table: DataFrame, period: str, value: str) -> DataFrame:
@@ -123,3 +121,21 @@ def join_list_parts(parts: DataFrame, keys: Sequence[str], lists: Sequence[str],
     return whole.select(
         *keys, "entry_count", *[F.array_join(F.col("_parts")[name], separator).alias(name) for name in lists]
     )
+
+
+def _with_own_cells(dimension: DataFrame, cells: DataFrame, key: str, period: str, value: str) -> DataFrame:
+    own = cells.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(period, value))).alias("_cells"))
+    return dimension.join(own, key, "left")
+
+
+def _once_per_period(rows: DataFrame, cells: DataFrame, period: str) -> DataFrame:
+    periods = cells.agg(F.sort_array(F.collect_set(period))).scalar()
+    return rows.withColumn("_periods", periods).withColumn(period, F.explode("_periods")).drop("_periods")
+
+
+def _unlike(name: str, labels: Sequence[str]) -> str:
+    """``name``, with underscores added until no label equals it."""
+    taken = {label.lower() for label in labels}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -45,31 +45,28 @@ WITH checked AS (
             THEN transform(sequence(0, _steps), k -> day(last_day(add_months(_first, int(k * _months)))))
         END AS _lengths
     FROM counted
-), stepped AS (
-    SELECT *, explode(sequence(0, _steps)) AS step_no
-    FROM (
-        SELECT * EXCEPT (_lengths),
-            nullif(array_position(_lengths, 30), 0) - 1 AS _from_30,
-            nullif(array_position(_lengths, 29), 0) - 1 AS _from_29,
-            nullif(array_position(_lengths, 28), 0) - 1 AS _from_28
-        FROM measured
-    )
+), prepared AS (
+    SELECT * EXCEPT (_lengths),
+        trunc(_first, 'month') AS _month,
+        day(_first) AS _day,
+        nullif(array_position(_lengths, 30), 0) - 1 AS _from_30,
+        nullif(array_position(_lengths, 29), 0) - 1 AS _from_29,
+        nullif(array_position(_lengths, 28), 0) - 1 AS _from_28
+    FROM measured
 ), dated AS (
-    SELECT *,
-        CASE WHEN _months = 0 THEN date_add(_first, step_no * _increment) ELSE date_add(
-            add_months(trunc(_first, 'month'), int(step_no * _months)),
+    SELECT * EXCEPT (_increment, _first, _months, _month, _day, _from_30, _from_29, _from_28),
+        if(_months = 0, date_add(_first, step_no * _increment), date_add(
+            add_months(_month, int(step_no * _months)),
             CASE
                 WHEN step_no >= _from_28 THEN 28
                 WHEN step_no >= _from_29 THEN 29
-                WHEN step_no >= _from_30 THEN least(30, day(_first))
-                ELSE day(_first)
+                WHEN step_no >= _from_30 THEN least(30, _day)
+                ELSE _day
             END - 1
-        ) END AS series_date
-    FROM stepped
+        )) AS series_date
+    FROM (SELECT *, explode(sequence(0, _steps)) AS step_no FROM prepared)
 )
-SELECT * EXCEPT (_increment, _first, _last, _months, _steps, _from_30, _from_29, _from_28)
-FROM dated
-WHERE series_date <= _last
+SELECT * EXCEPT (_last, _steps) FROM dated WHERE step_no < _steps OR series_date <= _last
 """
 
 

@@ -55,8 +55,8 @@ def customers_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | No
     line number. The name is all that follows the first comma.
     """
     output = Output.for_job(spark, "customer-load", output_dir)
-    files = pin(not_yet_loaded(distinct_deliveries(load(spark, data_dir, "import_files"), "delimited"), output))
-    lines = parse_lines(explode_lines(files.select("file_id", "content"), "content"), CUSTOMER_LINE)
+    files = not_yet_loaded(distinct_deliveries(load(spark, data_dir, "import_files"), "delimited"), output)
+    lines = pin(parse_lines(explode_lines(files.select("file_id", "content"), "content"), CUSTOMER_LINE))
     with output.next_version() as draft:
         draft.append("loaded_customers", lines.where("accepted").select("file_id", "line_no", *CUSTOMER_LINE.names))
         draft.append("rejected_lines", lines.where("NOT accepted").select("file_id", "line_no", "bad_line"))

@@ -13,6 +13,7 @@ from tallyhouse.plans.names import customer_names, item_names
 from tallyhouse.plans.sales.facts import invoices_and_lines, sold_lines, totalled_invoices
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import load
+from tallyhouse.workspace import pin
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ def customer_lowest_prices(spark: SparkSession, data_dir: str, levels: int = 2,
 
     A missing price is a level, and the lowest. The date is that of the item's last purchase at any price.
     """
-    bought = (
+    bought = pin(
         sold_lines(*invoices_and_lines(spark, data_dir))
         .groupBy("customer_id", "stock_item_id", "unit_price")
         .agg(F.max("invoice_date").alias("last_date"))

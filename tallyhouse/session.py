@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Documents and series shrink so much when compressed that a small shuffle can still be a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A merge has more generated classes than the default cache holds, so a stream would compile them per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A stream pins data in every batch; Spark drops those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression multiplies the time to build a wide plan.

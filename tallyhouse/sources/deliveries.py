@@ -27,15 +27,17 @@ def read_import_folder(spark: SparkSession, folder: str, extension: str) -> Data
     """Each UTF-8 file of ``folder`` with that extension as one row.
 
     A file whose name carries no stamp counts as sent when it was last modified; its id is a hash of its path.
+    A task reads only a few dozen files however small they are, so the rows are regrouped by size afterwards.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{extension}").load(folder)
     name = F.substring_index("path", "/", -1)
     stamped_id = F.regexp_extract(name, _STAMPED_NAME, 2).try_cast("bigint")
     stamp = F.nullif(F.regexp_extract(name, _STAMPED_NAME, 1), F.lit(""))
     stamped_time = F.to_timestamp_ntz(stamp, F.lit(SENT_AT_FORMAT))
-    return files.select(
+    deliveries = files.select(
         F.coalesce(stamped_id, F.xxhash64("path")).alias("file_id"),
         name.alias("file_name"),
         F.coalesce(stamped_time, F.col("modificationTime").cast("timestamp_ntz")).alias("sent_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
+    return deliveries.hint("rebalance")

@@ -21,17 +21,27 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
     assert_same_rows(lookup(rows, table, ["a", "b"], how), rows.join(table, ["a", "b"], how))
 
 
-@pytest.mark.parametrize("key", ["if(id % 3 = 0, 0, id)", "if(id % 3 = 0, 0, nullif(id, 1))"])
-def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, key):
-    def is_split(join):
-        rows = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id) AS payload", f"{key} AS key")
-        joined = join(rows, rows.groupBy("key").count()).groupBy("key").agg(F.max(F.col("payload") % F.col("count")))
-        joined.collect()
-        return "skew=true" in plan_of(joined)
+def test_lookup_matches_keys_of_different_widths(spark):
+    rows, table = frame(spark, "key int", [(1,), (2,)]), frame(spark, "key bigint", [(1,), (2**32 + 2,)])
+    assert_same_rows(lookup(rows, table, ["key"], "inner"), [(1,)])
+
 
+@pytest.mark.parametrize("key", ["if(id % 3 = 0, 0, id)", "if(id % 3 = 0, 0, nullif(id, 1))"])
+@pytest.mark.parametrize(
+    ("with_counts", "is_split"),
+    [
+        (lambda rows: rows.join(rows.groupBy("key").count(), "key"), False),
+        (lambda rows: lookup(rows, rows.groupBy("key").count(), ["key"], "left"), True),
+        (lambda rows: lookup(rows, rows.groupBy("key").count(), ["key"], "inner"), True),
+        (lambda rows: with_group_totals(rows, ["key"], {"count": F.count("*")}), True),
+    ],
+)
+def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark, key, with_counts, is_split):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id) AS payload", f"{key} AS key")
     with settings(spark, AS_IF_LARGE):
-        assert is_split(lambda rows, totals: lookup(rows, totals, ["key"]))
-        assert not is_split(lambda rows, totals: rows.join(totals, "key", "left"))
+        joined = with_counts(rows).groupBy("key").agg(F.max(F.col("payload") % F.col("count")))
+        joined.collect()
+    assert ("skew=true" in plan_of(joined)) == is_split
 
 
 def test_group_totals_equal_a_window(spark):

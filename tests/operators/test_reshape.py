@@ -28,7 +28,8 @@ def test_columns_come_from_the_dimension_in_code_point_order(spark):
 
 def test_a_table_too_wide_is_folded_and_loses_no_cell(spark):
     folded = cross_table(spark, max_columns=2)
-    assert [(month, first, len(cells)) for month, first, cells in tuples(folded)[:3]] == [(1, 1, 2), (1, 3, 2), (1, 5, 1)]
+    sheets = [(month, first, width) for first, width in [(1, 2), (3, 2), (5, 1)] for month in (1, 2, 3)]
+    assert [(month, first, len(cells)) for month, first, cells in tuples(folded)] == sheets
     wide = cross_table(spark, max_columns=5)
     assert_same_rows(reshape.cross_table_cells(folded, "month", "n"), reshape.cross_table_cells(wide, "month", "n"))
 
