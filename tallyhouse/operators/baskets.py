@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import broadcast_if_small, lookup, with_group_totals
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.workspace import pin_as_table
+from tallyhouse.workspace import pin, pin_as_table
 
 TILE_ITEMS = 32
 
@@ -29,7 +29,7 @@ def frequent_pairs(
     """
     rows = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
     sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
-    large = broadcast_if_small(sizes.where(F.col("size") > tile_items))
+    large = broadcast_if_small(pin(sizes.where(F.col("size") > tile_items)))
     in_large = lookup(rows, large, ["basket"], "inner").distinct()
     members = pin_as_table(with_group_totals(in_large, ["item"], {"large_baskets": F.count("*")}))
     largest = top_per_group(members, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
@@ -79,7 +79,7 @@ def _pairs_in_large_baskets(members: DataFrame, aside: DataFrame, tile_items: in
 
 def _within_reach(pairs: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs that the baskets set aside could bring to ``min_baskets``, with their rarer item as ``seeker``."""
-    commonness = broadcast_if_small(members.select("item", "large_baskets").distinct())
+    commonness = members.select("item", "large_baskets").distinct()
     for side in "ab":
         pairs = lookup(pairs, commonness.toDF(f"item_{side}", f"large_{side}"), [f"item_{side}"])
     large_a, large_b = or_zero("large_a"), or_zero("large_b")

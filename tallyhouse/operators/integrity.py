@@ -141,8 +141,8 @@ def enforce(rows: DataFrame, spec: TableSpec, row_id: str, parents: Mapping[str,
         checked = checked.join(firsts.select(row_id, F.lit(True).alias("_first")), row_id, "left")
         checked = rejecting(checked, rule.expression.isNotNull() & F.col("_first").isNull(), rule).drop("_first")
     for rule in _parent_rules(spec):
-        new_key = f"_new_{rule.column}"
-        checked = lookup(checked, parents[spec.foreign_keys[rule.column]].keys.toDF(rule.column, new_key), [rule.column])
+        parent, new_key = parents[spec.foreign_keys[rule.column]], f"_new_{rule.column}"
+        checked = lookup(checked, parent.keys.toDF(rule.column, new_key), [rule.column])
         checked = rejecting(checked, rule.expression.isNotNull() & F.col(new_key).isNull(), rule)
 
     # Numbering pins the verdicts. Rejected rows sort last, so they use up no keys.

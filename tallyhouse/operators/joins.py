@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from tallyhouse.workspace import pin
+from tallyhouse.functions.columns import quoted
 
-MAX_BROADCAST_VALUES = 4_000_000
+MAX_BROADCAST_BYTES = 64 * 1024**2
 
-_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+_BYTES_PER_VALUE = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,10 +20,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     relies on that shuffle. A plain join next to an aggregate on the same keys shares the aggregate's shuffle,
     and its hot key stays in one task. Joining on the keys' hash as well gives the join a shuffle of its own.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    same_hash = F.hash(*keys) == F.hash(*[F.col(renamed[key]).try_cast(rows.schema[key].dataType) for key in keys])
-    return rows.join(table.withColumnsRenamed(renamed), [*same_keys, same_hash], how).drop(*renamed.values())
+    renamed = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
+    types = dict(rows.dtypes)
+    same_keys = " AND ".join(f"{quoted(key)} = {other}" for key, other in renamed.items())
+    # Equal values hash alike only if they are of one type.
+    theirs = ", ".join(f"try_cast({other} AS {types[key]})" for key, other in renamed.items())
+    condition = F.expr(f"{same_keys} AND hash({', '.join(map(quoted, keys))}) = hash({theirs})")
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
@@ -36,14 +39,23 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
     return lookup(grouped, summary, ["_group"], "inner").drop("_group")
 
 
-def broadcast_if_small(rows: DataFrame, max_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
-    """Compute a selection from a large table, and mark it for broadcast if it turns out to be small.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure the pinned ``rows``, and mark them for broadcast if they are within ``max_bytes``.
 
-    Left alone, Spark learns the size only after it has shuffled the other side too. A selection that is too
-    large is joined by shuffle as usual. Only fixed-width columns are allowed, so a count proves the size.
+    Left alone, Spark learns the size of a selection only after it has shuffled the large side of the join too.
+    Rows beyond the bound are joined by shuffle as usual.
     """
-    unbounded = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    if unbounded:
-        raise ValueError(f"Columns {unbounded} have no fixed width; join them in afterwards.")
-    rows = pin(rows)
-    return F.broadcast(rows) if rows.count() * len(rows.columns) <= max_values else rows
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    size = rows.selectExpr(f"sum({row_bytes})").first()[0]
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for a generous measure of the room that ``value`` takes in a row."""
+    if isinstance(data_type, StructType):
+        return " + ".join(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"{_BYTES_PER_VALUE}L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, (ArrayType, MapType, VariantType)):
+        return f"{_BYTES_PER_VALUE}L * coalesce(octet_length(to_json({value})), 1)"
+    return f"{_BYTES_PER_VALUE}L"

@@ -1,13 +1,14 @@
 """Upsert by a business key, with generated ids for new rows and a log of what changed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.changes import next_free_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.workspace import pin, run_together
@@ -37,11 +38,8 @@ class Merged:
     def change_log(self, *source_columns: str) -> DataFrame:
         """Per affected row the action, the ``source_columns``, and each column as ``new_...`` and ``old_...``."""
         columns = self.images.schema["new"].dataType.names
-        return self._changes().select(
-            "action",
-            *[f"source.{name}" for name in source_columns],
-            *[F.col(f"{image}.{name}").alias(f"{image}_{name}") for image in ("new", "old") for name in columns],
-        )
+        images = [f"{image}.{quoted(name)} {quoted(f'{image}_{name}')}" for image in ("new", "old") for name in columns]
+        return self._changes().selectExpr("action", *[f"source.{quoted(name)}" for name in source_columns], *images)
 
     def _changes(self) -> DataFrame:
         return self.images.where(F.col("source").isNotNull() & F.col("action").isNotNull())
@@ -66,37 +64,30 @@ def merge(
     Of source rows that match each other, the last by ``latest_by`` wins. Without ``latest_by`` the merge is
     strict: it raises ``MergeConflictError`` if two of them match a target row, and otherwise inserts them all.
     """
-    source_columns = source.columns
-    source = source.withColumn("_match", on)
-    if latest_by:
-        winners = last_per_group(source.where(F.col("_match").isNotNull()), ["_match"], latest_by)
-        source = winners.unionByName(source.where(F.col("_match").isNull()))
-    packed = source.select("_match", F.struct(*source_columns).alias("source"))
     incoming, first_key = run_together(
-        target.sparkSession, [lambda: pin(packed), lambda: next_free_key(target, key, first_key)]
+        target.sparkSession, [lambda: _contenders(source, on, latest_by), lambda: next_free_key(target, key, first_key)]
     )
-    stored = target.select(on.alias("_match"), F.struct(*target.columns).alias("old"))
-    known = stored.select("_match").distinct()
+    # A small source is brought to the target, which is then only scanned and never shuffled.
+    brought = broadcast_if_small(incoming)
+    stored = target.select(on.alias("_match"), F.struct("*").alias("old"))
+    matched = lookup(stored, brought.select("_match").distinct(), ["_match"], "left_semi").select("_match").distinct()
     if not latest_by:
-        _refuse_repeated_updates(incoming, known)
+        _refuse_repeated_updates(incoming, matched)
 
-    unmatched = lookup(incoming, known, ["_match"], "left_anti")
+    unmatched = lookup(incoming, matched, ["_match"], "left_anti")
     new_rows, inserted = number_rows(unmatched, ["_match", "source"], "_key", start=first_key)
-    inserted_values = {name: F.col(f"source.{name}") for name in source_columns} | {key: F.col("_key")}
-    inserts = new_rows.select(
-        F.lit("INSERT").alias("action"), _image(target, inserted_values).alias("new"), "source"
-    )
+    new_image = _image(target, {name: f"source.{quoted(name)}" for name in source.columns} | {key: "_key"})
+    inserts = new_rows.select(F.lit("INSERT").alias("action"), new_image.alias("new"), "source")
 
     is_updated = F.col("source").isNotNull() & (F.lit(True) if update_if is None else update_if)
-    updated_values = {name: F.col(f"{'source' if name in update else 'old'}.{name}") for name in target.columns}
-    existing = lookup(stored, incoming, ["_match"]).select(
+    updated = {name: f"{'source' if name in update else 'old'}.{quoted(name)}" for name in target.columns}
+    existing = lookup(stored, brought, ["_match"]).select(
         F.when(is_updated, "UPDATE").alias("action"),
-        F.when(is_updated, _image(target, updated_values)).otherwise(F.col("old")).alias("new"),
+        F.when(is_updated, _image(target, updated)).otherwise(F.col("old")).alias("new"),
         "source",
         "old",
     )
-    images = existing.unionByName(inserts, allowMissingColumns=True)
-    return Merged(images, range(first_key, first_key + inserted))
+    return Merged(existing.unionByName(inserts, allowMissingColumns=True), range(first_key, first_key + inserted))
 
 
 def with_previous_id(table: DataFrame, key: str, first_new_key: int) -> DataFrame:
@@ -104,14 +95,24 @@ def with_previous_id(table: DataFrame, key: str, first_new_key: int) -> DataFram
     return table.select(F.when(F.col(key) < first_new_key, F.col(key)).alias("previous_id"), "*")
 
 
-def _image(target: DataFrame, values: dict[str, Column]) -> Column:
-    """A struct of the target's columns and types, null where ``values`` has none."""
-    fields = [values.get(name, F.lit(None)) for name in target.columns]
-    return F.struct(*fields).cast(target.schema.toNullable())
+def _contenders(source: DataFrame, on: Column, latest_by: Sequence[str]) -> DataFrame:
+    """The source rows that take part, pinned, as their ``_match`` and the struct ``source``."""
+    rows = source.select(on.alias("_match"), F.struct("*").alias("source"))
+    if latest_by:
+        order = [f"source.{quoted(name)}" for name in latest_by]
+        winners = last_per_group(rows.where(F.col("_match").isNotNull()), ["_match"], order)
+        rows = winners.union(rows.where(F.col("_match").isNull()))
+    return pin(rows)
+
+
+def _image(target: DataFrame, origins: Mapping[str, str]) -> Column:
+    """A struct of the target's columns and types, each from the place that ``origins`` names, or else null."""
+    fields = ", ".join(origins.get(name, "NULL") for name in target.columns)
+    return F.expr(f"struct({fields})").cast(target.schema.toNullable())
 
 
-def _refuse_repeated_updates(incoming: DataFrame, known: DataFrame) -> None:
+def _refuse_repeated_updates(incoming: DataFrame, matched: DataFrame) -> None:
     repeated = incoming.groupBy("_match").count().where(F.col("count") > 1)
-    example = repeated.join(known, "_match", "left_semi").first()
+    example = repeated.join(matched, "_match", "left_semi").first()
     if example:
         raise MergeConflictError(f"{example['count']} source rows match the target on {example['_match']!r}.")

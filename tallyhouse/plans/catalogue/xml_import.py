@@ -1,4 +1,4 @@
-"""Stock item XML deliveries: flatten them, judge each item, and merge the good ones into the catalogue."""
+"""Stock item XML deliveries: flatten them, check each item, and merge the good ones into the catalogue."""
 
 from dataclasses import dataclass
 

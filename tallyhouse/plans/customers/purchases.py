@@ -152,5 +152,5 @@ def _orders_and_lines(spark: SparkSession, data_dir: str, customer_id: int | Non
 
 def _of_one_customer(headers: DataFrame, lines: DataFrame, key: str, customer_id: int) -> tuple[DataFrame, DataFrame]:
     """One customer's orders or invoices and their lines. For most customers the lines need no shuffle."""
-    own = broadcast_if_small(headers.where(F.col("customer_id") == customer_id).select(key, "customer_id"))
+    own = broadcast_if_small(pin(headers.where(F.col("customer_id") == customer_id).select(key, "customer_id")))
     return own, lookup(lines, own, [key], "left_semi")

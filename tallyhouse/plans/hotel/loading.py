@@ -85,8 +85,8 @@ def _in_record_terms(findings: DataFrame) -> DataFrame:
 
 def _room_list(positions: DataFrame, room_categories: DataFrame, staff: DataFrame, rooms: DataFrame) -> DataFrame:
     categories = room_categories.select("room_category_id", F.col("name").alias("category_name"), "price")
-    position_names = positions.select("position_id", F.col("name").alias("position_name"))
-    maids = staff.join(position_names, "position_id", "left").select("employee_id", "last_name", *position_names.columns)
+    titles = positions.select("position_id", F.col("name").alias("position_name"))
+    maids = staff.join(titles, "position_id", "left").select("employee_id", "last_name", *titles.columns)
     return (
         rooms.withColumnsRenamed({"category_id": "room_category_id", "maid_employee_id": "employee_id"})
         .join(categories, "room_category_id", "left")

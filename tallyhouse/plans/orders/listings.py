@@ -13,6 +13,7 @@ from tallyhouse.plans.names import customer_names, salesperson_names
 from tallyhouse.plans.orders.picking import picked_orders
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import load
+from tallyhouse.workspace import pin
 
 DEAR_PRICE = Decimal(100)
 LARGE_QUANTITY = 20
@@ -73,7 +74,7 @@ def item_buyers(
     items = load(spark, data_dir, "stock_items").where(is_named("stock_item_name", item_name))
     buyers = (
         load(spark, data_dir, "order_lines")
-        .join(broadcast_if_small(items.select("stock_item_id")), "stock_item_id", "left_semi")
+        .join(broadcast_if_small(pin(items.select("stock_item_id"))), "stock_item_id", "left_semi")
         .join(load(spark, data_dir, "sales_orders"), "order_id")
         .join(load(spark, data_dir, "customer_accounts"), "customer_id")
         .select("order_line_id", "customer_id", "customer_name", "phone_number")

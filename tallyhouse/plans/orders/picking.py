@@ -51,9 +51,11 @@ def order_invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         "order_id", "stock_item_id", "picked_quantity", line_amount("picked_quantity").alias("picked_amount")
     )
     for_orders = load(spark, data_dir, "invoices").where(F.col("order_id").isNotNull())
-    invoice_lines = load(spark, data_dir, "invoice_lines").join(for_orders, "invoice_id")
-    invoiced = invoice_lines.select(
-        "order_id", "stock_item_id", F.col("quantity").alias("invoiced_quantity"), line_amount().alias("invoiced_amount")
+    invoiced = (
+        load(spark, data_dir, "invoice_lines")
+        .join(for_orders, "invoice_id")
+        .select("order_id", "stock_item_id", "quantity", line_amount().alias("invoiced_amount"))
+        .withColumnRenamed("quantity", "invoiced_quantity")
     )
     measures = "picked_quantity", "picked_amount", "invoiced_quantity", "invoiced_amount"
     differences = (

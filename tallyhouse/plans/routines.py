@@ -3,11 +3,13 @@
 They are SQL functions, not Python ones: Spark inlines them, and turns a call per row into one join.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.series import SERIES_SQL
 from tallyhouse.plans.customers.purchases import customer_invoice_totals, mean_line_amounts, ordered_item_names
 from tallyhouse.plans.sales.invoices import largest_invoice_customer
+from tallyhouse.registry import job
+from tallyhouse.sources.tables import register_tables
 
 _SERIES_REQUEST = "(SELECT first_time AS _start, end_time AS _end, part AS _part, increment AS _increment)"
 
@@ -35,6 +37,14 @@ _FUNCTIONS = (
 )
 
 
+@job
+def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Run a Spark SQL ``query`` in which the input tables and the functions of ``register_routines`` are known."""
+    register_tables(spark, data_dir)
+    register_routines(spark, data_dir)
+    return spark.sql(query)
+
+
 def register_routines(spark: SparkSession, data_dir: str) -> None:
     """Create the functions for this session.
 

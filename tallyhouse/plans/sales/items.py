@@ -88,7 +88,7 @@ def top_item_cities(spark: SparkSession, data_dir: str, n: int = 3, distinct: bo
         "customer_id", F.col("delivery_city_id").alias("city_id"), F.col("delivery_city_name").alias("city_name")
     )
     deliveries = (
-        sold_lines(invoices, lines.join(broadcast_if_small(dearest), "stock_item_id", "left_semi"))
+        sold_lines(invoices, lines.join(broadcast_if_small(pin(dearest)), "stock_item_id", "left_semi"))
         .join(cities.where(F.col("city_id").isNotNull()), "customer_id")
         .join(person_names(spark, data_dir, "packed_by_person_id", "packed_by"), "packed_by_person_id")
         .select("invoice_line_id", "city_id", "city_name", "packed_by", "stock_item_id")

@@ -1,5 +1,7 @@
 WITH totals AS (
-    SELECT invoice_id, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS invoice_total FROM invoice_lines GROUP BY ALL
+    SELECT invoice_id, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS invoice_total
+    FROM invoice_lines
+    GROUP BY ALL
 ), picked AS (
     SELECT order_id, sum(picked_quantity * CAST(unit_price AS DECIMAL(28,2))) AS picked_total
     FROM order_lines JOIN sales_orders USING (order_id)

@@ -1,5 +1,7 @@
 WITH totals AS (
-    SELECT invoice_id, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS invoice_total FROM invoice_lines GROUP BY ALL
+    SELECT invoice_id, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS invoice_total
+    FROM invoice_lines
+    GROUP BY ALL
 ), largest AS (
     SELECT * FROM totals ORDER BY invoice_total DESC NULLS LAST, invoice_id LIMIT 1
 )

@@ -1,5 +1,7 @@
 WITH totals AS (
-    SELECT invoice_id, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS invoice_total FROM invoice_lines GROUP BY ALL
+    SELECT invoice_id, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS invoice_total
+    FROM invoice_lines
+    GROUP BY ALL
 ), last_sales AS (
     SELECT * FROM invoices
     QUALIFY row_number() OVER (PARTITION BY salesperson_person_id ORDER BY invoice_date DESC, invoice_id DESC) = 1

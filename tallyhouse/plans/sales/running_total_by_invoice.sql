@@ -1,5 +1,7 @@
 WITH totals AS (
-    SELECT invoice_id, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS invoice_total FROM invoice_lines GROUP BY ALL
+    SELECT invoice_id, sum(quantity * CAST(unit_price AS DECIMAL(28,2))) AS invoice_total
+    FROM invoice_lines
+    GROUP BY ALL
 )
 SELECT invoice_id, customer_name, invoice_date, invoice_total,
        sum(invoice_total) OVER (ORDER BY last_day(invoice_date)) AS running_total

@@ -10,6 +10,7 @@ from tallyhouse.plans.names import customer_names, salesperson_names
 from tallyhouse.plans.sales.facts import invoice_totals, invoices_and_lines
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import load
+from tallyhouse.workspace import pin
 
 
 @job
@@ -28,7 +29,7 @@ def last_sale_per_salesperson(spark: SparkSession, data_dir: str) -> DataFrame:
     If that invoice has no lines or an unknown customer, the person is left out; no earlier sale steps in.
     """
     invoices, lines = invoices_and_lines(spark, data_dir)
-    last = broadcast_if_small(last_sales(invoices).drop("invoice_count"))
+    last = broadcast_if_small(pin(last_sales(invoices)))
     return (
         invoice_totals(lines.join(last, "invoice_id", "left_semi"))
         .join(last, "invoice_id")

@@ -12,6 +12,7 @@ from tallyhouse.plans.names import customer_names, item_names, salesperson_names
 from tallyhouse.plans.sales.facts import add_to_months, invoices_and_lines, monthly_measures, sold_lines
 from tallyhouse.registry import job
 from tallyhouse.sources.output import Output
+from tallyhouse.workspace import pin
 
 
 @job
@@ -91,7 +92,7 @@ def refresh_monthly_summary(
         return
     posted = invoices.where(F.col("posted_at") < local_time(until)).select("invoice_id", "invoice_date")
     if reach:
-        posted = broadcast_if_small(posted)
+        posted = broadcast_if_small(pin(posted))
         added = monthly_measures(posted, lines.join(posted, "invoice_id", "left_semi"))
         changed = add_to_months(output.read("monthly_summary"), added)
     else:

@@ -21,7 +21,8 @@ from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.workspace import fresh_folder, run_together
 
-MAX_UPSERTS_BEFORE_REWRITE = 16
+# A table that has grown to this many folders is rewritten as one, so that reads stay cheap in a long stream.
+MAX_FOLDERS = 32
 
 _VERSION = "_version"
 
@@ -56,8 +57,7 @@ class Output:
 
     def folders(self, table: str) -> list[str]:
         """Where the table's files are, oldest first."""
-        entry = self._contents["tables"][table]
-        return [f"{self.path}/{folder}" for folder in entry["folders"] + entry["upserts"]]
+        return [f"{self.path}/{folder}" for folder in _folders_of(self._contents["tables"][table])]
 
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """The table's rows, or ``default`` if it hasn't been written yet."""
@@ -106,17 +106,17 @@ class Draft:
         self._add(table, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table without touching its files. A column that either lacks is null."""
-        self._add(table, rows)
+        """Add ``rows`` to an unpartitioned table, writing only them. A column that either lacks is null."""
+        if self._is_crowded(table):
+            self.replace(table, self._output.read(table).unionByName(rows, allowMissingColumns=True))
+        else:
+            self._add(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows``, which are unique by their non-null ``keys``, in place of published rows with those keys.
-
-        Only the changed rows are written. Now and then the table is rewritten, so that reads stay cheap.
-        """
+        """Append ``rows``, which are unique by their non-null ``keys``, in place of published rows with those keys."""
         if table not in self.tables:
             self.replace(table, rows)
-        elif len(self.tables[table]["upserts"]) >= MAX_UPSERTS_BEFORE_REWRITE:
+        elif self._is_crowded(table):
             self.replace(table, _overlay(self._output.read(table), rows, keys))
         else:
             self.tables[table]["keys"] = list(keys)
@@ -128,6 +128,11 @@ class Draft:
         self.tables[name] = {"folders": [folder], "upserts": []}
         return f"{self._output.path}/{folder}"
 
+    def _is_crowded(self, table: str) -> bool:
+        """Whether the table has too many folders, all of them published and so readable."""
+        folders = _folders_of(self.tables[table]) if table in self._output.tables else []
+        return len(folders) >= MAX_FOLDERS and len(folders) == len(self._output.folders(table))
+
     def _add(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         entry = self.tables.setdefault(table, {"folders": [], "upserts": [], "keys": [], "columns": {}})
         entry["columns"] |= {field.name: field.dataType.jsonValue() for field in rows.schema}
@@ -146,6 +151,10 @@ def _version_file(version: int) -> str:
     return f"versions/{version:010d}.json"
 
 
+def _folders_of(entry: Mapping) -> list[str]:
+    return entry["folders"] + entry["upserts"]
+
+
 def _overlay(base: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     unchanged = base.join(changed.select(*keys), list(keys), "left_anti").select(*base.columns)
     return unchanged.unionByName(changed, allowMissingColumns=True)

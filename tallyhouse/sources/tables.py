@@ -1,4 +1,8 @@
-"""Input tables. Each is ``<data_dir>/<name>.parquet``, either one file or a folder of files."""
+"""Input tables.
+
+``data_dir`` is a folder in which each table is ``<name>.parquet``, as one file or a folder of files. It may also be
+``catalog:<database>``, to read the tables of that database instead.
+"""
 
 import re
 
@@ -6,27 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.schemas import SCHEMAS
 
+CATALOG = "catalog:"
 BYTES_PER_BATCH = 256 * 1024**3
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if database := _database(data_dir):
+        return spark.table(f"{database}.{name}").to(SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of its files. A backlog is taken in batches, by bytes or by ``files_per_batch``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.options(**batch)
+    if database := _database(data_dir):
+        return reader.table(f"{database}.{name}").to(SCHEMAS[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{folder}/{name}[.]parquet")
+    return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{name}[.]parquet")
+
+
+def available_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the input tables that are there."""
+    if database := _database(data_dir):
+        return [name for name in SCHEMAS if spark.catalog.tableExists(f"{database}.{name}")]
+    entries = Folder(spark, data_dir).names(".")
+    return [name for name in SCHEMAS if f"{name}.parquet" in entries]
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make each input table a view of its name, for queries in Spark SQL."""
+    for name in available_tables(spark, data_dir):
+        load(spark, data_dir, name).createOrReplaceTempView(name)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``. The optimizer knows that it is empty and drops joins and unions with it."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def _database(data_dir: str) -> str | None:
+    return data_dir.removeprefix(CATALOG) if str(data_dir).startswith(CATALOG) else None

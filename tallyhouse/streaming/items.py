@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import name_key
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.catalogue.xml_import import DELIVERY_ORDER, ParsedItems
 from tallyhouse.plans.catalogue.xml_layout import ITEM_FIELDS
 from tallyhouse.registry import job
@@ -12,6 +13,7 @@ from tallyhouse.sources.output import Draft, Output
 from tallyhouse.sources.schemas import ID, INT, SCHEMAS, TEXT, TIME, schema_of
 from tallyhouse.sources.tables import empty_table, load_stream
 from tallyhouse.streaming.batches import apply_stream
+from tallyhouse.workspace import pin
 
 _LATEST_ITEM = schema_of(
     name_key=TEXT,
@@ -36,21 +38,22 @@ def stream_items_xml_feed(
     Last means by time sent, file id and place in the file, so a late file never overwrites a newer one. A file
     counts once however often it comes. Ill-formed files and refused items go to ``rejected_deliveries``.
     """
-    no_items = empty_table(spark, _LATEST_ITEM)
     output = Output.for_job(spark, "item-stream", output_dir)
 
     def take_files(batch: DataFrame, draft: Draft) -> None:
         parsed = ParsedItems.of(not_yet_loaded(distinct_deliveries(batch, "xml"), output)).pinned()
         seen = {"name_key": name_key("stock_item_name"), "times_seen": F.lit(1)}
-        delivered = parsed.accepted().withColumns(seen).select(*_LATEST_ITEM.names)
-        names = delivered.select("name_key").distinct()
-        earlier = output.read("latest_items", default=no_items).join(names, "name_key", "left_semi")
-        draft.upsert("latest_items", _latest_per_name(earlier.unionByName(delivered)), ["name_key"])
+        items = parsed.accepted().withColumns(seen).select(*_LATEST_ITEM.names)
+        if "latest_items" in output.tables:
+            names = broadcast_if_small(pin(items.select("name_key").distinct()))
+            items = items.unionByName(output.read("latest_items").join(names, "name_key", "left_semi"))
+        draft.upsert("latest_items", _latest_per_name(items), ["name_key"])
         draft.append("rejected_deliveries", parsed.rejected())
         draft.append(LOADED_FILES, parsed.files())
 
     apply_stream(load_stream(spark, data_dir, "import_files", files_per_batch), output, take_files, every)
-    return output.read("latest_items", default=no_items).select("name_key", "file_id", "times_seen", *ITEM_FIELDS)
+    latest = output.read("latest_items", default=empty_table(spark, _LATEST_ITEM))
+    return latest.select("name_key", "file_id", "times_seen", *ITEM_FIELDS)
 
 
 def _latest_per_name(items: DataFrame) -> DataFrame:

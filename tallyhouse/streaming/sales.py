@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.sales.facts import add_to_months, as_monthly_report, monthly_measures
 from tallyhouse.plans.sales.salespeople import last_sales
 from tallyhouse.registry import job
@@ -89,8 +90,11 @@ def stream_order_invoice_match(
     def match_arrivals(batch: DataFrame, draft: Draft) -> None:
         new_orders = batch.where(F.col("invoice_id").isNull()).select(*_ORDER.names)
         new_invoices = batch.where(F.col("invoice_id").isNotNull()).select(*_INVOICE.names)
-        known_orders = output.read("orders", default=no_orders).unionByName(new_orders)
         undecided = output.read("waiting_invoices", default=no_invoices).unionByName(new_invoices)
+        known_orders = new_orders
+        if "orders" in output.tables:
+            wanted = broadcast_if_small(pin(undecided.select("order_id").distinct()))
+            known_orders = known_orders.unionByName(output.read("orders").join(wanted, "order_id", "left_semi"))
         days = F.datediff("invoice_date", "order_date").alias("days_to_invoice")
         tried = pin(undecided.join(known_orders, "order_id", "left").select(*_INVOICE.names, days))
         draft.append("orders", new_orders)

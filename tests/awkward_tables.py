@@ -30,7 +30,9 @@ DAYS = [
     date(2014, 12, 31), date(2015, 1, 1), date(2015, 1, 31), date(2015, 7, 4), date(2015, 8, 30), date(2016, 1, 31),
     date(2016, 2, 29), date(2016, 3, 1), date(2016, 3, 31), date(2016, 12, 31), date(2017, 1, 1),
 ]
-TIMES = [datetime(2016, 2, 29, 12), datetime(2016, 3, 13, 2, 30), datetime(2016, 7, 1), datetime(2016, 7, 1, 0, 0, 0, 1)]
+TIMES = [
+    datetime(2016, 2, 29, 12), datetime(2016, 3, 13, 2, 30), datetime(2016, 7, 1), datetime(2016, 7, 1, microsecond=1),
+]
 ELEMENT_TEXTS = [
     "", " ", "+1", "-0", " 1\n", "007", "n/a", "12,50", "1e3", ".5", "1.", "0.0005", "-2.345", "true", "TRUE", "2",
     "2147483648", "9223372036854775808", "9999999999999999.995", "１", "<![CDATA[1]]>", "&#49;", "1<!-- c -->0",
@@ -98,7 +100,8 @@ def awkward_tables(seed):
         whole = f"<StockItems>{''.join(item_element() for _ in range(draw.randint(0, 9)))}</StockItems>"
         sound = [whole, f'<?xml version="1.0"?>\n<!-- sent -->{whole}\n<!-- end -->\n'] * 8 + ["<StockItems/>"]
         other_root = whole.replace("StockItems", "stockitems")
-        return pick([*sound, None, "", whole[: len(whole) // 2], whole + "x", whole + whole, whole + "<a/>", other_root])
+        ill_formed = [whole[: len(whole) // 2], whole + "x", whole + whole, whole + "<a/>"]
+        return pick([*sound, None, "", *ill_formed, other_root])
 
     def delimited_file():
         lines = pick(["\n", "\r\n"]).join(draw.choices(CUSTOMER_LINES, k=draw.randint(0, 12)))

@@ -13,7 +13,8 @@ from tests.support import assert_maps
 
 def test_a_document_is_exactly_one_value(spark):
     sound = ['{"a": 1}', " [1] ", "7", "null"]
-    malformed = [None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "1, 2", "{'a': 1}", '{"a": 01}', '{"a": NaN}', "{1: 2}"]
+    malformed = [None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "1, 2"]
+    malformed += ["{'a': 1}", '{"a": 01}', '{"a": NaN}', "{1: 2}"]
     assert_maps(spark, "string", is_well_formed("value"), dict.fromkeys(sound, True) | dict.fromkeys(malformed, False))
 
 

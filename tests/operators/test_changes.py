@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import name_key
 from tallyhouse.operators import changes
 from tallyhouse.operators.merge import MergeConflictError, merge
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of, settings
 
 STORED = [(1, "Ann", 10), (2, "ANN ", None), (7, "Bo", 30), (4, None, 40)]
 
@@ -80,3 +80,8 @@ def test_an_update_can_be_conditional(table):
     result = merged(table, [(1, "Ann", 11), (1, "Bo", 29)], update_if=F.col("source.days") > F.col("old.days"))
     assert_same_rows(result.table(), [(1, "Ann", 11), *STORED[1:]])
     assert_same_rows(result.changed_rows(), [(1, "Ann", 11)])
+
+
+def test_a_small_source_is_merged_without_shuffling_the_target(spark, table):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning" not in plan_of(merged(table, [(1, "Bo", 1)]).table())

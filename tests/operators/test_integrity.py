@@ -40,5 +40,5 @@ def test_a_rejected_row_blocks_no_other_but_takes_its_children_along(tables):
     assert_same_rows(loaded["classes"].table, [(1, "b", 1, 2), (2, "c", None, 5), (3, None, 1, 7), (4, None, 1, 8)])
     assert_same_rows(loaded["pupils"].table, [(1, 2, 11), (2, None, 13)])
     rejected = loaded["classes"].rejected.union(loaded["pupils"].rejected).select("row", "rule")
-    reasons = [(1, "check"), (3, "primary_key"), (4, "unique"), (6, "required"), (12, "foreign_key"), (14, "foreign_key")]
-    assert_same_rows(rejected, reasons)
+    reasons = [(1, "check"), (3, "primary_key"), (4, "unique"), (6, "required")]
+    assert_same_rows(rejected, [*reasons, (12, "foreign_key"), (14, "foreign_key")])

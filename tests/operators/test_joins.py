@@ -51,14 +51,19 @@ def test_group_totals_equal_a_window(spark):
     assert_same_rows(with_group_totals(rows, ["key"], totals), windowed)
 
 
-@pytest.mark.parametrize(("max_values", "is_broadcast"), [(10, True), (9, False)])
-def test_only_a_selection_within_the_bound_is_broadcast(spark, max_values, is_broadcast):
+@pytest.mark.parametrize(
+    ("size", "payload", "is_broadcast"),
+    [
+        (10, "'short'", True),
+        (100, "'short'", False),
+        (10, "repeat('long', 100)", False),
+        (10, "struct(id, repeat('long', 100))", False),
+        (10, "sequence(1, 100)", False),
+    ],
+)
+def test_only_rows_within_the_bound_are_broadcast(spark, size, payload, is_broadcast):
+    selection = spark.range(size).selectExpr("id", f"{payload} AS payload")
     with settings(spark, AS_IF_LARGE):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_values), "id")
-        assert len(joined.collect()) == 10
-        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
-
-
-def test_a_count_does_not_bound_text(spark):
-    with pytest.raises(ValueError, match="fixed width"):
-        broadcast_if_small(frame(spark, "name string", [("a",)]))
+        joined = spark.range(1000).join(broadcast_if_small(selection, max_bytes=1000), "id")
+        assert len(joined.collect()) == size
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast

@@ -3,7 +3,6 @@
 import math
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -109,8 +108,8 @@ def test_scores_predict_the_holds_of_unassessed_customers(spark, tmp_path):
         {"customer_id": key, "payment_days": days[key], "is_on_credit_hold": truth[key] if key < 700 else None}
         for key in range(1000)
     ]
-    scores = models.credit_hold_scores(spark, write_tables(tmp_path, customer_accounts=rows)).where("customer_id >= 700")
-    assert Counter((p > 0.5) == truth[key] for key, _, p in tuples(scores))[True] >= 0.85 * 300
+    scores = models.credit_hold_scores(spark, write_tables(tmp_path, customer_accounts=rows))
+    assert np.mean([(p > 0.5) == truth[key] for key, _, p in tuples(scores) if key >= 700]) >= 0.85
 
 
 def test_one_label_alone_gives_no_scores(spark, tmp_path):

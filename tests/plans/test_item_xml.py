@@ -70,7 +70,8 @@ def test_changes_show_each_affected_item_before_and_after(spark, any_dir, output
 
 
 def test_a_folder_and_a_column_of_documents_give_the_same_changes(spark, awkward_dir, tmp_path):
-    from_folder = xml_import.items_xml_upsert_changes(spark, awkward_dir, import_folder(awkward_dir, tmp_path / "inbox"))
+    inbox = import_folder(awkward_dir, tmp_path / "inbox")
+    from_folder = xml_import.items_xml_upsert_changes(spark, awkward_dir, inbox)
     assert_same_rows(from_folder, xml_import.items_xml_upsert_changes(spark, awkward_dir))
 
 
@@ -88,6 +89,8 @@ def test_the_preview_shows_the_first_items_in_the_layouts_order(spark, any_dir):
     first = sorted(table_rows(any_dir, "stock_items"), key=lambda row: row["stock_item_id"])[:50]
     for row, (key, text) in zip(first, tuples(items_xml_preview(spark, any_dir)), strict=True):
         item = ElementTree.fromstring(text)
-        assert (key, item.tag, item.get("Name"), *values_of(item)) == (row["stock_item_id"], "Item", *exported_values(row))
-        present = [(path.split("/")[-1], str(+row[name])) for name, (path, _) in FIELDS.items() if row[name] is not None]
+        assert (key, item.tag) == (row["stock_item_id"], "Item")
+        assert (item.get("Name"), *values_of(item)) == exported_values(row)
+        values = {path.split("/")[-1]: row[name] for name, (path, _) in FIELDS.items() if row[name] is not None}
+        present = [(tag, str(int(value) if isinstance(value, bool) else value)) for tag, value in values.items()]
         assert [(leaf.tag, leaf.text) for leaf in item.iter() if leaf.tag not in ("Item", "Package")] == present

@@ -52,7 +52,7 @@ def test_the_slower_of_two_writers_is_refused(spark, output_dir):
 
 
 def test_upserts_write_only_changes_and_are_folded_in_now_and_then(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(output_module, "MAX_UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(output_module, "MAX_FOLDERS", 3)
     output, expected, folder_counts = Output(spark, output_dir), {}, []
     for change in [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None}, {1: "d"}, {}]:
         with output.next_version() as draft:
@@ -63,6 +63,17 @@ def test_upserts_write_only_changes_and_are_folded_in_now_and_then(spark, output
     assert folder_counts == [1, 2, 3, 1, 2]
 
 
+def test_a_long_run_of_appends_keeps_few_folders(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(output_module, "MAX_FOLDERS", 3)
+    output = Output(spark, output_dir)
+    for key in range(3):
+        with output.next_version() as draft:
+            draft.append("table", rows(spark, (key, "a")))
+            draft.append("table", rows(spark, (key, "b")))
+    assert len(output.folders("table")) == 2
+    assert_same_rows(output.read("table"), [(key, value) for key in range(3) for value in "ab"])
+
+
 def test_appending_after_an_upsert_does_not_bring_old_rows_back(spark, output_dir):
     output = Output(spark, output_dir)
     for change in [(1, "a"), (1, "b")]:

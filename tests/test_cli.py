@@ -33,3 +33,9 @@ def test_a_result_is_printed_or_saved(spark, small_dir, output_dir, capsys, monk
     assert "salesperson_name" in capsys.readouterr().out
     main(["latest_orders", small_dir, "--n", "3", "--save", output_dir])
     assert spark.read.parquet(output_dir).count() == 3
+
+
+def test_a_query_sees_the_tables_and_the_functions(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr("tallyhouse.cli.build_session", spark.newSession)
+    main(["sql", small_dir, "SELECT count(*) FROM customer_accounts WHERE customer_id = largest_invoice_customer_id()"])
+    assert " 1|" in capsys.readouterr().out
