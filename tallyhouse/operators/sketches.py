@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -10,7 +10,7 @@ from tallyhouse.workspace import pin
 
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
-# Tasks' sketches of frequent values are merged in this many groups first, so that no one task merges them all.
+# Tasks' sketches of a whole table are merged in this many groups first, so that no one task merges them all.
 SKETCH_GROUPS = 256
 
 _DIGITS_IN_A_DOUBLE = 15
@@ -39,10 +39,17 @@ def percentiles_per_group(
 
 
 def with_approx_tile(rows: DataFrame, value: str, tiles: int, name: str) -> DataFrame:
-    """Like ``ntile`` over the non-null ``value``, but with approximate boundaries; equal values share a tile."""
-    boundaries = rows.approxQuantile(value, [tile / tiles for tile in range(1, tiles)], 1 / PERCENTILE_ACCURACY)
-    numbered = rows.withColumn("_number", F.col(value).cast("double"))
-    return numbered.withColumn(name, _bisect(F.col("_number"), boundaries, first=1)).drop("_number")
+    """Like ``ntile`` over the non-null ``value``, but with approximate boundaries; equal values share a tile.
+
+    Each group of tasks is summed up by evenly spaced percentiles, weighted by its rows. The boundaries are taken
+    from those, so their ranks are off by at most twice the error of one sketch.
+    """
+    rows = rows.withColumn("_number", F.col(value).cast("double"))
+    evenly = F.expr(f"array({', '.join(f'{fraction}D' for fraction in _fractions(PERCENTILE_ACCURACY))})")
+    summary = F.percentile_approx("_number", evenly, PERCENTILE_ACCURACY)
+    points = _in_task_groups(rows).agg(F.count("*").alias("weight"), F.explode(summary).alias("point"))
+    (boundaries,) = points.agg(F.percentile("point", [0.0, *_fractions(tiles)], F.col("weight"))).first()
+    return rows.withColumn(name, _bisect(F.col("_number"), (boundaries or [])[1:], first=1)).drop("_number")
 
 
 def frequent_values(rows: DataFrame, value: str, share: float, error: float) -> DataFrame:
@@ -55,11 +62,8 @@ def frequent_values(rows: DataFrame, value: str, share: float, error: float) ->
     # A sketch of m counters is off by at most 3.5 / m of the rows. Half the allowed error goes to the sketch, and
     # half to lowering the bar, so that an underestimated value still clears it.
     counters, bar = F.lit(round(3.5 / (error / 2))), share - error / 2
-    groups = (
-        rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
-        .groupBy("_group")
-        .agg(F.call_function("approx_top_k_accumulate", value, counters).alias("sketch"), F.count("*").alias("total"))
-    )
+    sketch = F.call_function("approx_top_k_accumulate", value, counters)
+    groups = _in_task_groups(rows).agg(sketch.alias("sketch"), F.count("*").alias("total"))
     # Grouping by a constant gives no row, rather than an error, when there is nothing to combine.
     whole = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("total").alias("total")
@@ -69,6 +73,14 @@ def frequent_values(rows: DataFrame, value: str, share: float, error: float) ->
     return whole.select(estimates.alias(value, "estimate"), "total").where(F.col("estimate") >= F.col("total") * bar)
 
 
+def _in_task_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_group")
+
+
+def _fractions(parts: int) -> list[float]:
+    return [part / parts for part in range(1, parts)]
+
+
 def _bisect(number: Column, boundaries: Sequence[float], first: int) -> Column:
     """``first`` plus the count of sorted ``boundaries`` below ``number``."""
     if not boundaries:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports mostly average block sizes, which would hide a hot key from that rule.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Documents and series shrink so much when compressed that a small shuffle can still be a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A merge has more generated classes than the default cache holds, so a stream would compile them per batch.
