@@ -141,10 +141,13 @@ def _hide_other_spellings(document: ColumnOrName, layout: XmlLayout) -> Column:
     attributes = _any_of(path[-1][1:] for path in paths if "@" in path[-1])
     owners = _any_of(path[-2] for path in paths if "@" in path[-1])
     before_element = rf"</?+(?!{elements}[\s/>])(?=(?i:{elements}|_{attributes})[\s/>])"
-    # \G goes on from the previous match, in case one tag has several other spellings.
-    in_tag = rf"(?:<{owners}|\G(?<=\s){_ATTRIBUTE})(?:\s++{_ATTRIBUTE})*?\s++"
-    before_attribute = rf"{in_tag}(?!{attributes}\s*=)(?=(?i:{attributes})\s*=)"
-    return F.regexp_replace(document, f"{before_element}|{before_attribute}", "$0other-")
+    up_to_attribute = rf"(?:\s++{_ATTRIBUTE})*?\s++(?!{attributes}\s*=)(?=(?i:{attributes})\s*=)"
+    # \G goes on from the previous match, in case one tag has several. That is slow, so it runs only where needed.
+    before_attribute = rf"(?:<{owners}|\G(?<=\s){_ATTRIBUTE}){up_to_attribute}"
+    text = as_column(document)
+    renamed = F.regexp_replace(text, before_attribute, "$0other-")
+    text = F.when(text.rlike(f"<{owners}{up_to_attribute}"), renamed).otherwise(text)
+    return F.regexp_replace(text, before_element, "$0other-")
 
 
 def _any_of(names: Iterable[str]) -> str:

@@ -38,7 +38,7 @@ def next_free_key(table: DataFrame, key: str, at_least: int | None = None) -> in
 
 def insert_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Append ``rows`` by column name."""
-    _refuse_unknown_columns(table, rows.columns)
+    refuse_unknown_columns(table, rows.columns)
     return table.unionByName(conform(rows, table.schema, defaults))
 
 
@@ -49,7 +49,7 @@ def delete_where(table: DataFrame, condition: Column) -> DataFrame:
 
 def update_where(table: DataFrame, condition: Column, assignments: Mapping[str, object]) -> DataFrame:
     """Assign constants or expressions where ``condition`` is true. All of them see the row as it was."""
-    _refuse_unknown_columns(table, list(assignments))
+    refuse_unknown_columns(table, list(assignments))
     return table.withColumns(
         {
             name: F.when(condition, F.lit(value).cast(table.schema[name].dataType)).otherwise(F.col(name))
@@ -64,7 +64,8 @@ def clear_references(children: DataFrame, column: str, deleted_parents: DataFram
     return update_where(lookup(children, deleted, [column]), F.col("_deleted"), {column: None}).drop("_deleted")
 
 
-def _refuse_unknown_columns(table: DataFrame, names: Sequence[str]) -> None:
+def refuse_unknown_columns(table: DataFrame, names: Sequence[str]) -> None:
+    """A misspelt column would otherwise be ignored in silence."""
     unknown = sorted(set(names) - set(table.columns))
     if unknown:
         raise ValueError(f"The table has no columns {unknown}.")

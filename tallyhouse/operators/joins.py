@@ -13,7 +13,9 @@ MAX_BROADCAST_BYTES = 64 * 1024**2
 _BYTES_PER_VALUE = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+) -> DataFrame:
     """Equi-join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     Adaptive execution splits a hot partition only if both sides are shuffled for the join and no later step
@@ -21,8 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     and its hot key stays in one task. Joining on the keys' hash as well gives the join a shuffle of its own.
     """
     renamed = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
-    types = dict(rows.dtypes)
-    same_keys = " AND ".join(f"{quoted(key)} = {other}" for key, other in renamed.items())
+    types, equals = dict(rows.dtypes), "<=>" if nulls_match else "="
+    same_keys = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items())
     # Equal values hash alike only if they are of one type.
     theirs = ", ".join(f"try_cast({other} AS {types[key]})" for key, other in renamed.items())
     condition = F.expr(f"{same_keys} AND hash({', '.join(map(quoted, keys))}) = hash({theirs})")
@@ -34,9 +36,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
 
     A window would sort each whole group in one task. This aggregates first and joins the result back.
     """
-    grouped = rows.withColumn("_group", F.struct(*keys))
-    summary = grouped.groupBy("_group").agg(*[total.alias(name) for name, total in totals.items()])
-    return lookup(grouped, summary, ["_group"], "inner").drop("_group")
+    summary = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    return lookup(rows, summary, keys, nulls_match=True)
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

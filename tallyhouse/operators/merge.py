@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators.changes import next_free_key
+from tallyhouse.operators.changes import next_free_key, refuse_unknown_columns
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import last_per_group
@@ -64,6 +64,7 @@ def merge(
     Of source rows that match each other, the last by ``latest_by`` wins. Without ``latest_by`` the merge is
     strict: it raises ``MergeConflictError`` if two of them match a target row, and otherwise inserts them all.
     """
+    refuse_unknown_columns(target, update)
     incoming, first_key = run_together(
         target.sparkSession, [lambda: _contenders(source, on, latest_by), lambda: next_free_key(target, key, first_key)]
     )

@@ -64,13 +64,19 @@ def with_running_total(rows: DataFrame, period: str, value: ColumnOrName, name:
 def close_month_gaps(totals: DataFrame, keys: Sequence[str], month: str, measures: Sequence[str]) -> DataFrame:
     """Add zero rows between each key's first and last month. ``totals`` has one row per key and month.
 
-    Each row emits the empty months that follow it, so no calendar has to be joined.
+    Each measure also comes as ``previous_<measure>``, for the month before, and as ``running_<measure>``. Each
+    row emits the empty months that follow it, so no calendar is joined and the added rows are never sorted.
     """
-    following = F.lead(month).over(Window.partitionBy(*keys).orderBy(month))
-    spans = totals.withColumn("_gap", or_zero(months_apart(month, following) - 1))
-    steps = spans.withColumn("_step", F.explode(F.sequence(F.lit(0), "_gap")))
-    return steps.select(
-        *keys,
-        F.add_months(month, "_step").alias(month),
-        *[or_zero(F.when(F.col("_step") == 0, F.col(measure))).alias(measure) for measure in measures],
-    )
+    by_month = Window.partitionBy(*keys).orderBy(month)
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since_last = months_apart(F.lag(month).over(by_month), month)
+    context = {"_gap": or_zero(months_apart(month, F.lead(month).over(by_month)) - 1)}
+    filled = {month: F.add_months(month, "_step")}
+    for name in measures:
+        value, previous, step = or_zero(name), f"previous_{name}", F.col("_step")
+        context[previous] = F.when(since_last > 1, 0).otherwise(F.lag(value).over(by_month))
+        context[f"running_{name}"] = F.sum(value).over(so_far)
+        filled[name] = F.when(step == 0, value).otherwise(0)
+        filled[previous] = F.when(step == 0, F.col(previous)).when(step == 1, value).otherwise(0)
+    spans = totals.select(*keys, month, *measures).withColumns(context)
+    return spans.withColumn("_step", F.explode(F.sequence(F.lit(0), "_gap"))).withColumns(filled).drop("_gap", "_step")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.workspace import pin
 
 MAX_ROWS_IN_ONE_TASK = 10_000
 SALTS = 256
@@ -52,17 +53,16 @@ def top_per_group(
     return first_rows(rows, *keys)
 
 
-def top_levels_per_group(
+def with_top_levels(
     rows: DataFrame, keys: Sequence[str], value: str, n: int, rank: str, descending: bool = False
 ) -> DataFrame:
-    """All rows at the first ``n`` distinct values of each group, like ``dense_rank() <= n``.
+    """Add each row's ``dense_rank`` by ``value`` within its group where that is at most ``n``, and else null.
 
-    Any number of rows can tie, so the levels are ranked apart from the rows and joined back.
+    Any number of rows can tie, so the distinct values are ranked apart from the rows and joined back.
     """
     order = F.desc(value) if descending else F.asc(value)
     levels = top_per_group(rows.select(*keys, value).distinct(), keys, [order], n, rank)
-    level = F.struct(*keys, value).alias("_level")
-    return lookup(rows.select("*", level), levels.select(level, rank), ["_level"], "inner").drop("_level")
+    return lookup(rows, broadcast_if_small(pin(levels)), [*keys, value], nulls_match=True)
 
 
 def attach_top(

@@ -82,7 +82,7 @@ def customers_maintenance(
 def customers_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the customers that the feed names for the first time, with consecutive ids in message order.
 
-    A name's first message counts, and its number is kept in ``change_id``. Stored rows are not rewritten.
+    A name's first message counts, and its number is kept in ``change_id``.
     """
     output = Output.for_job(spark, "customers", output_dir)
     customers = stored_customers(output, data_dir)
@@ -97,7 +97,7 @@ def customers_insert(spark: SparkSession, data_dir: str, output_dir: str | None
             draft.replace(CUSTOMERS, customers.withColumn("change_id", F.lit(None).cast("bigint")))
         draft.append(CUSTOMERS, new_rows.select(*CUSTOMER_COLUMNS, "change_id"))
         draft.progress[NEXT_ID] = first_id + inserted
-    return output.read(CUSTOMERS)
+    return output.read(CUSTOMERS).select(*CUSTOMER_COLUMNS, "change_id")
 
 
 @job

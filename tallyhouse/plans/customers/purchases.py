@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_amount, truncated_mean
 from tallyhouse.functions.text import name_key
 from tallyhouse.operators.joins import broadcast_if_small, lookup
-from tallyhouse.operators.ranking import attach_top, top_levels_per_group, top_per_group
+from tallyhouse.operators.ranking import attach_top, top_per_group, with_top_levels
 from tallyhouse.plans.names import customer_names, item_names
 from tallyhouse.plans.sales.facts import invoices_and_lines, sold_lines, totalled_invoices
 from tallyhouse.registry import job
@@ -24,15 +24,19 @@ def customer_lowest_prices(spark: SparkSession, data_dir: str, levels: int = 2,
 
     A missing price is a level, and the lowest. The date is that of the item's last purchase at any price.
     """
-    bought = pin(
-        sold_lines(*invoices_and_lines(spark, data_dir))
-        .groupBy("customer_id", "stock_item_id", "unit_price")
-        .agg(F.max("invoice_date").alias("last_date"))
-    )
-    last_purchases = bought.groupBy("customer_id", "stock_item_id").agg(F.max("last_date").alias("last_purchase_date"))
+    sold = sold_lines(*invoices_and_lines(spark, data_dir))
+
+    def purchase_at(level: int) -> Column:
+        """The level and its price, or nulls for an item that was never bought at it."""
+        is_at = F.col("price_level") == level
+        return F.struct(*[F.max(F.when(is_at, F.col(name))).alias(name) for name in ("price_level", "unit_price")])
+
+    purchases = F.array(*map(purchase_at, range(1, levels + 1)))
     return (
-        top_levels_per_group(bought, ["customer_id"], "unit_price", levels, "price_level", descending=highest)
-        .join(last_purchases, ["customer_id", "stock_item_id"])
+        with_top_levels(sold, ["customer_id"], "unit_price", levels, "price_level", descending=highest)
+        .groupBy("customer_id", "stock_item_id")
+        .agg(F.max("invoice_date").alias("last_purchase_date"), F.inline(purchases))
+        .where(F.col("price_level").isNotNull())
         .join(customer_names(spark, data_dir), "customer_id")
         .select("customer_id", "customer_name", "stock_item_id", "unit_price", "price_level", "last_purchase_date")
         .orderBy("customer_id", "unit_price", "stock_item_id")

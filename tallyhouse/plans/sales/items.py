@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_amount
@@ -64,15 +64,10 @@ def monthly_least_sold_items(spark: SparkSession, data_dir: str, year: int = 201
 def item_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's sales in every month from its first to its last, with the month before and a running total."""
     totals = item_months(*invoices_and_lines(spark, data_dir))
-    series = close_month_gaps(totals, ["stock_item_id"], "invoice_month", ["total_quantity", "total_amount"])
-    # However much an item sells, it has one row per month here.
-    by_month = Window.partitionBy("stock_item_id").orderBy("invoice_month")
-    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return series.withColumns(
-        {
-            "previous_quantity": F.lag("total_quantity").over(by_month),
-            "running_amount": F.sum("total_amount").over(so_far),
-        }
+    return (
+        close_month_gaps(totals, ["stock_item_id"], "invoice_month", ["total_quantity", "total_amount"])
+        .withColumnsRenamed({"previous_total_quantity": "previous_quantity", "running_total_amount": "running_amount"})
+        .drop("running_total_quantity", "previous_total_amount")
     )
 
 

@@ -61,7 +61,9 @@ class Output:
 
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """The table's rows, or ``default`` if it hasn't been written yet."""
-        if table not in self.tables and default is not None:
+        if table not in self.tables:
+            if default is None:
+                raise KeyError(f"{self.path} has the tables {self.tables}, but not {table!r}.")
             return default
         entry = self._contents["tables"][table]
         base = self._scan(entry["folders"], entry["columns"])

@@ -10,7 +10,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session with Spark's own defaults, so that no result depends on the library's recommended settings."""
+    """A session tuned only to start queries quickly, so that no result depends on the recommended settings."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -43,6 +43,8 @@ def test_misspelt_columns_are_refused(table):
         changes.update_where(table, F.lit(True), {"dais": 1})
     with pytest.raises(ValueError, match="dais"):
         changes.insert_rows(table, table.withColumnRenamed("days", "dais"))
+    with pytest.raises(ValueError, match="dais"):
+        merge(table, table, F.col("name"), "id", ["dais"])
 
 
 def test_only_references_to_deleted_parents_are_cleared(spark, table):

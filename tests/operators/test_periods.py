@@ -50,4 +50,6 @@ def test_a_period_shares_one_running_total(spark):
 def test_gaps_are_closed_within_each_key(spark):
     sales = [("a", date(2015, 11, 1), 1), ("a", month(2), 2), ("b", month(6), 3)]
     closed = periods.close_month_gaps(frame(spark, "item string, day date, n int", sales), ["item"], "day", ["n"])
-    assert_same_rows(closed, [*sales, ("a", date(2015, 12, 1), 0), ("a", month(1), 0)])
+    gaps = [("a", date(2015, 12, 1), 0, 1, 1), ("a", month(1), 0, 0, 1)]
+    assert closed.columns == ["item", "day", "n", "previous_n", "running_n"]
+    assert_same_rows(closed, [(*sales[0], None, 1), *gaps, (*sales[1], 0, 3), (*sales[2], None, 3)])

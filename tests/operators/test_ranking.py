@@ -38,8 +38,8 @@ def test_a_top_too_large_for_that_is_salted(spark, rows):
 @pytest.mark.parametrize("descending", [False, True])
 def test_top_levels_equal_dense_rank(rows, descending):
     level = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("value") if descending else "value"))
-    top = ranking.top_levels_per_group(rows, ["key"], "value", 2, "rank", descending)
-    assert_same_rows(top, rows.withColumn("rank", level).where("rank <= 2"))
+    top = ranking.with_top_levels(rows, ["key"], "value", 2, "rank", descending)
+    assert_same_rows(top, rows.withColumn("rank", F.when(level <= 2, level)))
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,9 @@
 """A stream ends with the same table however its input is cut into batches and wherever it is stopped."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -113,3 +115,24 @@ def test_tables_are_not_continued_from_another_streams_checkpoint(spark, awkward
         draft.progress.update(batch_id=batches_taken - 1, stream_id="another")
     with pytest.raises(StreamingQueryException, match="does not belong"):
         stream_monthly_sales(spark, awkward_dir, output_dir)
+
+
+def test_a_watching_stream_takes_new_files_until_it_is_stopped(spark, data_dir, output_dir):
+    def deliver(invoice_id):
+        add_file(data_dir, "invoices", [{"invoice_id": invoice_id, "salesperson_person_id": 3}])
+
+    def await_version(version):
+        deadline = time.monotonic() + 120
+        while Output(spark, output_dir).version < version and not watching.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    deliver(1)
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(stream_last_sale_per_salesperson, spark, data_dir, output_dir, every="100 milliseconds")
+        await_version(1)
+        deliver(2)
+        await_version(2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert tuples(watching.result()) == [(3, 2, None, None, 2)]

@@ -31,7 +31,8 @@ def add_file(folder, table, rows):
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, path / f"part-{len(list(path.iterdir())):04d}.parquet")
+    pq.write_table(content, path / "_arriving")
+    (path / "_arriving").rename(path / f"part-{len(list(path.iterdir())):04d}.parquet")
 
 
 def table_rows(folder, table):

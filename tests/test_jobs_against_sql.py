@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.registry import all_jobs, plain_sql
@@ -8,6 +10,24 @@ from tests.support import assert_matches_sql
 STATED = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, under way side by side, because one job on small tables leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(STATED[name](spark, folder), folder, plain_sql(STATED[name]))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    results = {}
+    for tables in dict.fromkeys(case["tables"] for case in selected):
+        folder = request.getfixturevalue(tables)
+        with ThreadPoolExecutor(4) as pool:
+            names = [case["name"] for case in selected if case["tables"] == tables]
+            results[tables] = {name: pool.submit(compare, name, folder) for name in names}
+    return results
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, any_dir, name):
-    assert_matches_sql(STATED[name](spark, any_dir), any_dir, plain_sql(STATED[name]))
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_job_matches_its_sql(comparisons, tables, name):
+    comparisons[tables][name].result()
