@@ -1,6 +1,7 @@
-"""Values from JSON text. Parse a column once with ``parse_document``, then read any number of paths from it.
+"""Values from JSON text. Pass a column through ``readable_json`` once, then read any number of paths from that.
 
-Paths are written ``$.Tags[0]`` and are case-sensitive. Nothing here fails on bad input: it gives null.
+Paths are written ``$.Tags[0]`` and are case-sensitive; of a repeated property the first counts. Nothing here fails
+on bad input: it gives null.
 """
 
 from pyspark.sql import Column
@@ -9,37 +10,46 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, as_column, is_true
 from tallyhouse.functions.text import is_named
 
-# A JSON string, capturing its inside, or a JSON number.
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of document"
+
+_INSIDE_A_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING_OR_NUMBER = rf'"({_INSIDE_A_STRING})"|(-?[0-9][0-9.eE+-]*+)'
 # Any number that Spark would respell has one of these in it.
-_RESPELT_NUMBER = r"[0-9][.eE]|-0|[0-9]{39}"
-_END_MARK = "end of document"
+_RESPELT_NUMBER = r"[0-9][.eE]|-0"
+_MARK = "="
+# The opening quote of a string, but not of a property name, that could pass for an array, an object, null or the mark.
+_AMBIGUOUS_STRING = rf'"(?<!\\")(?= *+[\[{{n{_MARK}\\])(?!{_INSIDE_A_STRING}"\s*+:)'
 
 
 def is_well_formed(text: ColumnOrName) -> Column:
-    """Whether ``text`` is exactly one JSON value. An object that repeats a property name is not.
+    """Whether ``text`` is exactly one JSON value.
 
-    Spark stops reading after the first value, so the text is put in a list and a mark must come next.
+    Spark stops reading after the first value, so the text is put in a list whose next element must be found.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.try_variant_get(listed, "$[1]", "string").eqNullSafe(_END_MARK)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return F.get(listed, 1).eqNullSafe(_END)
+
 
+def readable_json(text: ColumnOrName) -> Column:
+    """``text`` in the form that the functions below read; null if it is malformed.
 
-def parse_document(text: ColumnOrName) -> Column:
-    """``text`` as a variant, null if malformed. Numbers such as ``1.50`` are quoted to keep their spelling."""
+    Spark's paths return bare text, in which ``1.50`` has become ``1.5`` and the string ``"[1]"`` looks like an
+    array. So such numbers are quoted, and such strings get a leading mark that is taken off when they are read.
+    """
     text = as_column(text)
     exact = F.when(text.rlike(_RESPELT_NUMBER), F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')).otherwise(text)
-    return F.when(is_well_formed(text), F.try_parse_json(exact))
+    return F.when(is_well_formed(text), F.regexp_replace(exact, _AMBIGUOUS_STRING, f'"{_MARK}'))
 
 
 def json_scalar(document: ColumnOrName, path: str) -> Column:
     """The text of the string, number or boolean at ``path``; null for anything else."""
-    return _scalar_text(F.try_variant_get(document, path, "variant"))
+    return _scalar_text(F.get_json_object(document, path))
 
 
 def json_elements(document: ColumnOrName, path: str) -> Column:
     """The array at ``path`` as texts, with null in place of nested elements; null if there is no array."""
-    return F.transform(F.try_variant_get(document, path, "array<variant>"), _scalar_text)
+    return F.transform(F.from_json(F.get_json_object(document, path), "array<string>"), _scalar_text)
 
 
 def json_contains(document: ColumnOrName, path: str, wanted: str) -> Column:
@@ -48,15 +58,11 @@ def json_contains(document: ColumnOrName, path: str, wanted: str) -> Column:
 
 
 def json_fragment(text: ColumnOrName, path: str) -> Column:
-    """The array or object at ``path`` of unparsed JSON ``text``, as JSON text; null for anything else."""
-    value = F.try_variant_get(F.try_parse_json(text), path, "variant")
-    return F.when(is_well_formed(text) & _is_nested(value), F.get_json_object(as_column(text), path))
-
-
-def _is_nested(value: Column) -> Column:
-    """The first test is cheap; the second tells an array from a string that only looks like one."""
-    return F.substring(value.try_cast("string"), 1, 1).isin("[", "{") & ~F.to_json(value).startswith('"')
+    """The array or object at ``path`` of plain JSON ``text``, as JSON text; null for anything else."""
+    is_nested = F.substring(F.get_json_object(readable_json(text), path), 1, 1).isin("[", "{")
+    return F.when(is_nested, F.get_json_object(text, path))
 
 
-def _scalar_text(value: Column) -> Column:
-    return F.when(~_is_nested(value), value.try_cast("string"))
+def _scalar_text(found: Column) -> Column:
+    first = F.substring(found, 1, 1)
+    return F.when(first == _MARK, F.substr(found, F.lit(2))).when(~first.isin("[", "{", "n"), found)

@@ -141,7 +141,8 @@ def _hide_other_spellings(document: ColumnOrName, layout: XmlLayout) -> Column:
     attributes = _any_of(path[-1][1:] for path in paths if "@" in path[-1])
     owners = _any_of(path[-2] for path in paths if "@" in path[-1])
     before_element = rf"</?+(?!{elements}[\s/>])(?=(?i:{elements}|_{attributes})[\s/>])"
-    up_to_attribute = rf"(?:\s++{_ATTRIBUTE})*?\s++(?!{attributes}\s*=)(?=(?i:{attributes})\s*=)"
+    misspelt = rf"(?!{attributes}\s*=)(?i:{attributes})\s*="
+    up_to_attribute = rf"(?:\s++(?!{misspelt}){_ATTRIBUTE})*+\s++(?={misspelt})"
     # \G goes on from the previous match, in case one tag has several. That is slow, so it runs only where needed.
     before_attribute = rf"(?:<{owners}|\G(?<=\s){_ATTRIBUTE}){up_to_attribute}"
     text = as_column(document)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conversion import from_text
-from tallyhouse.functions.json_values import json_elements, parse_document
+from tallyhouse.functions.json_values import json_elements, readable_json
 from tallyhouse.functions.text import is_blank
 from tallyhouse.functions.xml_values import XmlLayout, closes_with_root, field_text, opens_with_root, parse_roots
 
@@ -12,7 +12,7 @@ from tallyhouse.functions.xml_values import XmlLayout, closes_with_root, field_t
 def explode_json(rows: DataFrame, document: str, path: str, position: str, name: str) -> DataFrame:
     """Replace the JSON text ``document`` with one row per element of the array at ``path``, numbered from 1."""
     others = [column for column in rows.columns if column != document]
-    elements = F.posexplode(json_elements(parse_document(document), path)).alias(position, name)
+    elements = F.posexplode(json_elements(readable_json(document), path)).alias(position, name)
     return rows.select(*others, elements).withColumn(position, F.col(position) + 1)
 
 

@@ -48,7 +48,7 @@ def pivot_by_dimension(
     the table is folded into sheets of that width, with nothing left out: one row per sheet and period, holding
     the sheet's ``first_column_no`` and its ``cells`` as a map from label to value.
     """
-    labels = [text for (text,) in dimension.select(label).orderBy(label).take(max_columns + 1)]
+    labels = sorted(text for (text,) in dimension.select(label).take(max_columns + 1))
     if not labels:
         return cells.select(period).distinct().orderBy(period).select(format_period(period).alias(period))
     is_folded = len(labels) > max_columns

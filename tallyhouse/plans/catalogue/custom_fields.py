@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import is_well_formed, json_contains, json_elements, json_scalar, parse_document
+from tallyhouse.functions.json_values import is_well_formed, json_contains, json_elements, json_scalar, readable_json
 from tallyhouse.operators.documents import explode_json
 from tallyhouse.registry import job
 from tallyhouse.sources.output import Output
@@ -15,7 +15,7 @@ TAGS = "$.Tags"
 
 def with_custom_fields(items: DataFrame) -> DataFrame:
     """Add ``country`` and the array ``tags``, in which a nested or null element is null."""
-    parsed = items.withColumn("_fields", parse_document("custom_fields"))
+    parsed = items.withColumn("_fields", readable_json("custom_fields"))
     values = {"country": json_scalar("_fields", COUNTRY), "tags": json_elements("_fields", TAGS)}
     return parsed.withColumns(values).drop("_fields")
 
@@ -50,6 +50,6 @@ def item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def items_with_tag(spark: SparkSession, data_dir: str, tag: str = "Vintage") -> DataFrame:
     """The items that have ``tag``, ignoring case and trailing spaces, with all their tags joined by commas."""
-    tagged = load(spark, data_dir, "stock_items").where(json_contains(parse_document("custom_fields"), TAGS, tag))
+    tagged = load(spark, data_dir, "stock_items").where(json_contains(readable_json("custom_fields"), TAGS, tag))
     all_tags = F.array_join("tags", ",").alias("all_tags")
     return with_custom_fields(tagged).select("stock_item_id", "stock_item_name", all_tags)

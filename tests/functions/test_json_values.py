@@ -1,12 +1,15 @@
 """The malformed documents here are made up for the tests."""
 
+import json
+import random
+
 from tallyhouse.functions.json_values import (
     is_well_formed,
     json_contains,
     json_elements,
     json_fragment,
     json_scalar,
-    parse_document,
+    readable_json,
 )
 from tests.support import assert_maps
 
@@ -27,6 +30,9 @@ def test_scalars_keep_their_spelling_and_nested_values_are_null(spark):
         '{"a": "[1]"}': "[1]",
         '{"a": "null"}': "null",
         '{"a": ""}': "",
+        '{"a": "=n"}': "=n",
+        r'{"a": "x\"[y"}': 'x"[y',
+        '{"b": {"c": 1, "c": 2}, "a": 3, "a": 4}': "3",
         '{"a": null}': None,
         '{"a": [1]}': None,
         '{"a": {}}': None,
@@ -34,24 +40,50 @@ def test_scalars_keep_their_spelling_and_nested_values_are_null(spark):
         '[{"a": 1}]': None,
         '{"a": 1, "b": ': None,
     }
-    assert_maps(spark, "string", json_scalar(parse_document("value"), "$.a"), expected)
+    assert_maps(spark, "string", json_scalar(readable_json("value"), "$.a"), expected)
 
 
 def test_a_long_document_is_read_to_its_end(spark):
     document = '{"notes": "' + r"\"x" * 200_000 + '", "a": 1}'
-    assert_maps(spark, "string", json_scalar(parse_document("value"), "$.a"), {document: "1"})
+    assert_maps(spark, "string", json_scalar(readable_json("value"), "$.a"), {document: "1"})
 
 
 def test_elements_keep_their_places(spark):
     expected = {'{"a": ["x", null, [1], {}, 2]}': ["x", None, None, None, "2"], '{"a": []}': [], '{"a": "[1]"}': None}
-    assert_maps(spark, "string", json_elements(parse_document("value"), "$.a"), expected)
+    expected |= {'{"a": " [1]"}': None, '{"a": {"b": 1}}': None, '{"a": 7}': None, '{"a": ""}': None}
+    assert_maps(spark, "string", json_scalar(readable_json("value"), "$.a[1]"), dict.fromkeys(expected))
+    assert_maps(spark, "string", json_elements(readable_json("value"), "$.a"), expected)
 
 
 def test_membership_is_by_whole_element(spark):
     expected = {'[null, "OLD "]': True, '["old car"]': False, '[["old"]]': False, "[null]": False, None: False}
-    assert_maps(spark, "string", json_contains(parse_document("value"), "$", "Old"), expected)
+    assert_maps(spark, "string", json_contains(readable_json("value"), "$", "Old"), expected)
 
 
 def test_fragments_are_arrays_and_objects_only(spark):
-    expected = {'{"a": [1, "x"]}': '[1,"x"]', '{"a": {"z": 1, "b": 2}}': '{"z":1,"b":2}', '{"a": "[1]"}': None}
+    expected = {'{"a": [1, "n"]}': '[1,"n"]', '{"a": {"z": 1, "b": 2}}': '{"z":1,"b":2}', '{"a": "[1]"}': None}
     assert_maps(spark, "string", json_fragment("value", "$.a"), expected | {'{"a": [1]} x': None})
+
+
+def test_randomly_damaged_documents_are_read_as_the_standard_library_reads_them(spark):
+    def elements(text):
+        try:
+            found = json.loads(text, parse_float=str, parse_int=str, object_pairs_hook=lambda pairs: dict(pairs[::-1]))
+        except ValueError:
+            return None
+        if not isinstance(found, dict) or not isinstance(found.get("names"), list):
+            return None
+        spelt = [json.dumps(value) if isinstance(value, bool) else value for value in found["names"]]
+        return [value if isinstance(value, str) else None for value in spelt]
+
+    draw = random.Random(0)
+    pieces = [*'{}[],:"\\ \n0-n=', "", ".50", "e3", '"k":1,', '"names":["d"],', '" [1]",', '\\"', "\\u005b", "null,"]
+    texts = []
+    for _ in range(20_000):
+        text = r'{"n": {"names": [1]}, "names": ["a\"b\\", "", 12, true, null, ["x"], "z"]}'
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randint(0, len(text))
+            text = text[:place] + draw.choice(pieces) + text[place + draw.choice([0, 0, 1]) :]
+        texts.append(text)
+    expected = {text: elements(text) for text in texts}
+    assert_maps(spark, "string", json_elements(readable_json("value"), "$.names"), expected)

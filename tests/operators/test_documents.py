@@ -76,3 +76,9 @@ def test_an_element_is_read_back_as_written(spark):
     rows = frame(spark, "name string, count int, unit string, width int", boxes)
     documents = rows.select(F.format_string("<List>%s</List>", to_element(LAYOUT)).alias("xml"))
     assert tuples(explode_xml(documents, "xml", LAYOUT, "place").select(*rows.columns)) == boxes
+
+
+def test_a_monstrous_document_is_set_aside_without_ending_the_job(spark):
+    attributes = " ".join(f'a{number}="1"' for number in range(20_000))
+    documents = [f"<List><Box {attributes}/></List>", f"<List>{'<a>' * 100_000}{'</a>' * 100_000}</List>"]
+    assert tuples(exploded(spark, documents).select("document_problem")) == [("ill_formed",)] * 2

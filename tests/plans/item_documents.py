@@ -57,9 +57,15 @@ def key_of(name):
     return name.rstrip(" ").lower()
 
 
+def value_of(leaf, convert):
+    if leaf is None:
+        return None
+    text = (leaf.text or "").strip(" \t\r\n")
+    return BAD if len(leaf) else convert(text) if text else None
+
+
 def values_of(element):
-    texts = [(element.findtext(path, "").strip(" \t\r\n"), convert) for path, convert in FIELDS.values()]
-    return tuple(convert(text) if text else None for text, convert in texts)
+    return tuple(value_of(element.find(path), convert) for path, convert in FIELDS.values())
 
 
 def read_deliveries(folder):

@@ -169,3 +169,22 @@ def test_a_staff_search_can_skip_most_files(spark, run, medium_dir):
     footers = [pq.read_metadata(path.removeprefix("file://")) for path in found.inputFiles()]
     ranges = [footer.row_group(0).column(footer.num_columns - 1).statistics for footer in footers]
     assert len(ranges) == 8 and sum(names.min <= "velmorin" <= names.max for names in ranges) <= 2
+
+
+def test_a_rejected_hotel_record_names_the_first_rule_that_it_broke(spark, tmp_path):
+    porter = {"entity": "position", "entity_id": 1, "name": "Porter"}
+    maid = {"entity": "staff", "entity_id": 1, "last_name": "Ys", "first_name": ""}
+    verdicts = [
+        (porter, None),
+        (porter | {"name": "Cook"}, ("primary_key", "entity_id")),
+        (porter | {"entity_id": 2, "name": "PORTER "}, ("unique", "name")),
+        (porter | {"entity_id": None, "name": None}, ("required", "entity_id")),
+        (porter | {"entity": "room_category", "price": -1}, ("check", "price")),
+        (maid | {"middle_name": "x" * 101}, ("length", "middle_name")),
+        (maid | {"position_id": 2}, ("foreign_key", "position_id")),
+        (maid | {"entity": "room", "floor_number": 0, "maid_employee_id": 1}, ("foreign_key", "maid_employee_id")),
+        (maid | {"entity": "spa"}, ("unknown_entity", "entity")),
+    ]
+    add_file(tmp_path, "hotel_records", [record | {"record_id": key} for key, (record, _) in enumerate(verdicts)] * 2)
+    expected = [(key, row["entity"], row["entity_id"], *rule) for key, (row, rule) in enumerate(verdicts) if rule]
+    assert_same_rows(JOBS["hotel_rejected_records"](spark, str(tmp_path)), expected)
