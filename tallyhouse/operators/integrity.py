@@ -82,9 +82,12 @@ def sharing_a_value(rows: DataFrame, value: Column, row_id: str) -> DataFrame:
     return lookup(valued, groups.where("_shared"), ["_value"], "left_semi").drop("_value")
 
 
-def without_parent(children: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """The rows whose non-null ``column`` is not among the distinct values of the one-column ``parent_keys``."""
-    return lookup(children.where(F.col(column).isNotNull()), parent_keys.toDF(column), [column], "left_anti")
+def without_parent(children: DataFrame, column: str, parent_keys: DataFrame, keys_repeat: bool = True) -> DataFrame:
+    """The rows whose non-null ``column`` is not in the one-column ``parent_keys``. Unique keys save a shuffle."""
+    pointing, keys = children.where(F.col(column).isNotNull()), parent_keys.toDF(column)
+    if keys_repeat:
+        return lookup(pointing, keys.distinct(), [column], "left_anti")
+    return pointing.join(keys, column, "left_anti")
 
 
 def find_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], row_id: str) -> DataFrame:
@@ -93,7 +96,7 @@ def find_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec],
     Rules are independent: all rows that share a key are reported, and a faulty parent is still a parent. Exact
     copies of a row count once; they are removed from the findings, which saves a shuffle of the tables.
     """
-    keys = {spec.name: tables[spec.name].select(spec.key).distinct() for spec in specs}
+    keys = {spec.name: tables[spec.name].select(spec.key) for spec in specs}
     findings = []
     for spec in specs:
         rows = tables[spec.name]

@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from tallyhouse.functions.columns import quoted
 
-MAX_BROADCAST_BYTES = 64 * 1024**2
+BROADCAST_BOUND_SETTING = "spark.tallyhouse.maxBroadcastBytes"
+DEFAULT_BROADCAST_BOUND = 64 * 1024**2
 
 _BYTES_PER_VALUE = 16
 
@@ -40,12 +41,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
     return lookup(rows, summary, keys, nulls_match=True)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure the pinned ``rows``, and mark them for broadcast if they are within ``max_bytes``.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the pinned ``rows``, and mark them for broadcast if they are within the session's bound.
 
     Left alone, Spark learns the size of a selection only after it has shuffled the large side of the join too.
     Rows beyond the bound are joined by shuffle as usual.
     """
+    max_bytes = int(rows.sparkSession.conf.get(BROADCAST_BOUND_SETTING, str(DEFAULT_BROADCAST_BOUND)))
     row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
     size = rows.selectExpr(f"sum({row_bytes})").first()[0]
     return F.broadcast(rows) if (size or 0) <= max_bytes else rows

@@ -50,7 +50,7 @@ def ledger_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = []
     for table, parents in FOREIGN_KEYS.items():
         for column, parent in parents.items():
-            orphans = without_parent(tables[table], column, tables[parent].select(key_of[parent]))
+            orphans = without_parent(tables[table], column, tables[parent].select(key_of[parent]), keys_repeat=False)
             findings.append(finding(orphans, table, column, "foreign_key", F.col(column)))
     for table, column in BUSINESS_NAMES.items():
         namesakes = sharing_a_value(tables[table], name_key(column), key_of[table])

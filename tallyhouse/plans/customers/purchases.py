@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_amount, truncated_mean
 from tallyhouse.functions.text import name_key
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup, with_group_totals
 from tallyhouse.operators.ranking import attach_top, top_per_group, with_top_levels
 from tallyhouse.plans.names import customer_names, item_names
 from tallyhouse.plans.sales.facts import invoices_and_lines, sold_lines, totalled_invoices
@@ -138,15 +138,18 @@ def mean_line_amounts(spark: SparkSession, data_dir: str, customer_id: int | Non
 
 
 def ordered_item_names(spark: SparkSession, data_dir: str, customer_id: int | None = None) -> DataFrame:
-    """Each customer id with the names it ordered. Of the spellings of one name, the lowest stands for all."""
+    """Each customer id with the names it ordered. Of the spellings of one name, the lowest stands for all.
+
+    Repeats are removed by item id. Only the few items that share their name are then compared as text.
+    """
     orders, lines = _orders_and_lines(spark, data_dir, customer_id)
-    return (
-        lines.join(orders, "order_id")
-        .join(item_names(spark, data_dir).withColumn("name_key", name_key("stock_item_name")), "stock_item_id")
-        .groupBy("customer_id", "name_key")
-        .agg(F.min("stock_item_name").alias("stock_item_name"))
-        .drop("name_key")
-    )
+    keyed = item_names(spark, data_dir).withColumn("name_key", name_key("stock_item_name"))
+    items = with_group_totals(keyed, ["name_key"], {"is_shared": F.count("*") > 1})
+    ordered_ids = lines.join(orders, "order_id").select("customer_id", "stock_item_id").distinct()
+    ordered = ordered_ids.join(items, "stock_item_id")
+    lowest = F.min("stock_item_name").alias("stock_item_name")
+    merged = ordered.where("is_shared").groupBy("customer_id", "name_key").agg(lowest).drop("name_key")
+    return ordered.where("NOT is_shared").select(*merged.columns).union(merged)
 
 
 def _orders_and_lines(spark: SparkSession, data_dir: str, customer_id: int | None) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.plans.names import customer_names, salesperson_names
 from tallyhouse.plans.sales.facts import invoice_totals, invoices_and_lines
 from tallyhouse.registry import job
@@ -31,7 +31,7 @@ def last_sale_per_salesperson(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, lines = invoices_and_lines(spark, data_dir)
     last = broadcast_if_small(pin(last_sales(invoices)))
     return (
-        invoice_totals(lines.join(last, "invoice_id", "left_semi"))
+        invoice_totals(lookup(lines, last, ["invoice_id"], "left_semi"))
         .join(last, "invoice_id")
         .join(salesperson_names(spark, data_dir), "salesperson_person_id")
         .join(customer_names(spark, data_dir), "customer_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time, month_start
 from tallyhouse.functions.money import line_amount, or_zero
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.plans.names import customer_names, item_names, salesperson_names
 from tallyhouse.plans.sales.facts import add_to_months, invoices_and_lines, monthly_measures, sold_lines
 from tallyhouse.registry import job
@@ -78,8 +78,9 @@ def refresh_monthly_summary(
 ) -> None:
     """Add the invoices posted since the last refresh, and before ``until`` if given, to ``monthly_summary``.
 
-    A late invoice changes the month that it is dated in; other months are not rewritten. How far the summary
-    reaches is published together with it, so a repeated refresh finds nothing to add.
+    An invoice is taken to be posted with all its lines. A late one changes the month that it is dated in; other
+    months are not rewritten. How far the summary reaches is published together with it, so a repeated refresh
+    finds nothing to add.
     """
     recorded = output.progress.get("posted_before")
     reach = datetime.fromisoformat(recorded) if recorded else None
@@ -93,7 +94,7 @@ def refresh_monthly_summary(
     posted = invoices.where(F.col("posted_at") < local_time(until)).select("invoice_id", "invoice_date")
     if reach:
         posted = broadcast_if_small(pin(posted))
-        added = monthly_measures(posted, lines.join(posted, "invoice_id", "left_semi"))
+        added = monthly_measures(posted, lookup(lines, posted, ["invoice_id"], "left_semi"))
         changed = add_to_months(output.read("monthly_summary"), added)
     else:
         changed = monthly_measures(posted, lines)

@@ -15,7 +15,7 @@ from tallyhouse.workspace import pin
 
 _ORDER = schema_of(order_id=ID, customer_id=ID, order_date=DATE)
 _INVOICE = schema_of(order_id=ID, invoice_id=ID, invoice_date=DATE)
-_MATCH = schema_of(order_id=ID, invoice_id=ID, days_to_invoice=INT)
+_MATCH = schema_of(order_id=ID, invoice_id=ID, customer_id=ID, order_date=DATE, days_to_invoice=INT)
 
 
 @job
@@ -96,14 +96,13 @@ def stream_order_invoice_match(
             wanted = broadcast_if_small(pin(undecided.select("order_id").distinct()))
             known_orders = known_orders.unionByName(output.read("orders").join(wanted, "order_id", "left_semi"))
         days = F.datediff("invoice_date", "order_date").alias("days_to_invoice")
-        tried = pin(undecided.join(known_orders, "order_id", "left").select(*_INVOICE.names, days))
+        tried = pin(undecided.join(known_orders, "order_id", "left").select("*", days))
         draft.append("orders", new_orders)
         draft.append("matches", tried.where(F.col("days_to_invoice").between(0, within_days)).select(*_MATCH.names))
         draft.replace("waiting_invoices", tried.where(F.col("days_to_invoice").isNull()).select(*_INVOICE.names))
 
     apply_stream(arrivals, output, match_arrivals, every)
-    return (
-        output.read("orders", default=no_orders)
-        .join(output.read("matches", default=no_matches), "order_id", "left")
-        .select("order_id", "invoice_id", "customer_id", "order_date", "days_to_invoice")
-    )
+    matches = output.read("matches", default=no_matches)
+    matched = matches.select("order_id").distinct()
+    unmatched = output.read("orders", default=no_orders).join(matched, "order_id", "left_anti")
+    return matches.unionByName(unmatched, allowMissingColumns=True)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small, lookup, with_group_totals
+from tallyhouse.operators.joins import BROADCAST_BOUND_SETTING, broadcast_if_small, lookup, with_group_totals
 from tests.support import assert_same_rows, frame, plan_of, settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a partition of a few kilobytes is large.
@@ -63,7 +63,7 @@ def test_group_totals_equal_a_window(spark):
 )
 def test_only_rows_within_the_bound_are_broadcast(spark, size, payload, is_broadcast):
     selection = spark.range(size).selectExpr("id", f"{payload} AS payload")
-    with settings(spark, AS_IF_LARGE):
-        joined = spark.range(1000).join(broadcast_if_small(selection, max_bytes=1000), "id")
+    with settings(spark, AS_IF_LARGE | {BROADCAST_BOUND_SETTING: "1000"}):
+        joined = spark.range(1000).join(broadcast_if_small(selection), "id")
         assert len(joined.collect()) == size
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast

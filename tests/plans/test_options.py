@@ -1,9 +1,10 @@
-"""The reports' keyword arguments."""
+"""The jobs' keyword arguments, and the session settings that must not change a result."""
 
 from datetime import datetime
 
 import pytest
 
+from tallyhouse.operators.joins import BROADCAST_BOUND_SETTING
 from tallyhouse.plans.customers.accounts import country_codes
 from tallyhouse.registry import all_jobs, plain_sql
 from tests.support import assert_matches_sql, assert_same_rows, frame, settings, tuples, write_tables
@@ -43,6 +44,14 @@ def test_the_sessions_time_zone_does_not_matter(spark, awkward_dir, name):
         assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, plain_sql(JOBS[name]))
 
 
+@pytest.mark.parametrize(
+    "name", ["customers_merge", "customer_lowest_prices", "last_sale_per_salesperson", "monthly_sales_refresh"]
+)
+def test_a_selection_too_large_to_broadcast_is_shuffled_instead(spark, awkward_dir, name):
+    with settings(spark, {BROADCAST_BOUND_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, plain_sql(JOBS[name]))
+
+
 @pytest.mark.parametrize("name", ["item_buyers", "top_item_cities"])
 def test_distinct_lists_drop_the_line(spark, awkward_dir, name):
     per_line = tuples(JOBS[name](spark, awkward_dir))
