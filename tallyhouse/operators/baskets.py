@@ -31,7 +31,7 @@ def frequent_pairs(
     sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
     large = broadcast_if_small(pin(sizes.where(F.col("size") > tile_items)))
     in_large = lookup(rows, large, ["basket"], "inner").distinct()
-    members = pin_as_table(with_group_totals(in_large, ["item"], {"large_baskets": F.count("*")}))
+    members = pin_as_table(with_group_totals(in_large, ["item"], {"large_baskets": F.count("*")}, salt_by="basket"))
     largest = top_per_group(members, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
     aside = largest.select("item", "basket")
 
@@ -67,7 +67,7 @@ def _pairs_in_small_baskets(rows: DataFrame) -> DataFrame:
 
 def _pairs_in_large_baskets(members: DataFrame, aside: DataFrame, tile_items: int) -> DataFrame:
     """One row per pair and shared basket, except the baskets that the pair's rarer item has set aside."""
-    tiled = with_group_totals(members, ["basket"], {"tiles": F.ceil(F.count("*") / tile_items)})
+    tiled = with_group_totals(members, ["basket"], {"tiles": F.ceil(F.count("*") / tile_items)}, salt_by="item")
     commonness = F.struct("large_baskets", "item")
     seekers = tiled.join(aside, ["item", "basket"], "left_anti").select(
         "basket", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), commonness.alias("seeker")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tallyhouse.functions.text import name_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, with_group_totals
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.workspace import run_together
 
@@ -78,8 +78,8 @@ class _Rule(NamedTuple):
 def sharing_a_value(rows: DataFrame, value: Column, row_id: str) -> DataFrame:
     """The rows whose non-null ``value`` is also that of a row with another ``row_id``."""
     valued = rows.withColumn("_value", value).where(F.col("_value").isNotNull())
-    groups = valued.groupBy("_value").agg((F.min(row_id) != F.max(row_id)).alias("_shared"))
-    return lookup(valued, groups.where("_shared"), ["_value"], "left_semi").drop("_value")
+    marked = with_group_totals(valued, ["_value"], {"_shared": F.min(row_id) != F.max(row_id)}, salt_by=row_id)
+    return marked.where("_shared").drop("_value", "_shared")
 
 
 def without_parent(children: DataFrame, column: str, parent_keys: DataFrame, keys_repeat: bool = True) -> DataFrame:
@@ -94,7 +94,7 @@ def find_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec],
     """One row of ``table_name``, ``row_id``, ``key``, ``rule`` and ``column_name`` per broken rule.
 
     Rules are independent: all rows that share a key are reported, and a faulty parent is still a parent. Exact
-    copies of a row count once; they are removed from the findings, which saves a shuffle of the tables.
+    copies of a row count once. Each rule reads its own columns, so the tables should be stored ones.
     """
     keys = {spec.name: tables[spec.name].select(spec.key) for spec in specs}
     findings = []

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from tallyhouse.functions.columns import quoted
 
+SALTS = 1024
 BROADCAST_BOUND_SETTING = "spark.tallyhouse.maxBroadcastBytes"
 DEFAULT_BROADCAST_BOUND = 64 * 1024**2
 
@@ -32,13 +33,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], salt_by: str) -> DataFrame:
     """Repeat each group's aggregates on its rows, like ``OVER (PARTITION BY keys)``; null is a group.
 
-    A window would sort each whole group in one task. This aggregates first and joins the result back.
+    A window would sort each whole group in one task. This aggregates first, and joins the result back under a
+    salt taken from ``salt_by``, a column that varies within a group. A group's totals are copied only for the
+    salts that its rows have, so a hot group is spread widely while small ones cost next to nothing.
     """
-    summary = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
-    return lookup(rows, summary, keys, nulls_match=True)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
+    named = [total.alias(name) for name, total in totals.items()]
+    summary = salted.groupBy(*keys).agg(*named, F.explode(F.collect_set("_salt")).alias("_salt"))
+    return lookup(salted, summary, [*keys, "_salt"], nulls_match=True).drop("_salt")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def merge(
     # A small source is brought to the target, which is then only scanned and never shuffled.
     brought = broadcast_if_small(incoming)
     stored = target.select(on.alias("_match"), F.struct("*").alias("old"))
-    matched = lookup(stored, brought.select("_match").distinct(), ["_match"], "left_semi").select("_match").distinct()
+    matched = stored.select("_match").distinct().join(brought.select("_match").distinct(), "_match", "left_semi")
     if not latest_by:
         _refuse_repeated_updates(incoming, matched)
 

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import SALTS, broadcast_if_small, lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.workspace import pin
 
 MAX_ROWS_IN_ONE_TASK = 10_000
-SALTS = 256
 
 # For each comparison, the one value of a set that decides whether it holds against the whole set.
 _ALL_COMPARISONS = {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
+from tallyhouse.functions.columns import as_column, quoted
 from tallyhouse.functions.conversion import to_text
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.numbering import number_rows
@@ -16,10 +16,10 @@ MAX_PIVOT_COLUMNS = 4096
 LIST_PART_BITS = 12
 
 
-def pivot_counts(rows: DataFrame, index: ColumnOrName, column: str, labels: Mapping[object, str]) -> DataFrame:
-    """Count the rows of each listed value of ``column`` under its label. Other values give a row of zeros."""
-    counts = [F.count_if(F.col(column) == value).alias(label) for value, label in labels.items()]
-    return rows.groupBy(index).agg(*counts)
+def pivot_totals(rows: DataFrame, index: str, column: str, labels: Mapping[object, str], value: Column) -> DataFrame:
+    """Sum ``value`` for each listed value of ``column``, under its label. Other values give a row of zeros."""
+    totals = [or_zero(F.sum(F.when(F.col(column) == key, value))).alias(label) for key, label in labels.items()]
+    return rows.groupBy(index).agg(*totals)
 
 
 def dense_cells(cells: DataFrame, period: str, dimension: DataFrame, key: str, value: str) -> DataFrame:

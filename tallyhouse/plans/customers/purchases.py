@@ -144,7 +144,7 @@ def ordered_item_names(spark: SparkSession, data_dir: str, customer_id: int | No
     """
     orders, lines = _orders_and_lines(spark, data_dir, customer_id)
     keyed = item_names(spark, data_dir).withColumn("name_key", name_key("stock_item_name"))
-    items = with_group_totals(keyed, ["name_key"], {"is_shared": F.count("*") > 1})
+    items = with_group_totals(keyed, ["name_key"], {"is_shared": F.count("*") > 1}, salt_by="stock_item_id")
     ordered_ids = lines.join(orders, "order_id").select("customer_id", "stock_item_id").distinct()
     ordered = ordered_ids.join(items, "stock_item_id")
     lowest = F.min("stock_item_name").alias("stock_item_name")

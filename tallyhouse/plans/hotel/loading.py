@@ -11,6 +11,7 @@ from tallyhouse.registry import job
 from tallyhouse.sources.catalog import create_database, create_table, table_name
 from tallyhouse.sources.output import Output
 from tallyhouse.sources.tables import load
+from tallyhouse.workspace import pin_as_table
 
 _SPECS = list(TABLE_OF_ENTITY.values())
 
@@ -21,7 +22,7 @@ def hotel_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rules are independent, so all records that share a key are listed, and a faulty parent is still a parent.
     """
-    tables = split_records(load(spark, data_dir, "hotel_records"))
+    tables = split_records(pin_as_table(load(spark, data_dir, "hotel_records").distinct()))
     return _in_record_terms(find_violations(tables, _SPECS, "record_id"))
 
 

@@ -33,7 +33,6 @@ def test_lookup_matches_keys_of_different_widths(spark):
         (lambda rows: rows.join(rows.groupBy("key").count(), "key"), False),
         (lambda rows: lookup(rows, rows.groupBy("key").count(), ["key"], "left"), True),
         (lambda rows: lookup(rows, rows.groupBy("key").count(), ["key"], "inner"), True),
-        (lambda rows: with_group_totals(rows, ["key"], {"count": F.count("*")}), True),
     ],
 )
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark, key, with_counts, is_split):
@@ -48,7 +47,15 @@ def test_group_totals_equal_a_window(spark):
     rows = frame(spark, "key string, n int", [("a", 1), ("a", 1), ("a", None), (None, 5), (None, 2), ("b", None)])
     totals = {"total": F.sum("n"), "size": F.count("*"), "most": F.max("n")}
     windowed = rows.withColumns({name: total.over(Window.partitionBy("key")) for name, total in totals.items()})
-    assert_same_rows(with_group_totals(rows, ["key"], totals), windowed)
+    assert_same_rows(with_group_totals(rows, ["key"], totals, salt_by="n"), windowed)
+
+
+def test_group_totals_spread_a_hot_group_even_without_adaptive_execution(spark):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        counted = with_group_totals(rows, ["key"], {"size": F.count("*")}, salt_by="id")
+        per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("size")).collect()
+    assert len(per_task) == 40 and max(size for _, size in per_task) < 0.04 * 60_000
 
 
 @pytest.mark.parametrize(

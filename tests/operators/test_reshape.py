@@ -14,7 +14,7 @@ def cross_table(spark, max_columns, labels=LABELS):
 
 def test_listed_values_are_counted_and_others_give_zeros(spark):
     rows = frame(spark, "month int, key int", [(1, 2), (1, 2), (1, 3), (2, 9), (3, None)])
-    table = reshape.pivot_counts(rows, "month", "key", {2: "Ys, N.", 3: "[b]"})
+    table = reshape.pivot_totals(rows, "month", "key", {2: "Ys, N.", 3: "[b]"}, F.lit(1))
     assert table.columns == ["month", "Ys, N.", "[b]"]
     assert_same_rows(table, [(1, 2, 1), (2, 0, 0), (3, 0, 0)])
 
