@@ -1,4 +1,4 @@
-"""Ids with their display names. Reports join these last, so that names stay out of the large shuffles."""
+"""Ids with their display names."""
 
 from pyspark.sql import DataFrame, SparkSession
 

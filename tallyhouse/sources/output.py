@@ -66,6 +66,8 @@ class Output:
                 raise KeyError(f"{self.path} has the tables {self.tables}, but not {table!r}.")
             return default
         entry = self._contents["tables"][table]
+        if "columns" not in entry:
+            raise KeyError(f"{table!r} is an export; its files are in {self.folders(table)[0]}.")
         base = self._scan(entry["folders"], entry["columns"])
         if not entry["upserts"]:
             return base

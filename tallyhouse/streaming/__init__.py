@@ -2,5 +2,5 @@
 
 Each takes what has arrived, publishes it batch by batch, and returns the resulting table. Run it again with the
 same ``output_dir`` to take only what is new, or pass ``every`` to keep it running. ``files_per_batch`` limits
-the size of a batch. No result depends on the order of arrival or on the batching.
+the size of a batch. Order of arrival and batching decide nothing but the id and spelling of a new customer.
 """

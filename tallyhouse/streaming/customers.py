@@ -33,7 +33,7 @@ def stream_customers_merge(
     """Merge the customer feed into ``customer_accounts`` batch by batch, and return the table.
 
     Each row remembers the ``sent_at`` and ``change_id`` of the message that last wrote it, and yields only to a
-    later one. So late and redelivered messages do no harm, and the outcome is that of merging all at once.
+    later one. So late and redelivered messages do no harm, and the values are those of merging all at once.
     After the first batch only changed rows are written. Messages without a name go to ``rejected_messages``.
     """
     feed = load_stream(spark, data_dir, "customer_feed", files_per_batch)

@@ -90,3 +90,12 @@ def test_appended_rows_may_add_or_lack_columns(spark, output_dir):
         draft.append("table", rows(spark, (1, "a")))
         draft.append("table", frame(spark, "note string, key int", [("new", 2)]))
     assert_same_rows(output.read("table"), [(1, "a", None), (2, None, "new")])
+
+
+@pytest.mark.parametrize(("name", "message"), [("lines", "is an export"), ("other", "has the tables")])
+def test_reading_what_is_not_a_table_says_what_is_there(spark, output_dir, name, message):
+    output = Output(spark, output_dir)
+    with output.next_version() as draft:
+        draft.export("lines", rows(spark, (1, "a")).write.csv)
+    with pytest.raises(KeyError, match=message):
+        output.read(name)

@@ -1,9 +1,11 @@
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import build_parser, main
+from tallyhouse.registry import all_jobs
 
 
 @pytest.mark.parametrize(
@@ -27,6 +29,11 @@ def test_help_lists_the_jobs():
     assert "monthly_sales" in build_parser().format_help()
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_result_is_printed_or_saved(spark, small_dir, output_dir, capsys, monkeypatch):
     monkeypatch.setattr("tallyhouse.cli.build_session", lambda: spark)
     main(["latest_orders", small_dir, "--show", "1"])
