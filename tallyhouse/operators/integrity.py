@@ -71,8 +71,11 @@ class _Rule(NamedTuple):
     column: str
     expression: Column
 
+    def columns(self) -> list[Column]:
+        return [F.lit(self.name).alias("rule"), F.lit(self.column).alias("column_name")]
+
     def label(self) -> Column:
-        return F.struct(F.lit(self.name).alias("rule"), F.lit(self.column).alias("column_name"))
+        return F.struct(*self.columns())
 
 
 def sharing_a_value(rows: DataFrame, value: Column, row_id: str) -> DataFrame:
@@ -97,17 +100,20 @@ def find_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec],
     copies of a row count once. Each rule reads its own columns, so the tables should be stored ones.
     """
     keys = {spec.name: tables[spec.name].select(spec.key) for spec in specs}
-    findings = []
+    findings, claims = [], []
     for spec in specs:
-        rows = tables[spec.name]
+        rows, identity = tables[spec.name], _identity(spec, row_id)
         broken = F.array_compact(F.array(*[F.when(rule.expression, rule.label()) for rule in _row_rules(spec)]))
-        offenders = [(rows, F.explode(broken))]
-        for rule in _distinct_rules(spec):
-            offenders.append((sharing_a_value(rows, rule.expression, row_id), rule.label()))
+        findings.append(rows.select(*identity, F.inline(broken)))
         for rule in _parent_rules(spec):
-            offenders.append((without_parent(rows, rule.column, keys[spec.foreign_keys[rule.column]]), rule.label()))
-        findings += [found.select(*_identity(spec, row_id), label.alias("_broken")) for found, label in offenders]
-    return reduce(DataFrame.union, findings).select("table_name", row_id, "key", "_broken.*").distinct()
+            orphans = without_parent(rows, rule.column, keys[spec.foreign_keys[rule.column]])
+            findings.append(orphans.select(*identity, *rule.columns()))
+        for rule in _distinct_rules(spec):
+            # Numbering the rules keeps their values apart, so that one shuffle can check them all.
+            claim = F.concat(rule.expression.cast("string"), F.lit(f"/{len(claims)}"))
+            claims.append(rows.select(*identity, *rule.columns(), claim.alias("_claim")))
+    repeats = sharing_a_value(reduce(DataFrame.union, claims), F.col("_claim"), row_id).drop("_claim")
+    return reduce(DataFrame.union, findings, repeats).distinct()
 
 
 def enforce_all(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], row_id: str) -> dict[str, Loaded]:
