@@ -38,5 +38,8 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(self._at(draft), target):
             raise FileExistsError(f"Another run has already published {self.path}/{name}.")
 
+    def delete(self) -> None:
+        self._system.delete(self._root, True)
+
     def _at(self, name: str):
         return self._path_type(self._root, name)

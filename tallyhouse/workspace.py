@@ -3,17 +3,23 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+# The folders that ``pin_as_table`` has made in this process. ``release`` deletes no others.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -39,15 +45,24 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_as_table(rows: DataFrame) -> DataFrame:
+def pin_as_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``pin``, but as Parquet, which gives later steps column pruning and the true size of the data.
 
     Loops need the latter: a checkpoint inherits its plan's size estimate, which squares with each self-join.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _own_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of results of ``pin_as_table`` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            Folder(table.sparkSession, folder).delete()
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
