@@ -21,9 +21,9 @@ Symbol = IntEnum("Symbol", "WORD STOP INSULT VIOLENCE ATTACK COPULA INTENT TARGE
 
 # English function words by their part in the grammar, in lower case and without apostrophes.
 ENGLISH_CUES = {
-    Symbol.COPULA: "is are was were youre hes shes theyre such total complete absolute utter",
+    Symbol.COPULA: "is are was were hes shes such total complete absolute utter",
     Symbol.INTENT: "will ill gonna going shall should must want wanna hope deserve deserves",
-    Symbol.TARGET: "you your yours yourself yourselves u ur he she they him her them",
+    Symbol.TARGET: "you youre your yours yourself yourselves u ur he she they him her them",
     Symbol.NEGATION: "not no never nor nobody hardly isnt arent wasnt werent aint dont doesnt didnt wont wouldnt",
     Symbol.REPORT: "said says told tells called calls wrote writes claimed claims quoted shouted alleged reportedly",
 }
@@ -119,6 +119,7 @@ def clause_words(texts: pa.Array) -> Words:
     texts = pc.utf8_lower(texts)
     for pattern, replacement in [
         (r"[^\p{L}\p{N}\p{M} .!?;\n。'’\"“”„«»]+", " "),
+        (r"['’]re\b", " are"),
         (r"['’]", ""),
         (r"[\"“”„«»]", ' " '),
         (r"[!?;\n。]", "."),

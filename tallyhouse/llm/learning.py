@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import starts_of
 
+SWEEPS = 60
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
@@ -55,7 +57,8 @@ class SparseRows:
     def take(self, rows: np.ndarray) -> "SparseRows":
         sizes = self._bounds[rows + 1] - self._bounds[rows]
         entries = np.repeat(self._bounds[rows] - starts_of(sizes), sizes) + np.arange(sizes.sum())
-        return SparseRows(len(rows), np.repeat(np.arange(len(rows)), sizes), self.columns[entries], self.values[entries])
+        owners = np.repeat(np.arange(len(rows)), sizes)
+        return SparseRows(len(rows), owners, self.columns[entries].astype(int), self.values[entries].astype(float))
 
     def times(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
         """For each row, the sum of its values to the ``power`` times the ``weights`` of their columns."""
@@ -67,13 +70,7 @@ class SparseRows:
 
 
 def fit_positive_logistic(
-    rows: SparseRows,
-    labels: np.ndarray,
-    prior: np.ndarray,
-    prior_bias: float,
-    ridge: float = 0.3,
-    lasso: float = 0.1,
-    sweeps: int = 60,
+    rows: SparseRows, labels: np.ndarray, prior: np.ndarray, prior_bias: float, ridge: float, lasso: float
 ) -> tuple[np.ndarray, float]:
     """Logistic regression with weights of at least 0, by Newton steps on one weight at a time.
 
@@ -90,7 +87,7 @@ def fit_positive_logistic(
         newton = ((labels[owners] - chance) @ values - pull) / ((chance * (1 - chance)) @ values**2 + ridge)
         return min(max(newton, -0.5), 0.5)
 
-    for _ in range(sweeps):
+    for _ in range(SWEEPS):
         for column, (owners, values) in enumerate(by_column):
             change = max(step(owners, values, ridge * (weights[column] - prior[column]) + lasso), -weights[column])
             weights[column] += change
@@ -124,8 +121,9 @@ class FactorisationMachine:
         seed: int = 0,
     ) -> "FactorisationMachine":
         """Minimise the log loss by stochastic gradient descent. Without rows, every score is one half."""
-        model = cls(np.log((labels.sum() + 1) / (rows.count - labels.sum() + 1)), np.zeros(width), np.zeros((rank, width)))
-        if 0 < labels.sum() < rows.count:
+        ones, zeros = labels.sum(), rows.count - labels.sum()
+        model = cls(np.log((ones + 1) / (zeros + 1)), np.zeros(width), np.zeros((rank, width)))
+        if ones and zeros:
             random = np.random.default_rng(seed)
             model.factors = random.normal(0, 0.02, (rank, width))
             for rate in np.linspace(0.5, 0.02, steps):
@@ -142,15 +140,13 @@ class FactorisationMachine:
     def _descend(self, rows: SparseRows, labels: np.ndarray, rate: float) -> None:
         log_odds, sums = self._forward(rows)
         errors = (sigmoid(log_odds) - labels) / rows.count
-        pulls, width = errors[rows.owners] * rows.values, len(self.weights)
-        weight_slopes = np.bincount(rows.columns, pulls, width)
-        factor_slopes = [
-            np.bincount(rows.columns, pulls * (total[rows.owners] - factor[rows.columns] * rows.values), width)
-            for factor, total in zip(self.factors, sums)
-        ]
+        pulls = errors[rows.owners] * rows.values
+        touched, column_of = np.unique(rows.columns, return_inverse=True)
+        weight_slopes = np.bincount(column_of, pulls)
+        partners = (total[rows.owners] - factor[rows.columns] * rows.values for factor, total in zip(self.factors, sums))
+        factor_slopes = np.array([np.bincount(column_of, pulls * others) for others in partners])
         # The loss is not convex in the factors, and one long step can throw them far out.
-        rate /= max(1.0, np.sqrt(sum(slopes @ slopes for slopes in [weight_slopes, *factor_slopes])))
+        rate /= max(1.0, np.sqrt((weight_slopes**2).sum() + (factor_slopes**2).sum()))
         self.bias -= rate * errors.sum()
-        self.weights -= rate * weight_slopes
-        for factor, slopes in zip(self.factors, factor_slopes):
-            factor -= rate * slopes
+        self.weights[touched] -= rate * weight_slopes
+        self.factors[:, touched] -= rate * factor_slopes

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.llm.abuse_grammar import Clause, Grammar, Symbol, clause_words, places_in
-from tallyhouse.llm.batches import Words, limit_batch_bytes, plain_text
+from tallyhouse.llm.batches import Words, chain_hash, limit_batch_bytes, plain_text, starts_of
 from tallyhouse.llm.learning import SparseRows, fit_positive_logistic, sigmoid
 from tallyhouse.workspace import pin_as_table, release
 
@@ -26,8 +26,11 @@ VIOLENCE = "behead destroy hurt kill lynch murder shoot stab strangle torture".s
 # One such word alone stays below a score of one half; aimed at someone, it passes.
 SEED_WEIGHT, SEED_BIAS = 3.0, -4.0
 
-# A term is a whole word, or a stem such as "idiot*" that matches every word beginning with it.
-STEM_LENGTHS = range(4, 9)
+# A term is a whole word, or a stem such as "idiot*" that matches every longer word beginning with it.
+STEM_LENGTHS = range(3, 9)
+# A candidate term occurs in this many toxic texts, and this many times as often in them as in clean ones.
+MIN_TOXIC_TEXTS, MIN_LIFT = 3, 10
+HALVES = 8
 
 
 @dataclass(frozen=True)
@@ -64,17 +67,24 @@ class ToxicityModel:
         return pa.StructArray.from_arrays(columns, ["score", "worst_clause"])
 
     def term_evidence(self, texts: pa.Array) -> SparseRows:
-        """For each text, the weight that the grammar gives each term of the lexicon, summed over its clauses."""
-        _, terms, clauses = self._match(texts)
+        """For each text, the weight that the grammar gives each term of the lexicon, summed over its clauses.
+
+        The columns of the whole text are followed by those of ``HALVES`` views, each of a random half of its clauses.
+        """
+        words, terms, clauses = self._match(texts)
         found = [
-            (clause.owner, term, weight)
+            (clause.owner, clause.start, term, weight)
             for clause in clauses
             for code, weight in clause.heads.items()
             for term in terms[:, code].tolist()
             if term >= 0
         ]
-        owners, columns, weights = np.array(found).reshape(-1, 3).T
-        return SparseRows.summed(len(texts), owners.astype(int), columns.astype(int), weights)
+        *numbers, weights = np.array(found).reshape(-1, 4).T
+        owners, starts, columns = np.array(numbers, np.int64)
+        lots = chain_hash(*np.array([words.counts[owners] << 32, starts - starts_of(words.counts)[owners]], np.uint64))
+        views, entries = np.nonzero((lots | 1) >> np.arange(HALVES + 1, dtype=np.uint64)[:, None] & 1)
+        columns = columns[entries] + views * len(self.lexicon)
+        return SparseRows.summed(len(texts), owners[entries], columns, weights[entries])
 
     def _match(self, texts: pa.Array) -> tuple[Words, np.ndarray, Iterator[Clause]]:
         """The words, the place in the lexicon (or -1) of each form of each distinct word, and the matched clauses."""
@@ -107,30 +117,51 @@ def fit_toxicity(sample: DataFrame, grammar: Grammar = Grammar(), max_terms: int
 
     rows, labels = SparseRows.collect(texts, term_evidence("text"))
     release(texts)
-    weights, bias = fit_positive_logistic(rows, labels, np.array(list(prior.values())), SEED_BIAS)
+    weights, bias = _fit_weights(rows, labels, np.array(list(prior.values())))
     return ToxicityModel({term: weight for term, weight in zip(prior, weights.tolist()) if weight}, bias, grammar)
 
 
+def _fit_weights(evidence: SparseRows, labels: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, float]:
+    """Fit the terms' weights on the halves of the texts, and then their common scale and the bias on the whole texts.
+
+    Whole toxic texts have so many hostile words that a few would explain them all, and the others would get no weight.
+    """
+    views, terms = np.divmod(evidence.columns, len(prior))
+    rows = SparseRows.summed(len(labels) * (HALVES + 1), views * len(labels) + evidence.owners, terms, evidence.values)
+    weights, _ = fit_positive_logistic(rows, np.tile(labels, HALVES + 1), prior, SEED_BIAS, ridge=0.3, lasso=0.3)
+    totals = SparseRows(len(labels), np.arange(len(labels)), np.zeros_like(labels), rows.times(weights)[: len(labels)])
+    (scale,), bias = fit_positive_logistic(totals, labels, np.ones(1), SEED_BIAS, ridge=0.1, lasso=0.0)
+    return scale * weights, bias
+
+
 def _telling_terms(texts: DataFrame, toxic_texts: int, clean_texts: int, limit: int) -> list[str]:
-    """Terms that occur in several toxic texts and ten times as often as in clean ones, the most telling first."""
-    counts = texts.mapInArrow(_count_terms, "term string, toxic bigint, texts bigint").groupBy("term").sum()
-    toxic = F.col("sum(toxic)")
-    lift = (toxic / toxic_texts) / ((F.col("sum(texts)") - toxic + 0.1) / clean_texts)
-    best = counts.where((toxic >= 2) & (lift >= 10)).orderBy((toxic * F.log(lift)).desc(), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    """The candidate terms, the most telling first.
+
+    A stem is left out if one longer term has nearly all its uses: "pathetic" is no reason to suspect "path*".
+    """
+    per_batch = texts.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint, toxic_uses double")
+    counts = per_batch.groupBy("term").sum().toDF(*per_batch.columns)
+    toxic = F.col("toxic")
+    lift = (toxic / toxic_texts) / ((F.col("clean") + 0.1) / clean_texts)
+    telling = counts.where((toxic >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
+    uses = dict(telling.orderBy((toxic * F.log(lift)).desc(), "term").select("term", "toxic_uses").take(limit))
+    stems = ((f"{term[:length]}*", term) for term in uses for length in range(len(term.rstrip("*"))))
+    redundant = {stem for stem, term in stems if uses[term] >= 0.8 * uses.get(stem, 0)}
+    return [term for term in uses if term not in redundant]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, in how many toxic texts and how many texts in all each term occurs."""
+    """Per batch, in how many toxic and clean texts each term occurs, and how often it is used in the toxic ones."""
     for batch in batches:
         words, labels = clause_words(batch["text"]), batch["label"].to_numpy()
         for form in _term_forms(words.vocabulary):
             terms = form.dictionary_encode()
-            codes = terms.indices.fill_null(-1).to_numpy()[words.codes]
+            codes, size = terms.indices.fill_null(-1).to_numpy()[words.codes], len(terms.dictionary)
             found = SparseRows.summed(len(batch), words.owners[codes >= 0], codes[codes >= 0])
-            toxic = np.bincount(found.columns[labels[found.owners] == 1], minlength=len(terms.dictionary))
-            total = np.bincount(found.columns, minlength=len(terms.dictionary))
-            yield pa.record_batch([terms.dictionary, toxic, total], ["term", "toxic", "texts"])
+            is_toxic = labels[found.owners] == 1
+            toxic, clean = (np.bincount(found.columns[side], minlength=size) for side in (is_toxic, ~is_toxic))
+            uses = np.bincount(found.columns, found.values * is_toxic, size).astype(float)
+            yield pa.record_batch([terms.dictionary, toxic, clean, uses], ["term", "toxic", "clean", "toxic_uses"])
 
 
 def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -139,4 +170,4 @@ def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     yield pc.if_else(pc.greater(lengths, 1), vocabulary, None)
     for length in STEM_LENGTHS:
         stems = pc.utf8_replace_slice(pc.utf8_slice_codeunits(vocabulary, 0, length), length, length, "*")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)

@@ -25,7 +25,10 @@ def compose(*transducers: Transducer) -> Transducer:
             second_state, written, second_weight = second.arc(state[1], between)
             return (first_state, second_state), written, first_weight * second_weight
 
-        return Transducer((first.start, second.start), arc, lambda state: first.final(state[0]) * second.final(state[1]))
+        def final(state: tuple) -> float:
+            return first.final(state[0]) * second.final(state[1])
+
+        return Transducer((first.start, second.start), arc, final)
 
     return reduce(product, transducers)
 
@@ -52,13 +55,14 @@ class Machine:
 
         One pass forwards and one backwards serve all of them, so the time is linear however many there are.
         """
-        states = [0]
+        states, so_far = [0], [1.0]
         for symbol in symbols:
+            so_far.append(so_far[-1] * self._weights[symbol, states[-1]])
             states.append(self._targets[symbol, states[-1]])
         weights, rest = {}, self._finals
         for place in range(len(symbols) - 1, min(alternatives) - 1, -1):
             if place in alternatives:
                 arc = alternatives[place], states[place]
-                weights[place] = self._weights[arc] * rest[self._targets[arc]]
+                weights[place] = so_far[place] * self._weights[arc] * rest[self._targets[arc]]
             rest = self._weights[symbols[place]] * rest[self._targets[symbols[place]]]
         return weights
