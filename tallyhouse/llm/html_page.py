@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,9})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that state a condition or a topic rather than what an element is.
 _INCIDENTAL = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
@@ -49,6 +50,10 @@ class Element:
     parent: "Element | None" = None
     names: str = ""
     is_furniture: bool = False
+    # The innermost block element that this one is or lies in.
+    block: "Element | None" = None
+    # Within inline furniture, whose text must not even enter the block around it.
+    is_muted: bool = False
     # Set once the page is read: the candidate container that this element is or lies in, and whether it is left out.
     container: "Element | None" = None
     is_dropped: bool = False
@@ -63,7 +68,7 @@ class Page:
 
     def __init__(self, html: str):
         self._root = Element("body", steps=("body",))
-        self._root.container = self._root
+        self._root.container = self._root.block = self._root
         self._elements: list[Element] = []
         self._open, self._open_tags = [self._root], Counter()
         self._blocks: list[tuple[Element, str, float]] = []
@@ -99,14 +104,15 @@ class Page:
         return "\n".join(text for element, text, _ in self._content() if element.container in inside)
 
     def _add_text(self, markup: str) -> None:
-        self._runs.append(unescape(markup))
-        if self._open_tags["a"]:
-            self._linked_chars += len(self._runs[-1].strip())
+        if not self._open[-1].is_muted:
+            self._runs.append(_decode_references(markup))
+            if self._open_tags["a"]:
+                self._linked_chars += len(self._runs[-1].strip())
 
     def _end_block(self) -> None:
         if self._runs:
             if text := " ".join("".join(self._runs).split()):
-                self._blocks.append((self._open[-1], text, min(self._linked_chars / len(text), 1.0)))
+                self._blocks.append((self._open[-1].block, text, min(self._linked_chars / len(text), 1.0)))
             self._runs, self._linked_chars = [], 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
@@ -121,8 +127,8 @@ class Page:
             self._elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
-            if element.is_furniture and tag not in BLOCKS:
-                self._runs.append(_Aside())
+            element.block = element if tag in BLOCKS else element.parent.block
+            element.is_muted = element.parent.is_muted or element.is_furniture and tag not in BLOCKS
 
     def _end_tag(self, tag: str) -> None:
         """Close the innermost open ``tag`` and whatever was left open within it."""
@@ -130,9 +136,6 @@ class Page:
             element = self._open[-1]
             if element.tag in BLOCKS:
                 self._end_block()
-            elif element.is_furniture:
-                while self._runs and not isinstance(self._runs.pop(), _Aside):
-                    pass
             self._open_tags[self._open.pop().tag] -= 1
             if element.tag == tag:
                 break
@@ -173,8 +176,9 @@ class Page:
             candidate.parent.container.score += INHERITED_SHARE * candidate.score
 
 
-class _Aside(str):
-    """Marks where inline furniture begins among the runs of a block."""
+def _decode_references(markup: str) -> str:
+    # Python refuses to read numbers of thousands of digits. Nine are already beyond every code point.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", markup) if "&#" in markup else markup)
 
 
 def _events(html: str) -> Iterator[tuple[bool, str, str]]:
