@@ -1,5 +1,7 @@
 """Small helpers for building expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,8 @@ def is_true(condition: Column) -> Column:
 def whole_quotient(dividend: ColumnOrName, divisor: int) -> Column:
     """Integer division toward zero, exact over the whole 64-bit range."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Written into a lambda, it would be computed for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

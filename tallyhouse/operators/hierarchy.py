@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.workspace import pin_as_table
+from tallyhouse.workspace import pin, pin_as_table, release
 
 HOPS = 3
 
@@ -24,7 +24,7 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     is_root, is_rooted = F.col("ahead").isNull(), F.col("rooted")
     start = {"ahead": F.coalesce("ahead", "node"), "depth": (~is_root).cast("bigint"), "rooted": is_root}
     walking = pin_as_table(_links(nodes, key, parent).withColumns(start))
-    rooted, reach = walking.where(is_rooted), 1
+    rooted, reach, passes = walking.where(is_rooted), 1, [walking]
     # All nodes less deep than the reach are rooted. Depths have no gaps, so if the last of those depths is unused,
     # no chain is longer, and whoever is left is on or behind a loop.
     while not walking.where(is_rooted & (F.col("depth") == reach - 1)).isEmpty():
@@ -34,8 +34,11 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         for _ in range(HOPS):
             walking = lookup(walking, targets, ["ahead"]).withColumns(hop).drop("next")
         walking = pin_as_table(walking)
+        passes.append(walking)
         rooted, reach = rooted.unionByName(walking.where(is_rooted)), reach * (HOPS + 1)
-    return rooted.unionByName(walking.where(~is_rooted)).select(
+    result = pin(rooted.unionByName(walking.where(~is_rooted)))
+    release(*passes)
+    return result.select(
         F.col("node").alias(key),
         F.when(is_rooted, F.col("ahead")).alias("root_id"),
         F.when(is_rooted, F.col("depth")).cast("int").alias("depth"),
@@ -54,8 +57,9 @@ def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) ->
     gives, receives = F.col("ahead").isNotNull(), F.col("farthest_hop") == HOPS
     # If every node reached by the last hop but one is also reached by the last, only loops are still being reached.
     unsettled = (F.col("farthest_hop") == HOPS - 1) | (receives & F.col("lowered"))
-    finished = []
+    finished, passes = [], [active]
     while not (passed := pin_as_table(_hand_on(active, measures, list(rolled)))).where(unsettled).isEmpty():
+        passes.append(passed)
         finished.append(passed.where(~gives & ~receives))
         active = passed.where(gives | receives)
 
@@ -64,7 +68,9 @@ def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) ->
     arrivals = lookup(passed.select("ahead", *measures), loop_of, ["ahead"], "inner")
     totals = arrivals.groupBy("lowest").agg(*[F.sum(own).alias(name) for name, own in rolled.items()])
     finished += [passed.where(~receives), lookup(on_loops.drop(*rolled), totals, ["lowest"])]
-    return reduce(DataFrame.unionByName, finished).select(F.col("node").alias(key), *measures, *rolled)
+    result = pin(reduce(DataFrame.unionByName, finished).select(F.col("node").alias(key), *measures, *rolled))
+    release(*passes, passed)
+    return result
 
 
 def _hand_on(active: DataFrame, measures: Sequence[str], sums: Sequence[str]) -> DataFrame:

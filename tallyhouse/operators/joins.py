@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from tallyhouse.functions.columns import quoted
 
 SALTS = 1024
+KEY_RANGES = 32
 BROADCAST_BOUND_SETTING = "spark.tallyhouse.maxBroadcastBytes"
 DEFAULT_BROADCAST_BOUND = 64 * 1024**2
 
@@ -58,6 +59,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if (size or 0) <= max_bytes else rows
 
 
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A condition on the integer column ``key`` that holds for every value in ``rows``, and for few others.
+
+    It is a short list of ranges, which a Parquet reader tests against each file's and row group's minimum and maximum.
+    On a table that is stored in about the order of that key, a join with few rows then reads little of it.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.shiftright(key, ((highest - lowest) // KEY_RANGES).bit_length())
+    ranges = sorted(rows.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    return F.expr(" OR ".join(f"{quoted(key)} >= {low}L AND {quoted(key)} <= {high}L" for _, low, high in ranges))
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for a generous measure of the room that ``value`` takes in a row."""
     if isinstance(data_type, StructType):

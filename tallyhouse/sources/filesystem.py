@@ -41,5 +41,8 @@ class Folder:
     def delete(self) -> None:
         self._system.delete(self._root, True)
 
+    def delete_at_exit(self) -> None:
+        self._system.deleteOnExit(self._root)
+
     def _at(self, name: str):
         return self._path_type(self._root, name)

@@ -18,7 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 # The folders that ``pin_as_table`` has made in this process. ``release`` deletes no others.
-_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,12 +49,14 @@ def pin_as_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """Like ``pin``, but as Parquet, which gives later steps column pruning and the true size of the data.
 
     Loops need the latter: a checkpoint inherits its plan's size estimate, which squares with each self-join.
+    The files last until they are released or the application ends.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     table = spark.read.schema(rows.schema).parquet(folder)
-    _own_folders[table] = folder
+    _own_folders[table] = Folder(spark, folder)
+    _own_folders[table].delete_at_exit()
     return table
 
 
@@ -62,7 +64,7 @@ def release(*tables: DataFrame) -> None:
     """Delete the files of results of ``pin_as_table`` that nothing will read again. Other DataFrames are left alone."""
     for table in tables:
         if folder := _own_folders.pop(table, None):
-            Folder(table.sparkSession, folder).delete()
+            folder.delete()
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

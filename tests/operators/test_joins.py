@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import BROADCAST_BOUND_SETTING, broadcast_if_small, lookup, with_group_totals
+from tallyhouse.operators.joins import BROADCAST_BOUND_SETTING, broadcast_if_small, lookup, near_keys, with_group_totals
 from tests.support import assert_same_rows, frame, plan_of, settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a partition of a few kilobytes is large.
@@ -74,3 +74,11 @@ def test_only_rows_within_the_bound_are_broadcast(spark, size, payload, is_broad
         joined = spark.range(1000).join(broadcast_if_small(selection), "id")
         assert len(joined.collect()) == size
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("keys", [[], [None], [7], [-(2**63), 0, 2**63 - 1], [3, *range(9000, 9500)]], ids=len)
+def test_key_ranges_hold_every_key_and_leave_out_the_wide_gaps(spark, keys):
+    rows = frame(spark, "key bigint", [(key,) for key in keys])
+    is_near = near_keys(rows, "key")
+    assert rows.where(is_near).count() == len(set(keys) - {None})
+    assert spark.range(10, 8000).toDF("key").where(is_near).isEmpty()

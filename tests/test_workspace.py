@@ -1,8 +1,9 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tallyhouse.workspace import fresh_folder, pin, run_together, shared_folder
+from tallyhouse.workspace import fresh_folder, pin, pin_as_table, release, run_together, shared_folder
 
 
 def session_on(master, setting):
@@ -33,6 +34,14 @@ def test_pinned_rows_are_not_computed_again(spark):
     assert rows.select("token").collect() == rows.where("token IS NOT NULL").collect()
 
 
+def test_only_tables_that_were_pinned_here_are_released(spark, output_dir):
+    spark.range(3).write.parquet(output_dir)
+    tables = spark.read.parquet(output_dir), pin_as_table(spark.range(3))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    release(*tables, *tables)
+    assert [path.exists() for path in files] == [True, False]
+
+
 def test_steps_run_under_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
