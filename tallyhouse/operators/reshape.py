@@ -5,17 +5,19 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from tallyhouse.functions.columns import as_column, quoted
 from tallyhouse.functions.conversion import to_text
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.numbering import number_rows
 
-MAX_PIVOT_COLUMNS = 4096
+MAX_PIVOT_COLUMNS = 131_072
 LIST_PART_BITS = 12
 
 
+class TooManyColumnsError(ValueError):
+    """A cross table would be wider than a schema can be."""
+
+
 def pivot_totals(rows: DataFrame, index: str, column: str, labels: Mapping[object, str], value: Column) -> DataFrame:
     """Sum ``value`` for each listed value of ``column``, under its label. Other values give a row of zeros."""
     totals = [or_zero(F.sum(F.when(F.col(column) == key, value))).alias(label) for key, label in labels.items()]
@@ -44,49 +46,30 @@ def pivot_by_dimension(
 ) -> DataFrame:
     """``dense_cells`` with a row per period and a column per ``dimension`` row, in order of its unique label.
 
-    A schema has to fit in one process, so no more labels are fetched than it may hold. Beyond ``max_columns``
-    the table is folded into sheets of that width, with nothing left out: one row per sheet and period, holding
-    the sheet's ``first_column_no`` and its ``cells`` as a map from label to value.
+    The shape is the same at every width. A schema has to fit in one process, so no more than ``max_columns``
+    labels are fetched, and more raise ``TooManyColumnsError``.
     """
     labels = sorted(text for (text,) in dimension.select(label).take(max_columns + 1))
+    if len(labels) > max_columns:
+        raise TooManyColumnsError(f"A cross table cannot have more than {max_columns:,} columns; use its long form.")
     if not labels:
         return cells.select(period).distinct().orderBy(period).select(format_period(period).alias(period))
-    is_folded = len(labels) > max_columns
-    if is_folded:
-        columns = number_rows(dimension, [label], "_index", start=0).rows
-    else:
-        columns = dimension.withColumn("_index", F.lit(0))
-    sheets = (
-        _with_own_cells(columns, cells, key, period, value)
-        .groupBy((F.col("_index") - F.col("_index") % max_columns + 1).alias("first_column_no"))
-        .agg(F.collect_list(F.struct(label, "_cells")).alias("_columns"))
-        .orderBy("first_column_no")
-        .withColumn("_columns", F.array_sort("_columns", lambda a, b: F.when(a[label] < b[label], -1).otherwise(1)))
+    values = F.sort_array(F.collect_list(F.struct(label, value)))[value].alias("_values")
+    rows = dense_cells(cells, period, dimension, key, value).groupBy(period).agg(values).orderBy(period)
+    wide = rows.withColumn(period, format_period(period)).selectExpr(
+        quoted(period), *[f"_values[{index}] AS _{index}" for index in range(len(labels))]
     )
-    values = F.transform("_columns", lambda column: or_zero(F.try_element_at(column["_cells"], period)))
-    rows = _once_per_period(sheets, cells, period).withColumn("_values", values)
-    rows = rows.withColumn(period, format_period(period))
-    if is_folded:
-        return rows.select(period, "first_column_no", F.map_from_arrays(f"_columns.{label}", "_values").alias("cells"))
-    wide = rows.selectExpr(quoted(period), *[f"_values[{index}] AS _{index}" for index in range(len(labels))])
     return wide.toDF(_unlike(period, labels), *labels)
 
 
 def cross_table_cells(table: DataFrame, period: str, value: str) -> DataFrame:
-    """A wide or folded cross table as rows of ``period``, ``column_no``, ``column_label`` and ``value``."""
-    if isinstance(table.schema[-1].dataType, MapType):
-        sheets = table.toDF(period, "first_column_no", "cells")
-    else:
-        labels = table.columns[1:]
-        names = [f"_{index}" for index in range(len(labels))]
-        cells = F.map_from_arrays(
-            F.from_json(F.lit(json.dumps(labels)), "array<string>"),
-            F.array(*names) if names else F.array().cast("array<bigint>"),
-        )
-        sheets = table.toDF(period, *names).select(period, F.lit(1).alias("first_column_no"), cells.alias("cells"))
-    entries = sheets.select(period, "first_column_no", F.posexplode("cells").alias("_index", "column_label", value))
-    column_no = (F.col("first_column_no") + F.col("_index")).cast("int")
-    return entries.select(period, column_no.alias("column_no"), "column_label", value)
+    """A cross table as rows of ``period``, ``column_no``, ``column_label`` and ``value``."""
+    labels = table.columns[1:]
+    names = [f"_{index}" for index in range(len(labels))]
+    values = F.expr(f"array({', '.join(names)})") if names else F.array().cast("array<bigint>")
+    entries = table.toDF(period, *names).select(period, F.posexplode(values).alias("_index", value))
+    label = F.from_json(F.lit(json.dumps(labels)), "array<string>")[F.col("_index")]
+    return entries.select(period, (F.col("_index") + 1).alias("column_no"), label.alias("column_label"), value)
 
 
 def unpivot_as_text(rows: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import reshape
@@ -25,12 +26,9 @@ def test_columns_come_from_the_dimension_in_code_point_order(spark):
     assert tuples(table) == [(1, 3, 0, 0, 0, 2), (2, 0, 7, 0, 0, 0), (3, 0, 0, 0, 0, 0)]
 
 
-def test_a_table_too_wide_is_folded_and_loses_no_cell(spark):
-    folded = cross_table(spark, max_columns=2)
-    sheets = [(month, first, width) for first, width in [(1, 2), (3, 2), (5, 1)] for month in (1, 2, 3)]
-    assert [(month, first, len(cells)) for month, first, cells in tuples(folded)] == sheets
-    wide = cross_table(spark, max_columns=5)
-    assert_same_rows(reshape.cross_table_cells(folded, "month", "n"), reshape.cross_table_cells(wide, "month", "n"))
+def test_a_table_too_wide_for_a_schema_is_refused(spark):
+    with pytest.raises(reshape.TooManyColumnsError, match="long form"):
+        cross_table(spark, max_columns=4)
 
 
 def test_a_table_without_columns_keeps_its_rows(spark):

@@ -1,10 +1,12 @@
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 
-from tallyhouse.operators.reshape import cross_table_cells
 from tallyhouse.plans.customers import cross_tables
+from tallyhouse.plans.purchasing.suppliers import delivery_method_pivot
+from tallyhouse.sources.output import Output
 from tests.support import assert_same_rows, table_rows, tuples, write_tables
 
 
@@ -33,9 +35,26 @@ def test_every_customer_has_a_column_of_counts_under_their_name(spark, any_dir):
     assert tuples(table) == [(f"{month:%d.%m.%Y}", *[counts[month, key] for key in customers]) for month in months]
 
 
-def test_folding_keeps_every_customer(spark, awkward_dir):
-    wide, folded = (cross_tables.purchases_pivot_dynamic(spark, awkward_dir, width) for width in (100, 10))
-    assert_same_rows(cross_table_cells(folded, "month", "count"), cross_table_cells(wide, "month", "count"))
+def test_twelve_thousand_customers_have_a_column_each(spark, large_dir):
+    customers = {row["customer_id"] for row in table_rows(large_dir, "customer_accounts")}
+    table = cross_tables.purchases_pivot_dynamic(spark, large_dir)
+    assert len(table.columns) - 1 == len(customers) == 12_000
+    counted = sum(sum(counts) for _, *counts in table.collect())
+    assert counted == sum(row["customer_id"] in customers for row in table_rows(large_dir, "invoices"))
+
+
+def test_thousands_of_delivery_methods_are_stored_as_columns(spark, tmp_path, output_dir):
+    labels = [f"method {number:04d}" for number in range(4097)]
+    orders = [{"delivery_method_name": label, "expected_delivery_date": date(2016, 1, 9)} for label in labels]
+    cells = delivery_method_pivot(spark, write_tables(tmp_path, purchase_orders=orders), output_dir)
+    assert Output(spark, output_dir).read("delivery_methods_by_month").columns == ["due_month", *labels]
+    assert_same_rows(cells, [("01.01.2016", place, label, 1) for place, label in enumerate(labels, start=1)])
+
+
+def test_too_many_customers_are_pointed_to_the_long_form(spark, chain_dir, monkeypatch):
+    monkeypatch.setattr(cross_tables, "pivot_by_dimension", partial(cross_tables.pivot_by_dimension, max_columns=2))
+    with pytest.raises(ValueError, match="purchases_matrix_cells"):
+        cross_tables.purchases_pivot_dynamic(spark, chain_dir)
 
 
 def test_branches_are_headed_by_their_place(spark, chain_dir):
