@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, let
 from tallyhouse.functions.conversion import to_text
 
 READ_OPTIONS = {"ignoreSurroundingSpaces": "false"}
@@ -23,6 +23,15 @@ _EPILOG = rf"(?:{_FILLER})*+\z"
 
 _ENVELOPE = "whole-document"
 
+# An entity that stands for plain text: no markup, and no references but those that can only give a character.
+_CHARACTER = r"&(?:amp|lt|gt|quot|apos|#(?!0*+(?:38|60);|x0*+(?:26|3[cC]);)x?\p{XDigit}++);"
+_TEXT_ENTITY = rf"""<!ENTITY\s++([^\s%]++)\s++(["'])((?:(?!\2)[^<&%]|{_CHARACTER})*+)\2\s*+>"""
+_VERBATIM = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)"
+_MAX_ENTITIES, _MAX_EXPANSION = 1000, 64 * 1024**2
+
+# Spark's parser refuses more levels of nesting, and more attributes of one element.
+_MAX_DEPTH, _MAX_ATTRIBUTES = 1000, 1000
+
 
 @dataclass(frozen=True)
 class XmlField:
@@ -101,6 +110,50 @@ def parse_roots(document: ColumnOrName, layout: XmlLayout) -> Column:
     return F.from_xml(F.concat(opened, F.lit(f"</{_ENVELOPE}>")), schema, READ_OPTIONS)[layout.root]
 
 
+def expand_text_entities(document: ColumnOrName) -> Column:
+    """Write out the entities that the document itself declares as plain text, since Spark's parser reads no DTD.
+
+    Entities that are external, nested or hold markup stay as they are, so nothing is fetched and nothing multiplies.
+    """
+    text = as_column(document)
+    declarations = F.regexp_replace(F.regexp_extract(text, _PROLOG, 0), f"(?s){_VERBATIM}", "")
+    names, values = (F.regexp_extract_all(declarations, F.lit(_TEXT_ENTITY), group) for group in (1, 3))
+
+    def entity(name: Column, value: Column) -> Column:
+        unquoted = F.regexp_replace(F.regexp_replace(value, '"', "&quot;"), "'", "&apos;")
+        return F.struct(F.format_string("&%s;", name).alias("reference"), unquoted.alias("value"))
+
+    def expanded(entities: Column) -> Column:
+        def written_out(piece: Column) -> Column:
+            declared = F.get(F.filter(entities, lambda known: known["reference"] == piece), 0)["value"]
+            return F.coalesce(F.when(piece.startswith("&"), declared), piece)
+
+        longest = F.array_max(F.transform(entities, lambda known: F.length(known["value"]).cast("bigint")))
+        is_safe = (F.size(entities) <= _MAX_ENTITIES) & (longest * F.regexp_count(text, F.lit("&")) <= _MAX_EXPANSION)
+        pieces = F.regexp_extract_all(text, F.lit(rf"(?s){_VERBATIM}|&[^&<;]*+;|.[^&<]*+"), 0)
+        return F.when(is_safe, F.array_join(F.transform(pieces, written_out), "")).otherwise(text)
+
+    return F.when(text.contains("<!ENTITY"), let(F.zip_with(names, values, entity), expanded)).otherwise(text)
+
+
+def uses_unread_entities(document: ColumnOrName) -> Column:
+    """Whether the document refers to an entity that its DTD, which is not read, may well declare."""
+    has_entities = F.regexp_extract(document, _PROLOG, 0).rlike(r"<!ENTITY|<!DOCTYPE\s++\S++\s++(?:SYSTEM|PUBLIC)")
+    return has_entities & as_column(document).rlike(r"&(?!(?:amp|lt|gt|quot|apos);)[^\s#&<;]++;")
+
+
+def exceeds_parser_limits(document: ColumnOrName) -> Column:
+    """Whether the document nests deeper, or has more attributes in one tag, than Spark's parser takes."""
+    start_tag = r"""[^!?/<>](?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+(?<!/)>"""
+    slashes = F.regexp_extract_all(document, F.lit(f"<(?:(/)|{start_tag})"), 1)
+
+    def descend(depth: Column, slash: Column) -> Column:
+        return F.when(depth >= _MAX_DEPTH, depth).when(slash == "/", depth - 1).otherwise(depth + 1)
+
+    many = rf"<[^\s<>]++(?:\s++{_ATTRIBUTE}){{{_MAX_ATTRIBUTES}}}+"
+    return (F.aggregate(slashes, F.lit(0), descend) >= _MAX_DEPTH) | as_column(document).rlike(many)
+
+
 def opens_with_root(document: ColumnOrName, layout: XmlLayout) -> Column:
     return as_column(document).rlike(rf"{_PROLOG}<{re.escape(layout.root)}[\s/>]")
 

@@ -38,7 +38,7 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
 def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
     """``k`` centres, each nearest to some point, or fewer if there are fewer distinct points.
 
-    ``points`` is read several times and should be pinned.
+    ``points`` is read several times and should be pinned. Centres that don't settle raise an error.
     """
     cells = _grid_cells(points, features)
     if not len(cells):
@@ -57,7 +57,7 @@ def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarra
             gap, *farthest = points.agg(F.max(F.struct(distance, *features))).first()[0]
             if gap > _SAME_POINT:
                 centres, earlier = np.vstack([centres, farthest]), None
-    return centres
+    raise RuntimeError(f"The centres have not settled after {MAX_PASSES} passes.")
 
 
 def _steady(statistic: float) -> float:

@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conversion import from_text
 from tallyhouse.functions.json_values import json_elements, readable_json
 from tallyhouse.functions.text import is_blank
-from tallyhouse.functions.xml_values import XmlLayout, closes_with_root, field_text, opens_with_root, parse_roots
+from tallyhouse.functions.xml_values import (
+    XmlLayout,
+    closes_with_root,
+    exceeds_parser_limits,
+    expand_text_entities,
+    field_text,
+    opens_with_root,
+    parse_roots,
+    uses_unread_entities,
+)
 
 
 def explode_json(rows: DataFrame, document: str, path: str, position: str, name: str) -> DataFrame:
@@ -20,7 +29,8 @@ def explode_xml(rows: DataFrame, document: str, layout: XmlLayout, position: str
     """Replace the XML text ``document`` with one typed row per row element, numbered from 1.
 
     A value that doesn't convert is null, and its path is listed in ``bad_fields``. An unusable document gives
-    one row without a position, whose ``document_problem`` is 'no_content', 'unexpected_root' or 'ill_formed'.
+    one row without a position, whose ``document_problem`` is 'no_content', 'unexpected_root' or 'ill_formed', or,
+    for one that may be well-formed but is not safe to read, 'unsupported_entity' or 'beyond_parser_limits'.
     A sound document without rows gives one such row with no problem. Each document is parsed once.
     """
     others = [column for column in rows.columns if column != document]
@@ -28,12 +38,16 @@ def explode_xml(rows: DataFrame, document: str, layout: XmlLayout, position: str
     problem = (
         F.when(is_blank(document), "no_content")
         .when(~opens_with_root(document, layout), "unexpected_root")
-        .when(~is_one_root, "ill_formed")
+        .when(is_one_root, None)
+        .when(uses_unread_entities(document), "unsupported_entity")
+        .when(exceeds_parser_limits(document), "beyond_parser_limits")
+        .otherwise("ill_formed")
     )
     elements = F.when(F.col("document_problem").isNull(), F.get("_roots", 0)[layout.row])
     carried = [*others, "document_problem", position]
     texts = (
-        rows.withColumn("_roots", parse_roots(document, layout))
+        rows.withColumn(document, expand_text_entities(document))
+        .withColumn("_roots", parse_roots(document, layout))
         .withColumn("document_problem", problem)
         .select(*others, "document_problem", F.posexplode_outer(elements).alias(position, "_row"))
         .withColumn(position, F.col(position) + 1)

@@ -52,7 +52,22 @@ def test_entities_are_never_fetched(spark, tmp_path):
     (tmp_path / "private.txt").write_text("7")
     declaration = f'<!DOCTYPE List [<!ENTITY e SYSTEM "file://{tmp_path}/private.txt">]>'
     rows = exploded(spark, [f"{declaration}<List><Box><Count>&e;</Count></Box></List>"])
-    assert tuples(rows.select("document_problem", "count")) == [("ill_formed", None)]
+    assert tuples(rows.select("document_problem", "count")) == [("unsupported_entity", None)]
+
+
+def test_entities_of_plain_text_are_read_and_others_are_not_called_ill_formed(spark):
+    laughs = "".join('<!ENTITY c{} "{}">'.format(level or "", f"&c{level + 1};" * 10) for level in range(12))
+    documents = {
+        ('<!ENTITY c "Acme"><!ENTITY c "Later">', '<Box Name="&c; b"/>'): (None, "Acme b", None),
+        ("<!-- <!ENTITY c 'Old'> --><!ENTITY c '$1 \"&amp;&#233;\"'>", '<Box Name="&c;"/>'): (None, '$1 "&é"', None),
+        ('<!ENTITY c "4">', '<Box Name="&amp;c;"><Count>&c;2&c;</Count></Box>'): (None, "&c;", 424),
+        ('<!ENTITY c "4">', "<Box><Count><![CDATA[&c;]]></Count></Box>"): (None, None, None),
+        ('<!ENTITY c "4">', "<Box>&c;"): ("ill_formed", None, None),
+        ('<!ENTITY c "<Box/>">', "&c;"): ("unsupported_entity", None, None),
+        (laughs, '<Box Name="&c;"/>'): ("unsupported_entity", None, None),
+    }
+    rows = exploded(spark, [f"<!DOCTYPE List [{declared}]><List>{body}</List>" for declared, body in documents])
+    assert tuples(rows.orderBy("id").select("document_problem", "name", "count")) == list(documents.values())
 
 
 def test_fields_are_found_by_their_exact_path(spark):
@@ -81,4 +96,5 @@ def test_an_element_is_read_back_as_written(spark):
 def test_a_monstrous_document_is_set_aside_without_ending_the_job(spark):
     attributes = " ".join(f'a{number}="1"' for number in range(20_000))
     documents = [f"<List><Box {attributes}/></List>", f"<List>{'<a>' * 100_000}{'</a>' * 100_000}</List>"]
-    assert tuples(exploded(spark, documents).select("document_problem")) == [("ill_formed",)] * 2
+    documents += [f"<List><Box/>{'<a>' * 1100}{'</a>' * 1100}</List>"]
+    assert tuples(exploded(spark, documents).select("document_problem")) == [("beyond_parser_limits",)] * 3

@@ -31,6 +31,12 @@ def test_fewer_distinct_points_than_clusters(spark):
     assert clusters(spark, [(1.0, 1.0)], 5) == [1]
 
 
+def test_centres_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.clustering.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters(spark, [(1.0, 1.0), (2.0, 1.0)], 2)
+
+
 def trend_of(spark, series, length):
     points = frame(spark, "key int, step int, value bigint", [(0, *point) for point in series.items()])
     return linear_trends(points, ["key"], "step", "value", length).drop("key").first()
