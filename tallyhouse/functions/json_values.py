@@ -4,14 +4,15 @@ Paths are written ``$.Tags[0]`` and are case-sensitive; of a repeated property t
 on bad input: it gives null.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column, is_true
+from tallyhouse.functions.columns import ColumnOrName, as_column, is_true, let
 from tallyhouse.functions.text import is_named
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end of document"
 
 _INSIDE_A_STRING = r'(?:[^"\\]++|\\.)*+'
 _STRING_OR_NUMBER = rf'"({_INSIDE_A_STRING})"|(-?[0-9][0-9.eE+-]*+)'
@@ -25,10 +26,12 @@ _AMBIGUOUS_STRING = rf'"(?<!\\")(?= *+[\[{{n{_MARK}\\])(?!{_INSIDE_A_STRING}"\s*
 def is_well_formed(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one JSON value.
 
-    Spark stops reading after the first value, so the text is put in a list whose next element must be found.
+    Spark stops reading after the first value, so the text is put in a list whose next element must be found. That
+    element is a hash of the text, which the text therefore cannot supply itself.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
-    return F.get(listed, 1).eqNullSafe(_END)
+    end = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT)
+    return F.get(listed, 1).eqNullSafe(end)
 
 
 def readable_json(text: ColumnOrName) -> Column:
@@ -52,15 +55,52 @@ def json_elements(document: ColumnOrName, path: str) -> Column:
     return F.transform(F.from_json(F.get_json_object(document, path), "array<string>"), _scalar_text)
 
 
-def json_contains(document: ColumnOrName, path: str, wanted: str) -> Column:
-    """Whether the array at ``path`` holds ``wanted``, ignoring case and trailing spaces."""
-    return is_true(F.exists(json_elements(document, path), lambda element: is_named(element, wanted)))
+def json_contains(elements: ColumnOrName, wanted: str) -> Column:
+    """Whether a result of ``json_elements`` holds ``wanted``, ignoring case and trailing spaces."""
+    return is_true(F.exists(elements, lambda element: is_named(element, wanted)))
 
 
 def json_fragment(text: ColumnOrName, path: str) -> Column:
-    """The array or object at ``path`` of plain JSON ``text``, as JSON text; null for anything else."""
-    is_nested = F.substring(F.get_json_object(readable_json(text), path), 1, 1).isin("[", "{")
-    return F.when(is_nested, F.get_json_object(text, path))
+    """The array or object at ``path`` of plain JSON ``text``, as JSON text with every digit; null for anything else."""
+    tagged_path = re.sub(r"\['([^']*)'\]|\.([^.\[]+)", lambda step: f"['{_MARK}{step[1] or step[2] or ''}']", path)
+    found = F.when(is_well_formed(text), F.get_json_object(_tagged(text), tagged_path))
+    return let(found, _untagged_fragment)
+
+
+def json_properties(fragment: ColumnOrName) -> Column:
+    """The properties of a result of ``json_fragment``, as structs of ``name``, ``kind``, ``scalar`` and ``fragment``.
+
+    ``kind`` is 'string', 'number', 'boolean', 'null', 'array' or 'object'. An array has no properties, and gives null.
+    """
+
+    def described(entry: Column) -> Column:
+        value, first = entry["value"], F.substring(entry["value"], 1, 1)
+        kind = F.when(value.isNull(), "null")
+        for start, name in {_MARK: "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}.items():
+            kind = kind.when(first == start, name)
+        scalar = F.when(first == _MARK, F.substr(value, F.lit(2)))
+        return F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("name"),
+            kind.otherwise("number").alias("kind"),
+            scalar.when(~first.isin("[", "{"), F.rtrim(value, F.lit(_MARK))).alias("scalar"),
+            _untagged_fragment(value).alias("fragment"),
+        )
+
+    def first_of_each_name(properties: Column) -> Column:
+        names = F.map_keys(properties)
+        return F.filter(F.map_entries(properties), lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+
+    return F.transform(let(F.from_json(_tagged(fragment), "map<string, string>"), first_of_each_name), described)
+
+
+def _tagged(text: ColumnOrName) -> Column:
+    """JSON in which bare text shows its kind: strings and names start with the mark, and numbers, quoted, end with it."""
+    return F.regexp_replace(text, _STRING_OR_NUMBER, f'"$2{_MARK}$1"')
+
+
+def _untagged_fragment(found: Column) -> Column:
+    plain = F.regexp_replace(found, rf'("){_MARK}({_INSIDE_A_STRING}")|"([^"{_MARK}]++){_MARK}"', "$1$2$3")
+    return F.when(F.substring(found, 1, 1).isin("[", "{"), plain)
 
 
 def _scalar_text(found: Column) -> Column:

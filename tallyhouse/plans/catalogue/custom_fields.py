@@ -1,9 +1,17 @@
-"""The country and the tags in each item's ``custom_fields`` JSON. Malformed JSON has neither."""
+"""The country, the tags and the other properties in each item's ``custom_fields``. Malformed JSON has none."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import is_well_formed, json_contains, json_elements, json_scalar, readable_json
+from tallyhouse.functions.json_values import (
+    is_well_formed,
+    json_contains,
+    json_elements,
+    json_fragment,
+    json_properties,
+    json_scalar,
+    readable_json,
+)
 from tallyhouse.operators.documents import explode_json
 from tallyhouse.registry import job
 from tallyhouse.sources.output import Output
@@ -50,6 +58,24 @@ def item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def items_with_tag(spark: SparkSession, data_dir: str, tag: str = "Vintage") -> DataFrame:
     """The items that have ``tag``, ignoring case and trailing spaces, with all their tags joined by commas."""
-    tagged = load(spark, data_dir, "stock_items").where(json_contains(readable_json("custom_fields"), TAGS, tag))
-    all_tags = F.array_join("tags", ",").alias("all_tags")
-    return with_custom_fields(tagged).select("stock_item_id", "stock_item_name", all_tags)
+    # A generator keeps the optimizer from copying the parse into the filter.
+    tags = F.explode(F.array(json_elements(readable_json("custom_fields"), TAGS))).alias("tags")
+    items = load(spark, data_dir, "stock_items").select("stock_item_id", "stock_item_name", tags)
+    return items.where(json_contains("tags", tag)).withColumn("all_tags", F.array_join("tags", ",")).drop("tags")
+
+
+@job
+def item_json_properties(spark: SparkSession, data_dir: str, path: str = "$") -> DataFrame:
+    """One row per item and property of its JSON object at ``path``: scalars as text, arrays and objects as JSON.
+
+    Of a repeated name the first value counts. ``element_count`` is the length of an array. Nothing is shuffled.
+    """
+    properties = F.inline(json_properties(json_fragment("custom_fields", path)))
+    return load(spark, data_dir, "stock_items").select("stock_item_id", properties).select(
+        "stock_item_id",
+        F.col("name").alias("property_name"),
+        F.col("kind").alias("value_kind"),
+        F.col("scalar").alias("scalar_value"),
+        F.col("fragment").alias("json_fragment"),
+        F.json_array_length("fragment").alias("element_count"),
+    )

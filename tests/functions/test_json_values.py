@@ -17,7 +17,7 @@ from tests.support import assert_maps
 def test_a_document_is_exactly_one_value(spark):
     sound = ['{"a": 1}', " [1] ", "7", "null"]
     malformed = [None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "1, 2"]
-    malformed += ["{'a': 1}", '{"a": 01}', '{"a": NaN}', "{1: 2}"]
+    malformed += ["{'a': 1}", '{"a": 01}', '{"a": NaN}', "{1: 2}", '{"a": 1},"end of document"']
     assert_maps(spark, "string", is_well_formed("value"), dict.fromkeys(sound, True) | dict.fromkeys(malformed, False))
 
 
@@ -57,12 +57,14 @@ def test_elements_keep_their_places(spark):
 
 def test_membership_is_by_whole_element(spark):
     expected = {'[null, "OLD "]': True, '["old car"]': False, '[["old"]]': False, "[null]": False, None: False}
-    assert_maps(spark, "string", json_contains(readable_json("value"), "$", "Old"), expected)
+    assert_maps(spark, "string", json_contains(json_elements(readable_json("value"), "$"), "Old"), expected)
 
 
 def test_fragments_are_arrays_and_objects_only(spark):
     expected = {'{"a": [1, "n"]}': '[1,"n"]', '{"a": {"z": 1, "b": 2}}': '{"z":1,"b":2}', '{"a": "[1]"}': None}
-    assert_maps(spark, "string", json_fragment("value", "$.a"), expected | {'{"a": [1]} x': None})
+    expected |= {'{"a": [1]} x': None, '{"a": 1}': None, '{"a": [1.50, 1e400, "=", "2="]}': '[1.50,1e400,"=","2="]'}
+    assert_maps(spark, "string", json_fragment("value", "$.a"), expected)
+    assert_maps(spark, "string", json_fragment("value", "$['a.b'][1].c"), {'{"a.b": [0, {"c": {}}]}': "{}"})
 
 
 def test_randomly_damaged_documents_are_read_as_the_standard_library_reads_them(spark):
