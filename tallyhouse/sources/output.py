@@ -13,16 +13,18 @@ from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.numbering import sorted_in_ranges
 from tallyhouse.operators.ranking import last_per_group
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.workspace import fresh_folder, run_together
 
-# A table that has grown to this many folders is rewritten as one, so that reads stay cheap in a long stream.
-MAX_FOLDERS = 32
+# So that reads stay cheap in a long stream, this many additions to a table are merged into one folder, and this many
+# of those once more. No row is rewritten more than twice, and what a table started with never is.
+MERGED_FOLDERS = 16
 
 _VERSION = "_version"
 
@@ -59,8 +61,11 @@ class Output:
         """Where the table's files are, oldest first."""
         return [f"{self.path}/{folder}" for folder in _folders_of(self._contents["tables"][table])]
 
-    def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or ``default`` if it hasn't been written yet."""
+    def read(self, table: str, default: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The table's rows, or ``default`` if it hasn't been written yet.
+
+        ``where`` picks stored rows as their files are read, so it may use only columns that upserts don't change.
+        """
         if table not in self.tables:
             if default is None:
                 raise KeyError(f"{self.path} has the tables {self.tables}, but not {table!r}.")
@@ -68,11 +73,10 @@ class Output:
         entry = self._contents["tables"][table]
         if "columns" not in entry:
             raise KeyError(f"{table!r} is an export; its files are in {self.folders(table)[0]}.")
-        base = self._scan(entry["folders"], entry["columns"])
+        base = self._scan(entry["folders"], entry["columns"], where)
         if not entry["upserts"]:
             return base
-        upserts = self._scan(entry["upserts"], entry["columns"] | {_VERSION: "integer"})
-        return _overlay(base, last_per_group(upserts, entry["keys"], [_VERSION]).drop(_VERSION), entry["keys"])
+        return _overlay(base, self._latest(entry["upserts"], entry, where), entry["keys"])
 
     def unused_folders(self) -> list[str]:
         """Folders of other versions and of stopped runs, for a retention policy to clear between runs."""
@@ -91,9 +95,14 @@ class Output:
         )
         self.version, self._contents = self.version + 1, contents
 
-    def _scan(self, folders: Sequence[str], columns: Mapping[str, object]) -> DataFrame:
+    def _latest(self, upserts: Sequence[str], entry: Mapping, where: Column | None = None) -> DataFrame:
+        versions = self._scan(upserts, entry["columns"] | {_VERSION: "integer"}, where)
+        return last_per_group(versions, entry["keys"], [_VERSION]).drop(_VERSION)
+
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, object], where: Column | None = None) -> DataFrame:
         schema = StructType.fromJson({"fields": [{"name": name, "type": kind} for name, kind in columns.items()]})
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return rows if where is None else rows.where(where)
 
 
 class Draft:
@@ -104,6 +113,7 @@ class Draft:
         self.tables = tables
         self.progress = progress
         self.writes: list[Callable[[], None]] = []
+        self._unwritten: set[str] = set()
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self.tables.pop(table, None)
@@ -111,20 +121,17 @@ class Draft:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to an unpartitioned table, writing only them. A column that either lacks is null."""
-        if self._is_crowded(table):
-            self.replace(table, self._output.read(table).unionByName(rows, allowMissingColumns=True))
-        else:
-            self._add(table, rows)
+        self._add(table, self._merged_when_due(table, rows))
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append ``rows``, which are unique by their non-null ``keys``, in place of published rows with those keys."""
-        if table not in self.tables:
-            self.replace(table, rows)
-        elif self._is_crowded(table):
-            self.replace(table, _overlay(self._output.read(table), rows, keys))
-        else:
-            self.tables[table]["keys"] = list(keys)
-            self._add(table, rows)
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+        """Append ``rows``, which are unique by their non-null ``keys``, in place of published rows with those keys.
+
+        With ``sort_by``, each file covers its own range of that order, so that a search can skip the others.
+        """
+        if table in self.tables and not self.tables[table]["keys"]:
+            self.tables[table].update(keys=list(keys), additions=0)
+        rows = self._merged_when_due(table, rows)
+        self._add(table, sorted_in_ranges(rows, sort_by) if sort_by else rows)
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Replace ``name`` with the files that ``write`` puts in the new folder it is given; return its path."""
@@ -132,10 +139,22 @@ class Draft:
         self.tables[name] = {"folders": [folder], "upserts": []}
         return f"{self._output.path}/{folder}"
 
-    def _is_crowded(self, table: str) -> bool:
-        """Whether the table has too many folders, all of them published and so readable."""
-        folders = _folders_of(self.tables[table]) if table in self._output.tables else []
-        return len(folders) >= MAX_FOLDERS and len(folders) == len(self._output.folders(table))
+    def _merged_when_due(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows``, and now and then also those of the table's latest folders, whose place they then take."""
+        if table not in self.tables:
+            return rows
+        entry = self.tables[table]
+        if not self._unwritten.isdisjoint(_folders_of(entry)):
+            return rows
+        entry["additions"] = entry.get("additions", 0) + 1
+        merges = sum(entry["additions"] % MERGED_FOLDERS**level == 0 for level in (1, 2))
+        folders = entry["upserts" if entry["keys"] else "folders"]
+        latest = [folders.pop() for _ in range(merges * (MERGED_FOLDERS - 1))]
+        if not latest:
+            return rows
+        if entry["keys"]:
+            return _overlay(self._output._latest(latest, entry), rows, entry["keys"])
+        return self._output._scan(latest, entry["columns"]).unionByName(rows, allowMissingColumns=True)
 
     def _add(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         entry = self.tables.setdefault(table, {"folders": [], "upserts": [], "keys": [], "columns": {}})
@@ -147,6 +166,7 @@ class Draft:
 
     def _schedule(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"data/{name}-{uuid.uuid4().hex}"
+        self._unwritten.add(folder)
         self.writes.append(partial(write, f"{self._output.path}/{folder}"))
         return folder
 

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -51,26 +52,37 @@ def test_the_slower_of_two_writers_is_refused(spark, output_dir):
     assert Output(spark, output_dir).progress == {"by": "faster"}
 
 
-def test_upserts_write_only_changes_and_are_folded_in_now_and_then(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(output_module, "MAX_FOLDERS", 3)
-    output, expected, folder_counts = Output(spark, output_dir), {}, []
-    for change in [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None}, {1: "d"}, {}]:
+def test_upserts_write_only_changes_and_are_merged_now_and_then(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(output_module, "MERGED_FOLDERS", 2)
+    output, expected, folders = Output(spark, output_dir), {}, []
+    for change in [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None}, {1: "d"}, {}, {3: "f"}]:
         with output.next_version() as draft:
             draft.upsert("table", rows(spark, *change.items()), ["key"])
         expected |= change
-        folder_counts.append(len(output.folders("table")))
+        folders.append(output.folders("table"))
         assert_same_rows(output.read("table"), list(expected.items()))
-    assert folder_counts == [1, 2, 3, 1, 2]
+    assert list(map(len, folders)) == [1, 2, 2, 3, 2, 3] and folders[0][0] == folders[-1][0]
+    assert_same_rows(output.read("table", where=F.col("key") == 2), [(2, None)])
 
 
-def test_a_long_run_of_appends_keeps_few_folders(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(output_module, "MAX_FOLDERS", 3)
+def test_an_append_rewrites_a_bounded_number_of_earlier_ones_and_never_the_whole_table(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(output_module, "MERGED_FOLDERS", 2)
+    output, written = Output(spark, output_dir), []
+    for key in range(10):
+        with output.next_version() as draft:
+            draft.append("table", rows(spark, (key, "a")))
+        written.append(pq.read_table(output.folders("table")[-1].removeprefix("file:")).num_rows)
+    assert written == [1, 1, 2, 1, 4, 1, 2, 1, 4, 1] and len(output.folders("table")) == 4
+    assert_same_rows(output.read("table"), [(key, "a") for key in range(10)])
+
+
+def test_several_appends_in_one_version_are_all_kept(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(output_module, "MERGED_FOLDERS", 2)
     output = Output(spark, output_dir)
     for key in range(3):
         with output.next_version() as draft:
             draft.append("table", rows(spark, (key, "a")))
             draft.append("table", rows(spark, (key, "b")))
-    assert len(output.folders("table")) == 2
     assert_same_rows(output.read("table"), [(key, value) for key in range(3) for value in "ab"])
 
 
