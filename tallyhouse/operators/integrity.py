@@ -4,10 +4,12 @@ Parquet enforces nothing, so the rules live in a ``TableSpec``. Rows are told ap
 needn't be the table's key, as that may itself be missing or repeated.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from graphlib import TopologicalSorter
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ from tallyhouse.operators.joins import lookup, with_group_totals
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.workspace import run_together
 
+# The column in which a loaded row keeps the key that it came with, by which later loads refer to it.
+SOURCE_KEY = "source_key"
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -58,8 +63,15 @@ class TableSpec:
         return {column.name: column.references for column in self.columns if column.references}
 
 
+class Stored(NamedTuple):
+    """What is left of earlier loads of a table, and the key that its next row gets."""
+
+    table: DataFrame
+    next_key: int
+
+
 class Loaded(NamedTuple):
-    """The accepted rows under their new keys, the map from ``old_key`` to ``new_key``, and the other rows."""
+    """The accepted rows under their new keys, the key for each ``SOURCE_KEY`` now in use, and the other rows."""
 
     table: DataFrame
     keys: DataFrame
@@ -85,56 +97,64 @@ def sharing_a_value(rows: DataFrame, value: Column, row_id: str) -> DataFrame:
     return marked.where("_shared").drop("_value", "_shared")
 
 
-def without_parent(children: DataFrame, column: str, parent_keys: DataFrame, keys_repeat: bool = True) -> DataFrame:
-    """The rows whose non-null ``column`` is not in the one-column ``parent_keys``. Unique keys save a shuffle."""
-    pointing, keys = children.where(F.col(column).isNotNull()), parent_keys.toDF(column)
-    if keys_repeat:
-        return lookup(pointing, keys.distinct(), [column], "left_anti")
-    return pointing.join(keys, column, "left_anti")
-
-
 def find_violations(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], row_id: str) -> DataFrame:
     """One row of ``table_name``, ``row_id``, ``key``, ``rule`` and ``column_name`` per broken rule.
 
     Rules are independent: all rows that share a key are reported, and a faulty parent is still a parent. Exact
-    copies of a row count once. Each rule reads its own columns, so the tables should be stored ones.
+    copies of a row count once.
+
+    One pass over a table gives, for each row, the rules that it breaks by itself and its claims: the values that it
+    must be alone to hold, and the keys that a parent must hold. One salted shuffle settles the claims of all tables.
     """
-    keys = {spec.name: tables[spec.name].select(spec.key) for spec in specs}
-    findings, claims = [], []
-    for spec in specs:
-        rows, identity = tables[spec.name], _identity(spec, row_id)
-        broken = F.array_compact(F.array(*[F.when(rule.expression, rule.label()) for rule in _row_rules(spec)]))
-        findings.append(rows.select(*identity, F.inline(broken)))
-        for rule in _parent_rules(spec):
-            orphans = without_parent(rows, rule.column, keys[spec.foreign_keys[rule.column]])
-            findings.append(orphans.select(*identity, *rule.columns()))
-        for rule in _distinct_rules(spec):
-            # Numbering the rules keeps their values apart, so that one shuffle can check them all.
-            claim = F.concat(rule.expression.cast("string"), F.lit(f"/{len(claims)}"))
-            claims.append(rows.select(*identity, *rule.columns(), claim.alias("_claim")))
-    repeats = sharing_a_value(reduce(DataFrame.union, claims), F.col("_claim"), row_id).drop("_claim")
-    return reduce(DataFrame.union, findings, repeats).distinct()
-
-
-def enforce_all(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], row_id: str) -> dict[str, Loaded]:
+    key_of = {spec.name: spec.key for spec in specs}
+    numbers = defaultdict(count().__next__)
+
+    def fact(rule: _Rule, applies: Column, claim: Column) -> Column:
+        return F.when(applies, F.struct(*rule.columns(), claim.alias("_claim")))
+
+    def claim(rule: _Rule, table: str, column: str) -> Column:
+        """Numbering the columns keeps their values apart."""
+        value = F.concat(rule.expression.cast("string"), F.lit(f"/{numbers[table, column]}"))
+        return fact(rule, rule.expression.isNotNull(), value)
+
+    def facts_of(spec: TableSpec) -> DataFrame:
+        facts = [fact(rule, rule.expression, F.lit(None).cast("string")) for rule in _row_rules(spec)]
+        facts += [claim(rule, spec.name, rule.column) for rule in _distinct_rules(spec)]
+        for rule, parent in zip(_parent_rules(spec), spec.foreign_keys.values()):
+            facts.append(claim(rule, parent, key_of[parent]))
+        return tables[spec.name].select(*_identity(spec, row_id), F.inline(F.array(*facts))).dropna(subset="rule")
+
+    is_reference = F.col("rule") == "foreign_key"
+    holder = F.when(~is_reference, F.col(row_id))
+    holders = {"_first": F.min(holder), "_last": F.max(holder)}
+    settled = with_group_totals(reduce(DataFrame.union, map(facts_of, specs)), ["_claim"], holders, salt_by=row_id)
+    is_unmet = F.when(is_reference, F.col("_first").isNull()).otherwise(F.col("_first") != F.col("_last"))
+    return settled.where(F.col("_claim").isNull() | is_unmet).drop("_claim", *holders).distinct()
+
+
+def enforce_all(
+    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], row_id: str, stored: Mapping[str, Stored] | None = None
+) -> dict[str, Loaded]:
     """``enforce`` the rules of several tables: parents before their children, unrelated ones side by side."""
-    spec_of = {spec.name: spec for spec in specs}
+    spec_of, stored = {spec.name: spec for spec in specs}, stored or {}
     waiting = TopologicalSorter({spec.name: spec.foreign_keys.values() for spec in specs})
     waiting.prepare()
     loaded: dict[str, Loaded] = {}
     while ready := waiting.get_ready():
-        steps = [partial(enforce, tables[name], spec_of[name], row_id, loaded) for name in ready]
+        steps = [partial(enforce, tables[name], spec_of[name], row_id, loaded, stored.get(name)) for name in ready]
         loaded |= zip(ready, run_together(tables[ready[0]].sparkSession, steps))
         waiting.done(*ready)
     return loaded
 
 
-def enforce(rows: DataFrame, spec: TableSpec, row_id: str, parents: Mapping[str, Loaded]) -> Loaded:
-    """Accept the rows that keep every rule, and key them 1, 2, 3 and so on in order of the unique ``row_id``.
+def enforce(
+    rows: DataFrame, spec: TableSpec, row_id: str, parents: Mapping[str, Loaded], stored: Stored | None = None
+) -> Loaded:
+    """Accept the rows that keep every rule, and give them consecutive keys in order of the unique ``row_id``.
 
-    Rules apply in turn to the rows still standing: those of single rows; the key and the unique columns, where
-    the lowest ``row_id`` stays; then foreign keys, which must point to an accepted parent and take its new key.
-    A rejected row is reported as by ``find_violations``, with the first rule that it broke.
+    Rules apply in turn to the rows still standing: those of single rows; the key and the unique columns, where a
+    ``stored`` row stays, or else the lowest ``row_id``; then foreign keys, which must point to a stored or accepted
+    parent and take its new key. A rejected row is reported as by ``find_violations``, with the first rule it broke.
     """
     standing = F.col("_broken").isNull()
 
@@ -142,10 +162,13 @@ def enforce(rows: DataFrame, spec: TableSpec, row_id: str, parents: Mapping[str,
         return checked.withColumn("_broken", F.coalesce("_broken", F.when(condition, rule.label())))
 
     first_broken = F.coalesce(*[F.when(rule.expression, rule.label()) for rule in _row_rules(spec)])
-    checked = rows.withColumn("_broken", first_broken)
+    checked = rows.withColumns({"_broken": first_broken, SOURCE_KEY: F.col(spec.key)})
     for rule in _distinct_rules(spec):
         contenders = checked.where(standing & rule.expression.isNotNull())
         firsts = contenders.groupBy(rule.expression.alias("_value")).agg(F.min(row_id).alias(row_id))
+        if stored:
+            taken = stored.table.withColumn(spec.key, F.col(SOURCE_KEY)).select(rule.expression.alias("_value"))
+            firsts = firsts.join(taken, "_value", "left_anti")
         # Joining back by row id keeps a frequent value spread over all tasks.
         checked = checked.join(firsts.select(row_id, F.lit(True).alias("_first")), row_id, "left")
         checked = rejecting(checked, rule.expression.isNotNull() & F.col("_first").isNull(), rule).drop("_first")
@@ -155,12 +178,12 @@ def enforce(rows: DataFrame, spec: TableSpec, row_id: str, parents: Mapping[str,
         checked = rejecting(checked, rule.expression.isNotNull() & F.col(new_key).isNull(), rule)
 
     # Numbering pins the verdicts. Rejected rows sort last, so they use up no keys.
-    checked = number_rows(checked, [~standing, row_id], f"_new_{spec.key}").rows
-    accepted = checked.where(standing)
-    rekeyed = accepted.withColumns({name: F.col(f"_new_{name}") for name in (spec.key, *spec.foreign_keys)})
+    checked = number_rows(checked, [~standing, row_id], f"_new_{spec.key}", stored.next_key if stored else 1).rows
+    rekeyed = checked.where(standing).withColumns({name: F.col(f"_new_{name}") for name in (spec.key, *spec.foreign_keys)})
+    accepted = rekeyed.select(*spec.schema.names, row_id, SOURCE_KEY)
     return Loaded(
-        table=rekeyed.select(*spec.schema.names, row_id),
-        keys=accepted.select(F.col(spec.key).alias("old_key"), F.col(f"_new_{spec.key}").alias("new_key")),
+        table=accepted,
+        keys=(accepted.unionByName(stored.table) if stored else accepted).select(SOURCE_KEY, spec.key),
         rejected=checked.where(~standing).select(*_identity(spec, row_id), "_broken.*"),
     )
 

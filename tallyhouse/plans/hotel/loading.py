@@ -1,19 +1,14 @@
 """Checking the hotel's load records, and loading those that pass. A redelivered record counts once."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.integrity import Loaded, enforce_all, find_violations
-from tallyhouse.plans.hotel.schema import TABLE_OF_ENTITY, split_records, unknown_records
+from tallyhouse.operators.integrity import find_violations
+from tallyhouse.plans.hotel.database import DATABASE, add_records, check_records, show_in_catalog
+from tallyhouse.plans.hotel.schema import SPECS, in_record_terms, split_records
 from tallyhouse.registry import job
-from tallyhouse.sources.catalog import create_database, create_table, table_name
 from tallyhouse.sources.output import Output
 from tallyhouse.sources.tables import load
-from tallyhouse.workspace import pin_as_table
-
-_SPECS = list(TABLE_OF_ENTITY.values())
 
 
 @job
@@ -22,8 +17,7 @@ def hotel_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rules are independent, so all records that share a key are listed, and a faulty parent is still a parent.
     """
-    tables = split_records(pin_as_table(load(spark, data_dir, "hotel_records").distinct()))
-    return _in_record_terms(find_violations(tables, _SPECS, "record_id"))
+    return in_record_terms(find_violations(split_records(load(spark, data_dir, "hotel_records")), SPECS, "record_id"))
 
 
 @job
@@ -32,7 +26,7 @@ def hotel_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike in ``hotel_violations``, the first holder of a key passes, and the children of a refused parent fail.
     """
-    return _apply_rules(load(spark, data_dir, "hotel_records"))[1]
+    return check_records(load(spark, data_dir, "hotel_records"), stored={})[1]
 
 
 @job
@@ -42,46 +36,11 @@ def hotel_load(spark: SparkSession, data_dir: str, database: str = "hotel", outp
     Each table is keyed 1, 2, 3 and so on in record order, and references follow the new keys. The other records
     are stored as ``rejected_records``. A second run replaces the tables.
     """
-    loaded, rejected = _apply_rules(load(spark, data_dir, "hotel_records"))
     output = Output.for_job(spark, "hotel", output_dir)
     with output.next_version() as draft:
-        for name, result in loaded.items():
-            draft.replace(name, result.table)
-        draft.replace("rejected_records", rejected)
-    create_database(spark, database)
-    tables = {
-        name: create_table(spark, table_name(database, name), result.table.schema, *output.folders(name))
-        for name, result in loaded.items()
-    }
-    return _room_list(**tables)
-
-
-def _apply_rules(records: DataFrame) -> tuple[dict[str, Loaded], DataFrame]:
-    """The four loaded tables by name, and all rejected records."""
-    tables = {name: rows.distinct() for name, rows in split_records(records).items()}
-    loaded = enforce_all(tables, _SPECS, "record_id")
-    refused = _in_record_terms(reduce(DataFrame.union, [result.rejected for result in loaded.values()]))
-    strays = unknown_records(records).select(
-        "record_id", "entity", "entity_id", F.lit("unknown_entity").alias("rule"), F.lit("entity").alias("column_name")
-    )
-    return loaded, refused.unionByName(strays.distinct())
-
-
-def _in_record_terms(findings: DataFrame) -> DataFrame:
-    """Findings with the table and its key named as in the load records."""
-
-    def by_table(values: dict[str, str]) -> Column:
-        return F.create_map(*[F.lit(text) for pair in values.items() for text in pair])[F.col("table_name")]
-
-    entity = by_table({spec.name: entity for entity, spec in TABLE_OF_ENTITY.items()})
-    is_key = F.col("column_name") == by_table({spec.name: spec.key for spec in _SPECS})
-    return findings.select(
-        "record_id",
-        entity.alias("entity"),
-        F.col("key").alias("entity_id"),
-        "rule",
-        F.when(is_key, "entity_id").otherwise(F.col("column_name")).alias("column_name"),
-    )
+        add_records(output, draft, load(spark, data_dir, "hotel_records"), afresh=True)
+        draft.progress[DATABASE] = database
+    return _room_list(**show_in_catalog(output))
 
 
 def _room_list(positions: DataFrame, room_categories: DataFrame, staff: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The hotel database: four tables, their rules, and how load records map to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.integrity import ColumnSpec, TableSpec
@@ -45,6 +45,7 @@ ROOMS = TableSpec(
 
 # The table for each value of a load record's ``entity``.
 TABLE_OF_ENTITY = {"position": POSITIONS, "room_category": ROOM_CATEGORIES, "staff": STAFF, "room": ROOMS}
+SPECS = list(TABLE_OF_ENTITY.values())
 
 
 def split_records(records: DataFrame) -> dict[str, DataFrame]:
@@ -60,3 +61,20 @@ def split_records(records: DataFrame) -> dict[str, DataFrame]:
 def unknown_records(records: DataFrame) -> DataFrame:
     """The load records that belong to none of the tables."""
     return records.where(~F.col("entity").isin(*TABLE_OF_ENTITY))
+
+
+def in_record_terms(findings: DataFrame) -> DataFrame:
+    """Findings with the table and its key named as in the load records."""
+
+    def by_table(values: dict[str, str]) -> Column:
+        return F.create_map(*[F.lit(text) for pair in values.items() for text in pair])[F.col("table_name")]
+
+    entity = by_table({spec.name: entity for entity, spec in TABLE_OF_ENTITY.items()})
+    is_key = F.col("column_name") == by_table({spec.name: spec.key for spec in SPECS})
+    return findings.select(
+        "record_id",
+        entity.alias("entity"),
+        F.col("key").alias("entity_id"),
+        "rule",
+        F.when(is_key, "entity_id").otherwise(F.col("column_name")).alias("column_name"),
+    )

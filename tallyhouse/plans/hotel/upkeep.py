@@ -1,14 +1,13 @@
-"""Deleting from and searching the hotel's records as they are, faulty ones included."""
+"""Keeping the hotel's tables current, and searching them."""
 
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_named, name_key
-from tallyhouse.operators.changes import clear_references, delete_where
 from tallyhouse.operators.numbering import sorted_in_ranges
+from tallyhouse.plans.hotel.database import add_records, delete_rows, show_in_catalog, stored_rows, without_rows
 from tallyhouse.plans.hotel.schema import TABLE_OF_ENTITY, split_records, unknown_records
 from tallyhouse.registry import job
 from tallyhouse.sources.output import Output
@@ -26,30 +25,62 @@ def hotel_delete_set_null(
 ) -> DataFrame:
     """Delete a position, the dear room categories and the staff of one last name, and clear references to them.
 
-    No child is deleted with its parent, and a reference that was dangling stays. The four tables are published
-    together in the layout of the load records, and ``other_records`` keeps those of unknown entities.
+    Deletes add up: each starts from the tables in ``output_dir``, whether an earlier delete or ``hotel_load`` stored
+    them. For loaded tables ``entity_id`` is the generated key. An empty folder is first filled with the load records
+    as they are, faulty ones included, and ``other_records`` keeps those of unknown entities.
     """
-    records = load(spark, data_dir, "hotel_records")
-    before = {spec.name: records.where(F.col("entity") == entity) for entity, spec in TABLE_OF_ENTITY.items()}
-    deleted = {
+    records = load(spark, data_dir, "hotel_records").distinct()
+    conditions = {
         "positions": is_named("name", position),
         "room_categories": F.col("price") > price_above,
         "staff": is_named("last_name", last_name),
-        "rooms": F.lit(False),
     }
-    after = {"other_records": unknown_records(records).distinct()}
-    for spec in TABLE_OF_ENTITY.values():
-        rows = delete_where(before[spec.name], deleted[spec.name]).distinct()
-        for column, parent in spec.foreign_keys.items():
-            rows = clear_references(rows, column, before[parent].where(deleted[parent]), "entity_id")
-        after[spec.name] = rows
-
     output = Output.for_job(spark, "hotel-records", output_dir)
     with output.next_version() as draft:
-        for name, rows in after.items():
-            draft.replace(name, rows)
-    survivors = reduce(DataFrame.unionByName, map(output.read, after))
-    return survivors.select("record_id", "entity", "entity_id", "position_id", "category_id", "maid_employee_id")
+        if "rooms" in output.tables:
+            delete_rows(output, draft, conditions)
+        else:
+            raw = {spec.name: records.where(F.col("entity") == entity) for entity, spec in TABLE_OF_ENTITY.items()}
+            for name, rows in without_rows(raw, conditions).items():
+                draft.replace(name, rows)
+            draft.replace("other_records", unknown_records(records))
+    show_in_catalog(output)
+    columns = "record_id", "entity", "entity_id", "position_id", "category_id", "maid_employee_id"
+    others = output.read("other_records", default=records.limit(0))
+    return stored_rows(output).withColumnRenamed("row_key", "entity_id").select(*columns).union(others.select(*columns))
+
+
+@job
+def hotel_maintenance(
+    spark: SparkSession,
+    data_dir: str,
+    later_every: int = 5,
+    position: str = "Night porter",
+    price_above: Decimal = Decimal(500),
+    last_name: str = "Velmorin",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load the hotel's records in two batches with a delete after each, and list all rows that are left.
+
+    The second batch has the records whose id is divisible by ``later_every``. The dear room categories are deleted
+    before it, and the position and the staff of one last name after it. Every change is published by itself, keeps
+    all constraints and builds on the one before, so a stopped run goes on with the change that it didn't finish.
+    """
+    records = load(spark, data_dir, "hotel_records")
+    is_later = F.col("record_id") % later_every == 0
+    changes = [
+        (add_records, records.where(~is_later)),
+        (delete_rows, {"room_categories": F.col("price") > price_above}),
+        (add_records, records.where(is_later)),
+        (delete_rows, {"positions": is_named("name", position), "staff": is_named("last_name", last_name)}),
+    ]
+    output = Output.for_job(spark, "hotel", output_dir)
+    done = output.progress.get("changes_done", 0)
+    for number, (apply, change) in enumerate(changes[done:], start=done + 1):
+        with output.next_version() as draft:
+            apply(output, draft, change)
+            draft.progress["changes_done"] = number
+    return stored_rows(output).select("entity", "row_key", *records.drop("entity", "entity_id").columns)
 
 
 @job

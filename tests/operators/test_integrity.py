@@ -37,8 +37,9 @@ def test_every_broken_rule_is_reported_once_despite_copies(tables):
 
 def test_a_rejected_row_blocks_no_other_but_takes_its_children_along(tables):
     loaded = enforce_all(tables, SPECS, "row")
-    assert_same_rows(loaded["classes"].table, [(1, "b", 1, 2), (2, "c", None, 5), (3, None, 1, 7), (4, None, 1, 8)])
-    assert_same_rows(loaded["pupils"].table, [(1, 2, 11), (2, None, 13)])
+    classes = [(1, "b", 1, 2, 10), (2, "c", None, 5, 30), (3, None, 1, 7, 40), (4, None, 1, 8, 50)]
+    assert_same_rows(loaded["classes"].table, classes)
+    assert_same_rows(loaded["pupils"].table, [(1, 2, 11, 9), (2, None, 13, 7)])
     rejected = loaded["classes"].rejected.union(loaded["pupils"].rejected).select("row", "rule")
     reasons = [(1, "check"), (3, "primary_key"), (4, "unique"), (6, "required")]
     assert_same_rows(rejected, [*reasons, (12, "foreign_key"), (14, "foreign_key")])
