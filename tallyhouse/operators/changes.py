@@ -64,6 +64,12 @@ def clear_references(children: DataFrame, column: str, deleted_parents: DataFram
     return update_where(lookup(children, deleted, [column]), F.col("_deleted"), {column: None}).drop("_deleted")
 
 
+def redirect_references(children: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """``ON UPDATE CASCADE``: where ``column`` holds the first key of a row of ``moves``, put the second."""
+    moved = lookup(children, moves.toDF(column, "_moved_to"), [column])
+    return moved.withColumn(column, F.coalesce("_moved_to", column)).drop("_moved_to")
+
+
 def refuse_unknown_columns(table: DataFrame, names: Sequence[str]) -> None:
     """A misspelt column would otherwise be ignored in silence."""
     unknown = sorted(set(names) - set(table.columns))

@@ -7,7 +7,7 @@ from tallyhouse.plans.names import customer_names
 from tallyhouse.registry import job
 from tallyhouse.sources.catalog import create_database, create_table, table_name
 from tallyhouse.sources.delimited import explode_lines, fits_on_a_line, parse_lines, read_delimited, write_delimited
-from tallyhouse.sources.deliveries import LOADED_FILES, distinct_deliveries, not_yet_loaded
+from tallyhouse.sources.deliveries import LOADED_FILES, distinct_deliveries, not_yet_loaded, read_new_files
 from tallyhouse.sources.output import Output
 from tallyhouse.sources.schemas import ID, TEXT, schema_of
 from tallyhouse.sources.tables import load
@@ -48,19 +48,62 @@ def customers_delimited_round_trip(
 
 
 @job
-def customers_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the delivered ``id,name`` files that are not loaded yet, and return the verdict on every line so far.
+def customers_bulk_load(
+    spark: SparkSession, data_dir: str, import_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Load the ``id,name`` files that are not loaded yet, and return the verdict on every line so far.
+
+    The files are the delimited ones of ``import_files``, or the ``.csv`` files of ``import_dir``. Good lines are
+    appended to ``loaded_customers`` and bad ones to ``rejected_lines``, both with their file and line number. The
+    name is all that follows the first comma.
+    """
+    output = Output.for_job(spark, "customer-load", output_dir)
+    if import_dir:
+        files = read_new_files(output, import_dir, "csv")
+    else:
+        files = distinct_deliveries(not_yet_loaded(load(spark, data_dir, "import_files"), output), "delimited")
+    _load_files(output, files)
+    accepted = output.read("loaded_customers").withColumn("accepted", F.lit(True))
+    rejected = output.read("rejected_lines").withColumn("accepted", F.lit(False))
+    return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+@job
+def customers_folder_load(
+    spark: SparkSession,
+    import_dir: str,
+    extension: str = "csv",
+    separator: str = ",",
+    terminator: str = "\n",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load the new files of a growing folder as ``customers_bulk_load`` does, and return the ``load_journal``.
 
-    Good lines are appended to ``loaded_customers`` and bad ones to ``rejected_lines``, both with their file and
-    line number. The name is all that follows the first comma.
+    The journal has a row for each file with a line: the number of the run that took it, how many lines were loaded
+    and rejected, and the first bad one. No file is loaded twice, and a run that finds none changes nothing.
     """
     output = Output.for_job(spark, "customer-load", output_dir)
-    files = not_yet_loaded(distinct_deliveries(load(spark, data_dir, "import_files"), "delimited"), output)
-    lines = pin(parse_lines(explode_lines(files.select("file_id", "content"), "content"), CUSTOMER_LINE))
+    _load_files(output, read_new_files(output, import_dir, extension), separator, terminator)
+    return output.read("load_journal")
+
+
+def _load_files(output: Output, files: DataFrame, separator: str = ",", terminator: str = "\n") -> None:
+    """Publish the lines of ``files``, their journal rows and the note that they are loaded, all in one version."""
+    if LOADED_FILES in output.tables and files.isEmpty():
+        return
+    load_no = output.progress.get("loads", 0) + 1
+    texts = explode_lines(files.select("file_id", "content"), "content", terminator)
+    lines = pin(parse_lines(texts, CUSTOMER_LINE, separator))
+    bad_line_no = F.when(~F.col("accepted"), F.col("line_no"))
+    journal = lines.groupBy("file_id", F.lit(load_no).alias("load_no")).agg(
+        F.count_if("accepted").alias("loaded_rows"),
+        F.count(bad_line_no).alias("rejected_rows"),
+        F.min(bad_line_no).alias("first_bad_line_no"),
+        F.min_by("bad_line", bad_line_no).alias("first_bad_line"),
+    )
     with output.next_version() as draft:
         draft.append("loaded_customers", lines.where("accepted").select("file_id", "line_no", *CUSTOMER_LINE.names))
         draft.append("rejected_lines", lines.where("NOT accepted").select("file_id", "line_no", "bad_line"))
+        draft.append("load_journal", journal)
         draft.append(LOADED_FILES, files.drop("content"))
-    accepted = output.read("loaded_customers").withColumn("accepted", F.lit(True))
-    rejected = output.read("rejected_lines").withColumn("accepted", F.lit(False))
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+        draft.progress["loads"] = load_no

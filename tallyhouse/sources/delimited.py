@@ -29,18 +29,20 @@ def write_delimited(rows: DataFrame, folder: str, separator: str = ",") -> None:
     rows.select(F.when(fits_on_a_line(rows.schema, separator), line).otherwise(refusal)).write.text(folder)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, separator: str = ",", terminator: str = "\n"
+) -> DataFrame:
     """Load the files under ``path``, splitting large ones between tasks. A bad line stops the job."""
-    lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    lines = spark.read.text(path, lineSep=terminator).withColumnRenamed("value", "line")
     refusal = F.concat(F.lit("Line does not fit the schema: "), "bad_line")
     parsed = parse_lines(lines, schema, separator)
     return parsed.where(F.assert_true("accepted", refusal).isNull()).select(*schema.names)
 
 
-def explode_lines(files: DataFrame, content: str) -> DataFrame:
+def explode_lines(files: DataFrame, content: str, terminator: str = "\n") -> DataFrame:
     """Replace the column ``content`` with one row per ``line``, and its ``line_no`` from 1."""
     others = [name for name in files.columns if name != content]
-    lines = files.select(*others, F.posexplode(F.split(content, "\n")).alias("line_no", "line"))
+    lines = files.select(*others, F.posexplode(F.split(content, re.escape(terminator))).alias("line_no", "line"))
     return lines.withColumn("line_no", F.col("line_no") + 1)
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_small, near_keys
+from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.output import Output
+from tallyhouse.workspace import pin
 
 LOADED_FILES = "loaded_files"
 
@@ -14,30 +17,56 @@ _STAMPED_NAME = r"\A([0-9T.-]{26})_(-?[0-9]+)\.\w+\z"
 
 def distinct_deliveries(import_files: DataFrame, file_format: str) -> DataFrame:
     """Each file of one format from the ``import_files`` table once, however often it was delivered."""
-    return import_files.where(F.col("file_format") == file_format).drop("file_format").distinct()
+    return once_each(import_files.where(F.col("file_format") == file_format).drop("file_format"))
+
+
+def once_each(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of each file. Repeats are found from the ids alone, and only those files are shuffled."""
+    repeated = broadcast_if_small(pin(deliveries.groupBy("file_id").count().where("count > 1").drop("count")))
+    singles, copies = (deliveries.join(repeated, "file_id", how) for how in ("left_anti", "left_semi"))
+    return singles.unionByName(first_per_group(copies, ["file_id"], ["sent_at"]))
 
 
 def not_yet_loaded(deliveries: DataFrame, output: Output) -> DataFrame:
     """The deliveries missing from ``LOADED_FILES``, to which a job appends in the version that loads them."""
-    loaded = output.read(LOADED_FILES, default=deliveries.limit(0))
-    return deliveries.join(loaded.select("file_id"), "file_id", "left_anti")
+    if LOADED_FILES not in output.tables:
+        return deliveries
+    ids = pin(deliveries.select("file_id"))
+    nearby = output.read(LOADED_FILES, where=near_keys(ids, "file_id")).select("file_id")
+    return deliveries.join(broadcast_if_small(pin(nearby.join(ids, "file_id", "left_semi"))), "file_id", "left_anti")
 
 
 def read_import_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """Each UTF-8 file of ``folder`` with that extension as one row.
+    """Each file of ``folder`` with that extension as one row. Content that is not UTF-8 is null.
 
     A file whose name carries no stamp counts as sent when it was last modified; its id is a hash of its path.
     A task reads only a few dozen files however small they are, so the rows are regrouped by size afterwards.
     """
+    files = _list_folder(spark, folder, extension).drop("modified")
+    return files.withColumn("content", F.try_validate_utf8("content")).hint("rebalance")
+
+
+def read_new_files(output: Output, folder: str, extension: str) -> DataFrame:
+    """Like ``read_import_folder``, for each file that is ``not_yet_loaded``. Bytes that are not UTF-8 become U+FFFD.
+
+    New files are found from the listing, and no file older than the oldest of them is opened.
+    """
+    files = not_yet_loaded(_list_folder(output.spark, folder, extension), output)
+    oldest = files.agg(F.min(F.unix_micros("modified"))).first()[0]
+    recent = files.where(F.col("modified") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))).drop("modified")
+    return once_each(recent).withColumn("content", F.make_valid_utf8("content"))
+
+
+def _list_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{extension}").load(folder)
     name = F.substring_index("path", "/", -1)
     stamped_id = F.regexp_extract(name, _STAMPED_NAME, 2).try_cast("bigint")
     stamp = F.nullif(F.regexp_extract(name, _STAMPED_NAME, 1), F.lit(""))
     stamped_time = F.to_timestamp_ntz(stamp, F.lit(SENT_AT_FORMAT))
-    deliveries = files.select(
+    return files.select(
         F.coalesce(stamped_id, F.xxhash64("path")).alias("file_id"),
         name.alias("file_name"),
         F.coalesce(stamped_time, F.col("modificationTime").cast("timestamp_ntz")).alias("sent_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        F.col("content").cast("string"),
+        F.col("modificationTime").alias("modified"),
     )
-    return deliveries.hint("rebalance")
