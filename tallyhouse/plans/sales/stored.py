@@ -1,13 +1,13 @@
 """Sales tables that are kept for other reports to read."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time, month_start
 from tallyhouse.functions.money import line_amount, or_zero
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup, near_keys
 from tallyhouse.plans.names import customer_names, item_names, salesperson_names
 from tallyhouse.plans.sales.facts import add_to_months, invoices_and_lines, monthly_measures, sold_lines
 from tallyhouse.registry import job
@@ -80,24 +80,32 @@ def refresh_monthly_summary(
 
     An invoice is taken to be posted with all its lines. A late one changes the month that it is dated in; other
     months are not rewritten. How far the summary reaches is published together with it, so a repeated refresh
-    finds nothing to add.
+    finds nothing to add. More invoices may yet come with the very time that it reaches, so that instant is read
+    again, less the invoices in ``taken_at_reach``.
     """
     recorded = output.progress.get("posted_before")
     reach = datetime.fromisoformat(recorded) if recorded else None
+    pending, no_ids = invoices, invoices.select("invoice_id").limit(0)
     if reach:
-        invoices = invoices.where(F.col("posted_at") >= local_time(reach))
+        taken = output.read("taken_at_reach", default=no_ids)
+        pending = invoices.where(F.col("posted_at") >= local_time(reach)).join(taken, "invoice_id", "left_anti")
     if until is None:
-        latest = invoices.agg(F.max("posted_at")).first()[0]
-        until = latest + timedelta(microseconds=1) if latest else datetime.min
-    if reach and until <= reach:
+        latest = pending.agg(F.max("posted_at")).first()[0]
+        is_current, until = latest is None, latest or datetime.min
+        at_new_reach = invoices.where(F.col("posted_at") == local_time(until)).select("invoice_id")
+    else:
+        is_current, at_new_reach = until <= (reach or datetime.min), no_ids
+        pending = pending.where(F.col("posted_at") < local_time(until))
+    if reach and is_current:
         return
-    posted = invoices.where(F.col("posted_at") < local_time(until)).select("invoice_id", "invoice_date")
+    posted = pending.select("invoice_id", "invoice_date")
     if reach:
         posted = broadcast_if_small(pin(posted))
-        added = monthly_measures(posted, lookup(lines, posted, ["invoice_id"], "left_semi"))
-        changed = add_to_months(output.read("monthly_summary"), added)
+        own_lines = lookup(lines.where(near_keys(posted, "invoice_id")), posted, ["invoice_id"], "left_semi")
+        changed = add_to_months(output.read("monthly_summary"), monthly_measures(posted, own_lines))
     else:
         changed = monthly_measures(posted, lines)
     with output.next_version() as draft:
         draft.upsert("monthly_summary", changed, ["invoice_month"])
+        draft.replace("taken_at_reach", at_new_reach)
         draft.progress["posted_before"] = until.isoformat()

@@ -41,6 +41,7 @@ def stored(spark, output_dir):
     [
         "customers_bulk_load",
         "customers_delimited_round_trip",
+        "customers_consolidate",
         "customers_insert",
         "hotel_delete_set_null",
         "hotel_load",
@@ -140,6 +141,17 @@ def test_a_refresh_writes_only_the_months_with_new_lines(spark, run, output_dir,
     assert_same_rows(last_written.select("invoice_month"), [(may,)])
 
 
+def test_an_invoice_posted_at_the_very_time_that_the_summary_reaches_is_counted_once(run, tmp_path):
+    may = date(2016, 5, 1)
+    for key in (1, 2, 3):
+        add_file(tmp_path, "invoices", [{"invoice_id": key, "invoice_date": may, "posted_at": datetime(2016, 8, 1)}])
+        add_file(tmp_path, "invoice_lines", [{"invoice_id": key, "quantity": 1, "unit_price": 10}])
+        with stopped_at_publication(published=key == 3):
+            run("monthly_sales_refresh", str(tmp_path))
+        summary = run("monthly_sales_refresh", str(tmp_path))
+        assert tuples(summary.select("invoice_month", "line_count", "total_amount")) == [(may, key, 10 * key)]
+
+
 def test_one_month_of_sales_detail_is_read_without_the_others(run):
     july = run("sales_detail_table").where("invoice_month = DATE '2015-07-01'")
     assert "2015-07-01" in plan_of(july).split("PartitionFilters")[1].split("PushedFilters")[0]
