@@ -1,11 +1,28 @@
-"""Applying a stream to an output folder exactly once."""
+"""Applying a stream to an output folder exactly once, at a cost that follows the batch and not the stored tables."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import name_key
+from tallyhouse.operators.joins import broadcast_if_small, near_keys
 from tallyhouse.sources.output import Draft, Output
 from tallyhouse.sources.tables import empty_table
+from tallyhouse.workspace import pin
+
+NAME_HASH = "name_hash"
+
+
+def stored_for(batch: DataFrame, key: str, output: Output, table: str) -> DataFrame:
+    """The rows of a stored ``table`` whose integer ``key`` occurs in ``batch``. Files without such rows are skipped."""
+    keys = pin(batch.select(key).distinct())
+    return output.read(table, where=near_keys(keys, key)).join(broadcast_if_small(keys), key, "left_semi")
+
+
+def with_name_hash(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``NAME_HASH``. A table stored in its order can be searched by ``name`` through ``stored_for``."""
+    return rows.withColumn(NAME_HASH, F.xxhash64(name_key(name)))
 
 
 def apply_stream(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import name_key
 from tallyhouse.operators.changes import next_free_key
 from tallyhouse.operators.merge import merge, with_previous_id
+from tallyhouse.operators.numbering import sorted_in_ranges
 from tallyhouse.plans.customers.maintenance import (
     CUSTOMER_COLUMNS,
     CUSTOMER_DETAILS,
@@ -17,9 +18,13 @@ from tallyhouse.plans.customers.maintenance import (
 from tallyhouse.registry import job
 from tallyhouse.sources.output import Draft, Output
 from tallyhouse.sources.tables import empty_table, load, load_stream
-from tallyhouse.streaming.batches import apply_stream
+from tallyhouse.streaming.batches import NAME_HASH, apply_stream, stored_for, with_name_hash
+from tallyhouse.workspace import pin
 
 FIRST_STREAMED_ID = "first_streamed_customer_id"
+STREAMED_VERSION = "last_streamed_version"
+
+_STORED_ORDER = (NAME_HASH, "customer_id")
 
 
 @job
@@ -34,7 +39,8 @@ def stream_customers_merge(
 
     Each row remembers the ``sent_at`` and ``change_id`` of the message that last wrote it, and yields only to a
     later one. So late and redelivered messages do no harm, and the values are those of merging all at once.
-    After the first batch only changed rows are written. Messages without a name go to ``rejected_messages``.
+    After the first batch only the rows of its names are read and written. Messages without a name go to
+    ``rejected_messages``.
     """
     feed = load_stream(spark, data_dir, "customer_feed", files_per_batch)
     no_messages = empty_table(spark, feed.schema).select(*FEED_ORDER)
@@ -45,10 +51,17 @@ def stream_customers_merge(
         return stored.unionByName(no_messages, allowMissingColumns=True)
 
     def merge_messages(batch: DataFrame, draft: Draft) -> None:
+        messages = with_name_hash(batch.where(has_name()), "customer_name")
+        # After any other job has written to the folder, the table is laid out for searching again.
+        is_searchable = output.progress.get(STREAMED_VERSION) == output.version
+        if is_searchable:
+            target = pin(stored_for(messages, NAME_HASH, output, CUSTOMERS))
+        else:
+            target = with_name_hash(customers(), "customer_name")
         incoming, applied = (F.struct(*[f"{side}.{name}" for name in FEED_ORDER]) for side in ("source", "old"))
         merged = merge(
-            customers(),
-            batch.where(has_name()),
+            target,
+            messages,
             on=name_key("customer_name"),
             key="customer_id",
             update=[*CUSTOMER_DETAILS, *FEED_ORDER],
@@ -56,8 +69,11 @@ def stream_customers_merge(
             update_if=incoming > applied,
             first_key=output.progress.get(NEXT_ID),
         )
-        written = merged.changed_rows() if CUSTOMERS in output.tables else merged.table()
-        draft.upsert(CUSTOMERS, written, ["customer_id"])
+        if is_searchable:
+            draft.upsert(CUSTOMERS, merged.changed_rows(), ["customer_id"], sort_by=_STORED_ORDER)
+        else:
+            draft.replace(CUSTOMERS, sorted_in_ranges(merged.table(), _STORED_ORDER))
+        draft.progress[STREAMED_VERSION] = output.version + 1
         draft.upsert("rejected_messages", batch.where(~has_name()).distinct(), ["change_id"])
         draft.progress.setdefault(FIRST_STREAMED_ID, merged.new_keys.start)
         draft.progress[NEXT_ID] = merged.new_keys.stop

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import name_key
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.catalogue.xml_import import DELIVERY_ORDER, ParsedItems
 from tallyhouse.plans.catalogue.xml_layout import ITEM_FIELDS
 from tallyhouse.registry import job
@@ -12,8 +11,7 @@ from tallyhouse.sources.deliveries import LOADED_FILES, distinct_deliveries, not
 from tallyhouse.sources.output import Draft, Output
 from tallyhouse.sources.schemas import ID, INT, SCHEMAS, TEXT, TIME, schema_of
 from tallyhouse.sources.tables import empty_table, load_stream
-from tallyhouse.streaming.batches import apply_stream
-from tallyhouse.workspace import pin
+from tallyhouse.streaming.batches import NAME_HASH, apply_stream, stored_for, with_name_hash
 
 _LATEST_ITEM = schema_of(
     name_key=TEXT,
@@ -41,13 +39,14 @@ def stream_items_xml_feed(
     output = Output.for_job(spark, "item-stream", output_dir)
 
     def take_files(batch: DataFrame, draft: Draft) -> None:
-        parsed = ParsedItems.of(not_yet_loaded(distinct_deliveries(batch, "xml"), output)).pinned()
+        parsed = ParsedItems.of(distinct_deliveries(not_yet_loaded(batch, output), "xml")).pinned()
         seen = {"name_key": name_key("stock_item_name"), "times_seen": F.lit(1)}
         items = parsed.accepted().withColumns(seen).select(*_LATEST_ITEM.names)
         if "latest_items" in output.tables:
-            names = broadcast_if_small(pin(items.select("name_key").distinct()))
-            items = items.unionByName(output.read("latest_items").join(names, "name_key", "left_semi"))
-        draft.upsert("latest_items", _latest_per_name(items), ["name_key"])
+            earlier = stored_for(with_name_hash(items, "name_key"), NAME_HASH, output, "latest_items")
+            items = items.unionByName(earlier.drop(NAME_HASH))
+        latest = with_name_hash(_latest_per_name(items), "name_key")
+        draft.upsert("latest_items", latest, ["name_key"], sort_by=[NAME_HASH])
         draft.append("rejected_deliveries", parsed.rejected())
         draft.append(LOADED_FILES, parsed.files())
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import near_keys
 from tallyhouse.plans.sales.facts import add_to_months, as_monthly_report, monthly_measures
 from tallyhouse.plans.sales.salespeople import last_sales
 from tallyhouse.registry import job
 from tallyhouse.sources.output import Draft, Output
 from tallyhouse.sources.schemas import DATE, ID, INT, schema_of
 from tallyhouse.sources.tables import empty_table, load, load_stream
-from tallyhouse.streaming.batches import apply_stream
+from tallyhouse.streaming.batches import apply_stream, stored_for
 from tallyhouse.workspace import pin
 
 _ORDER = schema_of(order_id=ID, customer_id=ID, order_date=DATE)
@@ -28,8 +28,8 @@ def stream_monthly_sales(
 ) -> DataFrame:
     """Keep ``monthly_summary`` current while invoice lines arrive, and return it as the monthly sales report.
 
-    The stored sums are the only state, so a line counts however late it comes. A batch rewrites only the months
-    that it adds to.
+    The stored sums are the only state, so a line counts however late it comes. A batch reads only the invoices
+    near its own, and rewrites only the months that it adds to.
     """
     invoices = load(spark, data_dir, "invoices")
     lines = load_stream(spark, data_dir, "invoice_lines", files_per_batch)
@@ -38,7 +38,8 @@ def stream_monthly_sales(
 
     def add_lines(batch: DataFrame, draft: Draft) -> None:
         stored = output.read("monthly_summary", default=no_months)
-        draft.upsert("monthly_summary", add_to_months(stored, monthly_measures(invoices, batch)), ["invoice_month"])
+        added = monthly_measures(invoices.where(near_keys(batch, "invoice_id")), batch)
+        draft.upsert("monthly_summary", add_to_months(stored, added), ["invoice_month"])
 
     apply_stream(lines, output, add_lines, every)
     return as_monthly_report(output.read("monthly_summary", default=no_months))
@@ -78,8 +79,8 @@ def stream_order_invoice_match(
     """Match arriving orders with arriving invoices dated up to ``within_days`` later, and list every order.
 
     An order without a match has one row with a null invoice. Either side may come first, by any margin, so no
-    watermark could close a join. Instead ``orders`` and ``matches`` are only ever appended to, and an invoice
-    stays in ``waiting_invoices`` until its order has come.
+    watermark could close a join. Instead ``orders``, ``matches`` and ``early_invoices``, which came before their
+    order, are only ever appended to, and a batch looks up just its own order ids in them.
     """
     orders = load_stream(spark, data_dir, "sales_orders", files_per_batch).select(*_ORDER.names)
     invoices = load_stream(spark, data_dir, "invoices", files_per_batch).select(*_INVOICE.names)
@@ -90,19 +91,23 @@ def stream_order_invoice_match(
     def match_arrivals(batch: DataFrame, draft: Draft) -> None:
         new_orders = batch.where(F.col("invoice_id").isNull()).select(*_ORDER.names)
         new_invoices = batch.where(F.col("invoice_id").isNotNull()).select(*_INVOICE.names)
-        undecided = output.read("waiting_invoices", default=no_invoices).unionByName(new_invoices)
-        known_orders = new_orders
+        known_orders, undecided = new_orders, new_invoices
         if "orders" in output.tables:
-            wanted = broadcast_if_small(pin(undecided.select("order_id").distinct()))
-            known_orders = known_orders.unionByName(output.read("orders").join(wanted, "order_id", "left_semi"))
+            known_orders = known_orders.unionByName(stored_for(new_invoices, "order_id", output, "orders"))
+            undecided = undecided.unionByName(stored_for(new_orders, "order_id", output, "early_invoices"))
         days = F.datediff("invoice_date", "order_date").alias("days_to_invoice")
         tried = pin(undecided.join(known_orders, "order_id", "left").select("*", days))
         draft.append("orders", new_orders)
         draft.append("matches", tried.where(F.col("days_to_invoice").between(0, within_days)).select(*_MATCH.names))
-        draft.replace("waiting_invoices", tried.where(F.col("days_to_invoice").isNull()).select(*_INVOICE.names))
+        draft.append("early_invoices", tried.where(F.col("days_to_invoice").isNull()).select(*_INVOICE.names))
 
     apply_stream(arrivals, output, match_arrivals, every)
     matches = output.read("matches", default=no_matches)
     matched = matches.select("order_id").distinct()
     unmatched = output.read("orders", default=no_orders).join(matched, "order_id", "left_anti")
     return matches.unionByName(unmatched, allowMissingColumns=True)
+
+
+def waiting_invoices(output: Output) -> DataFrame:
+    """The invoices that ``stream_order_invoice_match`` has taken, but whose order has still not come."""
+    return output.read("early_invoices").join(output.read("orders"), "order_id", "left_anti")

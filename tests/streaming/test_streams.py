@@ -17,6 +17,7 @@ from tallyhouse.streaming.sales import (
     stream_last_sale_per_salesperson,
     stream_monthly_sales,
     stream_order_invoice_match,
+    waiting_invoices,
 )
 from tests.awkward_tables import awkward_tables
 from tests.plans.item_documents import key_of, read_deliveries, winners
@@ -104,9 +105,10 @@ def test_an_invoice_waits_for_its_order(spark, data_dir, output_dir):
     day = date(2016, 1, 1)
     write_tables(data_dir, invoices=[{"invoice_id": 7, "order_id": 1, "invoice_date": date(2016, 1, 31)}])
     assert tuples(stream_order_invoice_match(spark, data_dir, output_dir=output_dir)) == []
+    assert waiting_invoices(Output(spark, output_dir)).count() == 1
     add_file(data_dir, "sales_orders", [{"order_id": 1, "customer_id": 5, "order_date": day}])
     assert tuples(stream_order_invoice_match(spark, data_dir, output_dir=output_dir)) == [(1, 7, 5, day, 30)]
-    assert Output(spark, output_dir).read("waiting_invoices").isEmpty()
+    assert waiting_invoices(Output(spark, output_dir)).isEmpty()
 
 
 @pytest.mark.parametrize("batches_taken", [1, 5])
