@@ -3,13 +3,18 @@
 They are SQL functions, not Python ones: Spark inlines them, and turns a call per row into one join.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import line_amount
 from tallyhouse.operators.series import SERIES_SQL
-from tallyhouse.plans.customers.purchases import customer_invoice_totals, mean_line_amounts, ordered_item_names
+from tallyhouse.plans.customers.purchases import mean_line_amounts, ordered_item_names
+from tallyhouse.plans.sales.facts import invoices_and_lines, sold_lines
 from tallyhouse.plans.sales.invoices import largest_invoice_customer
 from tallyhouse.registry import job
-from tallyhouse.sources.tables import register_tables
+from tallyhouse.sources.tables import load, register_tables
 
 _SERIES_REQUEST = "(SELECT first_time AS _start, end_time AS _end, part AS _part, increment AS _increment)"
 
@@ -26,8 +31,12 @@ _FUNCTIONS = (
     """,
     """
     invoice_totals(customer BIGINT) RETURNS TABLE (customer_id BIGINT, invoice_id BIGINT, invoice_total DECIMAL(38,2))
-    COMMENT 'The total of each invoice of a known customer.'
+    COMMENT 'The total of each invoice of a customer. An unknown customer is an error.'
     RETURN SELECT customer_id, invoice_id, invoice_total FROM tallyhouse_invoice_totals WHERE customer_id = customer
+        UNION ALL
+        SELECT NULL, NULL, NULL
+        FROM (SELECT count(*) AS found FROM tallyhouse_customers WHERE customer_id = customer)
+        WHERE assert_true(found > 0, format_string('Customer not found: customer_id = %d', customer)) IS NOT NULL
     """,
     """
     ordered_items(customer BIGINT) RETURNS TABLE (stock_item_name STRING)
@@ -36,6 +45,41 @@ _FUNCTIONS = (
     """,
 )
 
+_ACCOUNT_SUMMARY = """
+WITH invoiced AS (
+    SELECT account.customer_id, count(*) AS invoice_count, sum(invoice_total) AS invoiced_amount
+    FROM tallyhouse_customers AS account, LATERAL invoice_totals(account.customer_id)
+    GROUP BY ALL
+), ordered AS (
+    SELECT customer_id, count(*) AS item_name_count
+    FROM tallyhouse_customers, LATERAL ordered_items(customer_id)
+    GROUP BY ALL
+), years AS (
+    SELECT customer_id, count(*) AS account_years, max(series_date) AS account_year_start
+    FROM tallyhouse_customers, LATERAL date_series(coalesce(account_opened_date, :until), :until, 'year')
+    GROUP BY ALL
+)
+SELECT customer_id, customer_name, coalesce(invoice_count, 0) AS invoice_count, invoiced_amount,
+    mean_line_amount(customer_id) AS mean_line_amount,
+    coalesce(item_name_count, 0) AS item_name_count,
+    customer_id <=> largest_invoice_customer_id() AS has_largest_invoice,
+    coalesce(account_years, 0) AS account_years, account_year_start
+FROM tallyhouse_customers
+LEFT JOIN invoiced USING (customer_id)
+LEFT JOIN ordered USING (customer_id)
+LEFT JOIN years USING (customer_id)
+"""
+
+
+@job
+def customer_account_summary(spark: SparkSession, data_dir: str, until: date = date(2017, 1, 1)) -> DataFrame:
+    """Every customer's invoices, mean order line, range of items and years as a customer, from the SQL functions.
+
+    Account years start on the opening date and its anniversaries before ``until``.
+    """
+    register_routines(spark, data_dir)
+    return spark.sql(_ACCOUNT_SUMMARY, args={"until": until})
+
 
 @job
 def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
@@ -53,7 +97,10 @@ def register_routines(spark: SparkSession, data_dir: str) -> None:
     """
     largest_invoice_customer(spark, data_dir).createOrReplaceTempView("tallyhouse_largest_invoice")
     mean_line_amounts(spark, data_dir).createOrReplaceTempView("tallyhouse_mean_line_amounts")
-    customer_invoice_totals(spark, data_dir).createOrReplaceTempView("tallyhouse_invoice_totals")
+    load(spark, data_dir, "customer_accounts").createOrReplaceTempView("tallyhouse_customers")
+    # Lines meet their invoice before they are summed, so that a call for one customer sums only that customer's.
+    by_invoice = sold_lines(*invoices_and_lines(spark, data_dir)).groupBy("customer_id", "invoice_id")
+    by_invoice.agg(F.sum(line_amount()).alias("invoice_total")).createOrReplaceTempView("tallyhouse_invoice_totals")
     ordered_item_names(spark, data_dir).createOrReplaceTempView("tallyhouse_ordered_items")
     for definition in _FUNCTIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

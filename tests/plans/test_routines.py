@@ -61,6 +61,13 @@ def test_an_unknown_customer(spark, awkward_dir, caplog):
     assert "Customer not found: customer_id = 61" in caplog.text
     assert tuples(purchases.customer_mean_line_amount(spark, awkward_dir, 777)) == [(777, None)]
     assert tuples(spark.sql("SELECT mean_line_amount(777), mean_line_amount(NULL)")) == [(None, None)]
+    with pytest.raises(PySparkException, match="Customer not found: customer_id = 61"):
+        spark.sql("SELECT * FROM invoice_totals(61)").collect()
+
+
+def test_one_customers_lines_are_picked_before_they_are_summed(spark):
+    plan = plan_of(spark.sql("SELECT * FROM invoice_totals(2)"))
+    assert plan.index("partial_sum") < plan.index("Join") < plan.index("EqualTo(customer_id,2)")
 
 
 def test_a_date_series_on_its_own(spark):
