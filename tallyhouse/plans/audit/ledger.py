@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import name_key
-from tallyhouse.operators.integrity import sharing_a_value, without_parent
+from tallyhouse.operators.integrity import sharing_a_value
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import load
+from tallyhouse.workspace import pin
 
 # For each table, the columns that hold another table's key.
 FOREIGN_KEYS = {
@@ -34,25 +36,33 @@ BUSINESS_NAMES = {"customer_accounts": "customer_name", "stock_items": "stock_it
 
 @job
 def ledger_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every id that points to no row, and every customer or item whose name another one shares."""
+    """Every id that points to no row, and every customer or item whose name another one shares.
+
+    Only the distinct ids are shuffled to meet the keys. The few that dangle are then brought to the rows.
+    """
     tables = {name: load(spark, data_dir, name) for name in FOREIGN_KEYS}
     key_of = {name: rows.columns[0] for name, rows in tables.items()}
 
-    def finding(offenders: DataFrame, table: str, column: str, rule: str, missing_id: Column) -> DataFrame:
-        return offenders.select(
-            F.lit(table).alias("table_name"),
-            F.col(key_of[table]).alias("row_id"),
-            F.lit(column).alias("column_name"),
-            F.lit(rule).alias("rule"),
-            missing_id.cast("bigint").alias("missing_id"),
-        )
-
-    findings = []
-    for table, parents in FOREIGN_KEYS.items():
-        for column, parent in parents.items():
-            orphans = without_parent(tables[table], column, tables[parent].select(key_of[parent]), keys_repeat=False)
-            findings.append(finding(orphans, table, column, "foreign_key", F.col(column)))
+    def number_of(table: str) -> Column:
+        return F.lit(list(tables).index(table)).alias("parent")
+
+    def identity(table: str) -> list[Column]:
+        return [F.lit(table).alias("table_name"), F.col(key_of[table]).alias("row_id")]
+
+    def references_of(table: str) -> DataFrame:
+        each = [
+            F.struct(F.lit(column).alias("column_name"), number_of(parent), F.col(column).alias("missing_id"))
+            for column, parent in FOREIGN_KEYS[table].items()
+        ]
+        return tables[table].select(*identity(table), F.inline(F.array(*each))).dropna(subset="missing_id")
+
+    references = reduce(DataFrame.union, [references_of(table) for table in tables if FOREIGN_KEYS[table]])
+    keys = reduce(DataFrame.union, [rows.select(number_of(name), key_of[name]) for name, rows in tables.items()])
+    target = ["parent", "missing_id"]
+    dangling = pin(references.select(*target).distinct().join(keys.toDF(*target), target, "left_anti"))
+    orphans = references.join(broadcast_if_small(dangling), target, "left_semi")
+    findings = orphans.select("table_name", "row_id", "column_name", F.lit("foreign_key").alias("rule"), "missing_id")
     for table, column in BUSINESS_NAMES.items():
         namesakes = sharing_a_value(tables[table], name_key(column), key_of[table])
-        findings.append(finding(namesakes, table, column, "unique", F.lit(None)))
-    return reduce(DataFrame.union, findings)
+        findings = findings.union(namesakes.select(*identity(table), F.lit(column), F.lit("unique"), F.lit(None)))
+    return findings

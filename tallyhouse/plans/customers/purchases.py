@@ -19,28 +19,18 @@ logger = logging.getLogger(__name__)
 
 
 @job
-def customer_lowest_prices(spark: SparkSession, data_dir: str, levels: int = 2, highest: bool = False) -> DataFrame:
-    """All items that each customer bought at their lowest, or ``highest``, price levels.
+def customer_lowest_prices(spark: SparkSession, data_dir: str, levels: int = 2) -> DataFrame:
+    """All items that each customer bought at their lowest price levels.
 
     A missing price is a level, and the lowest. The date is that of the item's last purchase at any price.
     """
-    sold = sold_lines(*invoices_and_lines(spark, data_dir))
+    return _at_price_levels(spark, data_dir, levels, highest=False)
 
-    def purchase_at(level: int) -> Column:
-        """The level and its price, or nulls for an item that was never bought at it."""
-        is_at = F.col("price_level") == level
-        return F.struct(*[F.max(F.when(is_at, F.col(name))).alias(name) for name in ("price_level", "unit_price")])
 
-    purchases = F.array(*map(purchase_at, range(1, levels + 1)))
-    return (
-        with_top_levels(sold, ["customer_id"], "unit_price", levels, "price_level", descending=highest)
-        .groupBy("customer_id", "stock_item_id")
-        .agg(F.max("invoice_date").alias("last_purchase_date"), F.inline(purchases))
-        .where(F.col("price_level").isNotNull())
-        .join(customer_names(spark, data_dir), "customer_id")
-        .select("customer_id", "customer_name", "stock_item_id", "unit_price", "price_level", "last_purchase_date")
-        .orderBy("customer_id", "unit_price", "stock_item_id")
-    )
+@job
+def customer_highest_prices(spark: SparkSession, data_dir: str, levels: int = 2) -> DataFrame:
+    """All items that each customer bought at their highest price levels, by the rules of ``customer_lowest_prices``."""
+    return _at_price_levels(spark, data_dir, levels, highest=True)
 
 
 @job
@@ -152,6 +142,31 @@ def ordered_item_names(spark: SparkSession, data_dir: str, customer_id: int | No
     return ordered.where("NOT is_shared").select(*merged.columns).union(merged)
 
 
+def _at_price_levels(spark: SparkSession, data_dir: str, levels: int, highest: bool) -> DataFrame:
+    """The lines are read once, and condensed to one row per customer, item and price before anything is ranked."""
+    bought = pin(
+        sold_lines(*invoices_and_lines(spark, data_dir))
+        .groupBy("customer_id", "stock_item_id", "unit_price")
+        .agg(F.max("invoice_date").alias("invoice_date"))
+    )
+
+    def purchase_at(level: int) -> Column:
+        """The level and its price, or nulls for an item that was never bought at it."""
+        is_at = F.col("price_level") == level
+        return F.struct(*[F.max(F.when(is_at, F.col(name))).alias(name) for name in ("price_level", "unit_price")])
+
+    purchases = F.array(*map(purchase_at, range(1, levels + 1)))
+    return (
+        with_top_levels(bought, ["customer_id"], "unit_price", levels, "price_level", descending=highest)
+        .groupBy("customer_id", "stock_item_id")
+        .agg(F.max("invoice_date").alias("last_purchase_date"), F.inline(purchases))
+        .where(F.col("price_level").isNotNull())
+        .join(customer_names(spark, data_dir), "customer_id")
+        .select("customer_id", "customer_name", "stock_item_id", "unit_price", "price_level", "last_purchase_date")
+        .orderBy("customer_id", "unit_price", "stock_item_id")
+    )
+
+
 def _orders_and_lines(spark: SparkSession, data_dir: str, customer_id: int | None) -> tuple[DataFrame, DataFrame]:
     orders, lines = load(spark, data_dir, "sales_orders"), load(spark, data_dir, "order_lines")
     return (orders, lines) if customer_id is None else _of_one_customer(orders, lines, "order_id", customer_id)

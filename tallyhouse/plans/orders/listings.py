@@ -27,13 +27,16 @@ def order_calendar(
     quantity_above: int = LARGE_QUANTITY,
     locale: str = "ru",
     chronological: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Dear or large lines of picked orders, with date labels, quarter, third of the year and customer.
 
     Sorted by quarter, third and the long date as text. A ``chronological`` report shows dates as ``dd.MM.yyyy``
-    and sorts them as dates.
+    and sorts them as dates. A ``distinct`` one has a row per order instead of per line.
     """
     lines, order = _calendar_lines(spark, data_dir, price_above, quantity_above, locale, chronological)
+    if distinct:
+        lines, order = lines.drop("order_line_id").distinct(), [*order[:-1], "order_id"]
     return lines.orderBy(*order).drop("order_date")
 
 

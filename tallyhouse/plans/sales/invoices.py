@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time, month_end, month_start, try_add_days
 from tallyhouse.functions.money import line_amount
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.periods import with_running_total
 from tallyhouse.plans.names import customer_names, salesperson_names
 from tallyhouse.plans.orders.picking import picked_orders
 from tallyhouse.plans.sales.facts import invoice_totals, invoices_and_lines, totalled_invoices
 from tallyhouse.registry import job
 from tallyhouse.sources.tables import load
+from tallyhouse.workspace import pin
 
 LEDGER_CLOSE = datetime(2017, 1, 1)
 
@@ -24,13 +25,17 @@ def large_invoices(spark: SparkSession, data_dir: str, threshold: Decimal = Deci
     """The invoices strictly above ``threshold``, largest first, with the value picked for their order.
 
     ``picked_total`` is null unless the whole order has been picked. Invoices of one order each show all of it.
+    Large invoices are few, so they are found first, and only their orders' lines are summed.
     """
-    large = totalled_invoices(*invoices_and_lines(spark, data_dir)).where(F.col("invoice_total") > threshold)
+    invoices, lines = invoices_and_lines(spark, data_dir)
+    invoices = invoices.select("invoice_id", "order_id", "salesperson_person_id", "invoice_date")
+    large = pin(totalled_invoices(invoices, lines).where(F.col("invoice_total") > threshold))
+    wanted = broadcast_if_small(large.select("order_id"))
     picked_totals = (
-        load(spark, data_dir, "order_lines")
+        lookup(load(spark, data_dir, "order_lines"), wanted, ["order_id"], "left_semi")
         .groupBy("order_id")
         .agg(F.sum(line_amount("picked_quantity")).alias("picked_total"))
-        .join(picked_orders(spark, data_dir).select("order_id"), "order_id")
+        .join(picked_orders(spark, data_dir).select("order_id").join(wanted, "order_id", "left_semi"), "order_id")
     )
     return (
         lookup(large, picked_totals, ["order_id"])
@@ -77,14 +82,20 @@ def running_total_by_invoice(spark: SparkSession, data_dir: str, since: date = d
 
 
 @job
-def invoice_date_shifts(spark: SparkSession, data_dir: str, now: datetime | None = LEDGER_CLOSE) -> DataFrame:
+def invoice_date_shifts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Every invoice's month bounds, follow-up dates and due date, and whether it was past due at ``now``.
 
-    The report is drawn up for the close of the ledger; pass ``now=None`` for the current local time.
+    ``now`` defaults to the current local time.
     """
     return shift_invoice_dates(load(spark, data_dir, "invoices"), load(spark, data_dir, "customer_accounts"), now)
 
 
+@job
+def invoice_date_shifts_at_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``invoice_date_shifts`` as of the close of the ledger, which gives the same report on any day."""
+    return invoice_date_shifts(spark, data_dir, now=LEDGER_CLOSE)
+
+
 def shift_invoice_dates(invoices: DataFrame, customers: DataFrame, now: datetime | None = None) -> DataFrame:
     """The dates that follow from each invoice's own. ``now`` defaults to the current local time.
 
@@ -104,5 +115,6 @@ def shift_invoice_dates(invoices: DataFrame, customers: DataFrame, now: datetime
 
 
 def _with_running_total(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    totalled = totalled_invoices(invoices, lines).withColumn("month_end", month_end("invoice_date"))
-    return with_running_total(totalled, "month_end", "invoice_total", "running_total")
+    """The invoices' totals are pinned, since both the months' sums and the report's rows come from them."""
+    dated = invoices.select("invoice_id", "customer_id", "invoice_date", month_end("invoice_date").alias("month_end"))
+    return with_running_total(pin(totalled_invoices(dated, lines)), "month_end", "invoice_total", "running_total")

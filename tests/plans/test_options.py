@@ -1,6 +1,6 @@
 """The jobs' keyword arguments, and the session settings that must not change a result."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -19,11 +19,9 @@ JOBS = all_jobs()
         ("slow_movers_filled", {"include_last": True}, "month < last", "month <= last"),
         ("monthly_sales_above", {"threshold": 0}, "4600000", "0"),
         ("monthly_best_sellers", {"year": 2015}, "2016", "2015"),
-        ("customer_lowest_prices", {"highest": True}, "unit_price NULLS FIRST)", "unit_price DESC NULLS LAST)"),
+        ("customer_highest_prices", {"levels": 3}, "price_level <= 2", "price_level <= 3"),
         ("customer_addresses", {"anywhere": True}, "starts_with", "contains"),
         ("order_calendar_page", {"offset": 5, "size": 2}, "1001 AND 1100", "6 AND 7"),
-        ("invoice_date_shifts", {"now": None}, "DATE '2017-01-01'", "current_date"),
-        ("invoice_date_shifts", {"now": datetime(2016, 3, 1, 23)}, "2017-01-01", "2016-03-01"),
         ("hotel_staff_lookup", {"last_name": "night PORTER  "}, "velmorin", "night porter"),
         ("items_with_tag", {"tag": "2.5"}, "vintage", "2.5"),
     ],
@@ -36,8 +34,14 @@ def test_an_option_changes_the_result_as_it_would_change_the_sql(
     assert_matches_sql(JOBS[name](spark, awkward_dir, **options), awkward_dir, sql.replace(default_sql, changed_sql))
 
 
+@pytest.mark.parametrize(("now", "today"), [((), "current_date"), ((datetime(2016, 3, 1, 23),), "DATE '2016-03-01'")])
+def test_due_dates_are_compared_with_the_current_time_unless_another_is_given(spark, awkward_dir, now, today):
+    sql = plain_sql(JOBS["invoice_date_shifts_at_close"]).replace("DATE '2017-01-01'", today)
+    assert_matches_sql(JOBS["invoice_date_shifts"](spark, awkward_dir, *now), awkward_dir, sql)
+
+
 @pytest.mark.parametrize(
-    "name", ["invoice_date_shifts", "daily_picking_backlog", "monthly_sales_refresh", "purchases_matrix_cells"]
+    "name", ["invoice_date_shifts_at_close", "daily_picking_backlog", "monthly_sales_refresh", "purchases_matrix_cells"]
 )
 def test_the_sessions_time_zone_does_not_matter(spark, awkward_dir, name):
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
@@ -45,7 +49,17 @@ def test_the_sessions_time_zone_does_not_matter(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["customers_merge", "customer_lowest_prices", "last_sale_per_salesperson", "monthly_sales_refresh"]
+    "name",
+    [
+        "customers_bulk_load",
+        "customers_consolidate",
+        "customers_merge",
+        "customer_lowest_prices",
+        "large_invoices",
+        "last_sale_per_salesperson",
+        "ledger_integrity_audit",
+        "monthly_sales_refresh",
+    ],
 )
 def test_a_selection_too_large_to_broadcast_is_shuffled_instead(spark, awkward_dir, name):
     with settings(spark, {BROADCAST_BOUND_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -58,6 +72,18 @@ def test_distinct_lists_drop_the_line(spark, awkward_dir, name):
     assert_same_rows(JOBS[name](spark, awkward_dir, distinct=True), list({row[1:] for row in per_line}))
 
 
+def test_a_distinct_calendar_has_one_row_per_order(spark, tmp_path):
+    order = {"order_id": 7, "customer_id": 1, "order_date": date(2016, 5, 3), "picking_completed_when": datetime.max}
+    data_dir = write_tables(
+        tmp_path,
+        customer_accounts=[{"customer_id": 1, "customer_name": "Ann"}],
+        sales_orders=[order, order | {"order_id": 8}],
+        order_lines=[{"order_id": key, "quantity": units} for key, units in [(7, 21), (7, 30), (8, 20)]],
+    )
+    calendar = JOBS["order_calendar"](spark, data_dir, locale="en", chronological=True, distinct=True)
+    assert tuples(calendar) == [(7, "03.05.2016", "May", 2, 2, "Ann")]
+
+
 def test_a_chronological_calendar_is_sorted_by_date(spark, awkward_dir):
     rows = JOBS["order_calendar"](spark, awkward_dir, chronological=True, locale="en").collect()
     order = [(row.order_quarter, row.year_third, datetime.strptime(row.order_date_text, "%d.%m.%Y")) for row in rows]
