@@ -20,9 +20,10 @@ CLOSED_BY_SIBLING["tr"] = {"td", "th", "tr"}
 
 # Words in a class, id or role that mark an element as page furniture.
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 
 # A container is credited with this share of the text in a container within it.
@@ -40,6 +41,8 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,9})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# What differs from page to page in a name such as "post-17" or "node4711".
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 # Class names that state a condition or a topic rather than what an element is.
 _INCIDENTAL = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
 
@@ -95,9 +98,10 @@ class Page:
         # Every page has a body, so that path says nothing about a page with a better container.
         shared = (path for path in host_paths if path in by_path and path != _path(self._root))
         chosen = by_path.get(next(shared, None) or self.best_path(), [])
-        if chosen and not chosen[0].names and chosen[0].tag != "section":
-            chosen = [max(chosen, key=_merit)]  # nothing says that nameless siblings belong together
-        inside = set(chosen)
+        best = max(chosen, key=_merit, default=None)
+        # Several containers on one path are parts of one text if they are sections, or have the very same name.
+        inside = {other for other in chosen if other.names == best.names and (best.names or best.tag == "section")}
+        inside.add(best)
         for candidate in self._candidates[1:]:
             if candidate.parent.container in inside:
                 inside.add(candidate)
@@ -157,7 +161,8 @@ class Page:
             element.is_dropped = parent.is_dropped or element.is_furniture and not is_wrapper
             element.container = parent.container
             if element.tag in CONTAINERS and not element.is_dropped and parent.container.tag != "article":
-                element.steps = (*parent.container.steps[1 - PATH_STEPS :], element.tag + element.names)
+                step = element.tag + _SERIAL_NUMBER.sub("", element.names)
+                element.steps = (*parent.container.steps[1 - PATH_STEPS :], step)
                 element.container = element
                 yield element
 
@@ -182,7 +187,7 @@ def _decode_references(markup: str) -> str:
 
 
 def _events(html: str) -> Iterator[tuple[bool, str, str]]:
-    """(is an end tag, tag, attributes) for each tag and (False, "", text) for each text; no comments or raw elements."""
+    """(is an end tag, tag, attributes) per tag and (False, "", text) per text; no comments or raw elements."""
     at = 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
@@ -198,7 +203,7 @@ def _events(html: str) -> Iterator[tuple[bool, str, str]]:
 
 
 def _element(tag: str, attributes: str, parent: Element, in_article: bool) -> Element:
-    """Name an element by its classes, or else its id, without the digits that differ from page to page."""
+    """An element named by its classes, or else its id, and marked if it is furniture."""
     # An article's own header holds its headline.
     own = {"header"} if in_article else set()
     element = Element(tag, parent, is_furniture=tag in FURNITURE and tag not in own)
@@ -209,7 +214,7 @@ def _element(tag: str, attributes: str, parent: Element, in_article: bool) -> El
         words = set(map(str.lower, _NAME_WORD.findall(" ".join([*classes, *ids, values.get("role", "")]))))
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         element.is_furniture |= is_hidden or not FURNITURE_WORDS.isdisjoint(words - own)
-        element.names = "".join(sorted({"." + "-".join(_NAME_WORD.findall(name)).lower() for name in classes or ids}))
+        element.names = "".join(sorted(f".{name}" for name in classes or ids))
     return element
 
 
