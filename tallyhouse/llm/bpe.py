@@ -21,13 +21,25 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import limit_batch_bytes, plain_text
 
 # The words of byte-level tokenizers: contractions, and runs of letters, digits, other signs or white space.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The letters and digits that are newer than Unicode 16.0. To the tokenizers library they are still other signs.
+NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 
 CHUNK = 16384
 CACHED_WORDS = 400_000
 CACHED_WORD_CHARS = 48
 
 _NO_MERGE = 2**31
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS)
+_ANY_WORD = regex.compile(regex.sub(r"\\p\{.\}", rf"[\g<0>--[{_NEWER}]]", WORD), regex.VERSION1)
+# Leaving those out is slow, and needless in a text whose code points are all lower.
+_LOW_WORD, _HIGH_CODE_POINT = regex.compile(WORD), regex.compile(f"[{_NEWER[0]}-\U0010ffff]")
 
 
 class Tokenizer:
@@ -64,7 +76,7 @@ class Tokenizer:
         return cls(ids, [(raw(left), raw(right)) for left, right in pairs], specials)
 
     def merge(self, window: bytes) -> list[int]:
-        """The ids of ``window`` if its word ends there: merge the best-ranked pair, leftmost first, while any is left."""
+        """The ids of ``window`` if its word ends there: keep merging the best-ranked pair, leftmost first."""
         ranks_after = self._ranks
         ids = [self._byte_ids[byte] for byte in window]
         ranks = [ranks_after[left].get(right, _NO_MERGE) for left, right in pairwise(ids)]
@@ -132,7 +144,8 @@ class Encoder:
         return b"".join([*output, self._feed_words(text[done:decided], is_last)])
 
     def _feed_words(self, text: str, is_last: bool) -> bytes:
-        words = WORD.findall(self._word_end + text, concurrent=False)
+        text = self._word_end + text
+        words = (_ANY_WORD if _HIGH_CODE_POINT.search(text) else _LOW_WORD).findall(text, concurrent=False)
         self._word_end = words.pop() if words and not is_last else ""
         if len(self._word_end) == 1 and words[-1:] == ["'"]:
             self._word_end = words.pop() + self._word_end  # these two may yet become a contraction
