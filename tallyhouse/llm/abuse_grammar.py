@@ -52,7 +52,7 @@ class Grammar:
     cues: Mapping[Symbol, str] = field(default_factory=ENGLISH_CUES.copy)
 
     def clauses(self, words: Words, head_symbols: np.ndarray) -> Iterator[Clause]:
-        """Weigh the clauses that have a head. ``head_symbols`` has a symbol per distinct word, WORD for the harmless."""
+        """Weigh the clauses that have a head. ``head_symbols`` has one per distinct word, WORD for the harmless."""
         heads = head_symbols[words.codes]
         symbols = self._cue_symbols(words.vocabulary)[words.codes]
         breaks = np.flatnonzero((symbols[:-1] == Symbol.STOP) | (np.diff(words.owners) > 0)) + 1
@@ -115,7 +115,7 @@ class Grammar:
 
 
 def clause_words(texts: pa.Array) -> Words:
-    """Lower-case words without apostrophes, with the word ``.`` at each end of a clause and ``"`` for quotation marks."""
+    """Lower-case words without apostrophes, with the words ``.`` for the end of a clause and ``"`` for a quote."""
     texts = pc.utf8_lower(texts)
     for pattern, replacement in [
         (r"[^\p{L}\p{N}\p{M} .!?;\n。'’\"“”„«»]+", " "),

@@ -1,20 +1,20 @@
-"""The tables of a corpus, and the labelled rows that models may learn from."""
+"""The tables of a corpus, and the labelled rows that models may learn from.
+
+documents      doc_id, text, lang, source, n_chars
+labels         doc_id, quality (0 or 1), toxic (0 or 1), for some of the documents
+pages          page_id, url, html
+conversations  conv_id, turn, role, text
+embeddings     vec_id, embedding
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
 FOLDS = 5
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet``, which has at least the columns in ``SCHEMAS``. Any others are carried along."""
+    """The file or folder ``<name>.parquet``, with any further columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -143,7 +143,7 @@ class FactorisationMachine:
         pulls = errors[rows.owners] * rows.values
         touched, column_of = np.unique(rows.columns, return_inverse=True)
         weight_slopes = np.bincount(column_of, pulls)
-        partners = (total[rows.owners] - factor[rows.columns] * rows.values for factor, total in zip(self.factors, sums))
+        partners = sums[:, rows.owners] - self.factors[:, rows.columns] * rows.values
         factor_slopes = np.array([np.bincount(column_of, pulls * others) for others in partners])
         # The loss is not convex in the factors, and one long step can throw them far out.
         rate /= max(1.0, np.sqrt((weight_slopes**2).sum() + (factor_slopes**2).sum()))

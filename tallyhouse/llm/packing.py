@@ -50,6 +50,14 @@ def pack_by_length(
     ).drop("place")
 
 
+def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
+    """Give each sequence of a ``plan`` its padded ``input_ids``, from one row of ``ids`` per ``doc_id``."""
+    own = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    filled = plan.join(encoded.select("doc_id", "ids"), "doc_id", "left")
+    return filled.withColumn("input_ids", F.concat(own, padding)).drop("ids")
+
+
 def optimal_limits(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most ``buckets`` ascending lengths, such that padding each length up to the next of them costs least.
 

@@ -65,7 +65,7 @@ def fit_quality(sample: DataFrame, metadata: Sequence[ColumnOrName] = (), rank:
 
 
 def text_features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
-    """Per text: a unit vector of its hashed lower-case words, a 1 in each of its metadata buckets, and its structure."""
+    """Per text: a unit vector of its hashed lower-case words, a 1 in each metadata bucket, and its structure."""
     words, rows = Words.of(texts), np.arange(len(texts))
     buckets = (hash_strings(pc.utf8_lower(words.vocabulary)) % WORD_BUCKETS).astype(np.int64)[words.codes]
     bag = SparseRows.summed(len(texts), words.owners, buckets)

@@ -4,14 +4,13 @@ A host's raw failure rate says little while it has few documents, so it is shrun
 estimated from all hosts. Everything here runs in Spark's built-in functions, and no text is shuffled.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, let
 from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.workspace import pin_as_table
 
@@ -25,7 +24,7 @@ PRIOR_STRENGTH = (4.0, 200.0)
 
 @dataclass(frozen=True)
 class Rules:
-    """The first two rules reject a document. The others, which good texts can break too, count only against its host."""
+    """The first two rules reject a document. The others, which good texts break too, only count against its host."""
 
     min_words: int = 20
     max_repeated_percent: int = 30
@@ -102,12 +101,12 @@ def text_measures(text: ColumnOrName) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": _let(lines, _repeats),
-            "n_repeat_words": _let(_windows(words), _words_in_repeated_windows),
+            "n_dup_lines": let(lines, _repeats),
+            "n_repeat_words": let(_windows(words), _words_in_repeated_windows),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return _let(F.regexp_extract_all(text, F.lit(WORD), 0), measures)
+    return let(F.regexp_extract_all(text, F.lit(WORD), 0), measures)
 
 
 def _windows(words: Column) -> Column:
@@ -130,13 +129,8 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    return F.when(_repeats(windows) > 0, _let(_let(F.sort_array(placed), starts_of_repeats), covered)).otherwise(0)
+    return F.when(_repeats(windows) > 0, let(let(F.sort_array(placed), starts_of_repeats), covered)).otherwise(0)
 
 
 def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Written into a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import Tokenizer, decode_ids, encode_texts
+from tallyhouse.llm.chat import format_conversations, text_parts
 from tallyhouse.llm.corpus import is_held_out, load, training_sample
 from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.neighbours import nearest_neighbours
@@ -28,6 +29,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int =
     return nearest_neighbours(load(spark, data_dir, "embeddings"), F.col("vec_id") % query_every == 0, k)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss mask."""
+    return format_conversations(load(spark, data_dir, "conversations").withColumn("parts", text_parts("text")))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     return fit_toxicity(_labelled(spark, data_dir, "toxic", training_rows))
 

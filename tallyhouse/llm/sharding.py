@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.columns import ColumnOrName, as_column, whole_quotient
-from tallyhouse.operators.joins import with_group_totals
+from tallyhouse.operators.joins import lookup, with_group_totals
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.workspace import pin_as_table, release
 
@@ -28,7 +28,7 @@ def kd_shards(
     group: ColumnOrName = "doc_id",
     keep: Sequence[ColumnOrName] = ("doc_id",),
 ) -> DataFrame:
-    """The columns ``keep`` of every row, with its ``size``, its ``shard`` and its gapless ``slot`` from 0 in that shard.
+    """The columns ``keep`` of every row, with its ``size``, its ``shard`` and its gapless ``slot`` there, from 0.
 
     Nodes are split until the leaves reach ``target_bytes``; give ``shards`` instead to fix their number. A shard's
     bytes differ from the mean by at most the largest row. With fewer rows than shards, some shards are empty.
@@ -65,6 +65,16 @@ def kd_shards(
     return numbered.select("row.*", "size", F.col("low").alias("shard"), slot.alias("slot"))
 
 
+def write_shards(documents: DataFrame, manifest: DataFrame, path: str) -> None:
+    """Write ``documents`` to a new folder as one Parquet file per shard of their ``manifest``, in slot order.
+
+    They are found by ``doc_id``, so one row stands for all that share an id.
+    """
+    contents = documents.drop("shard", "slot").dropDuplicates(["doc_id"])
+    placed = lookup(manifest.select("doc_id", "shard", "slot"), contents, ["doc_id"], nulls_match=True)
+    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+
+
 def _coordinate(value: ColumnOrName, is_numeric: bool) -> Column:
     number = (as_column(value) if is_numeric else F.xxhash64(value)).cast("double")
     return F.when(F.abs(number) < math.inf, number)

@@ -51,12 +51,12 @@ def similar_pairs(documents: DataFrame, forest: Forest = Forest(), block_texts:
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep, with all its columns, one row of each class: that with the least ``doc_id``. Rows without an id stay."""
     classes = _classes(documents, forest, BLOCK_TEXTS)
-    is_first = F.col("doc_id") == F.col("class_id")
-    exceptions = pin_as_table(classes.where(~is_first | (F.col("n_rows") > 1)).select("doc_id", is_first.alias("stays")))
+    exceptions = pin_as_table(classes.where("doc_id != class_id OR n_rows > 1").select("doc_id", "class_id"))
     kept = documents.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
-    repeated = exceptions.where("stays").select("doc_id")
+    repeated = exceptions.where("doc_id = class_id").select("doc_id")
     if not repeated.isEmpty():
-        kept = kept.union(documents.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        copies = documents.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["doc_id"]))
     return kept.select(*map(quoted, documents.columns))
 
 
@@ -84,8 +84,8 @@ def _verify(
     originals = members.where("doc_id = id")
     matches = match_prefixes(_rows_of(originals, signed).select("id", "labels"), forest)
     wanted = texts.join(broadcast_if_small(matches.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
-    fetched = _rows_of(originals.join(matches, "id"), wanted)
-    candidates = pin_as_table(fetched.select("id", "copies", "leaders", "text", F.octet_length("text").alias("n_bytes")))
+    fetched = _rows_of(originals.join(matches, "id"), wanted).withColumn("n_bytes", F.octet_length("text"))
+    candidates = pin_as_table(fetched.select("id", "copies", "leaders", "text", "n_bytes"))
     release(signed, matches)
 
     def verify(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
