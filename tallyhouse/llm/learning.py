@@ -70,11 +70,18 @@ class SparseRows:
 
 
 def fit_positive_logistic(
-    rows: SparseRows, labels: np.ndarray, prior: np.ndarray, prior_bias: float, ridge: float, lasso: float
+    rows: SparseRows,
+    labels: np.ndarray,
+    prior: np.ndarray,
+    prior_bias: float,
+    ridge: float,
+    lasso: float = 0.0,
+    least_weight: float = 0.0,
 ) -> tuple[np.ndarray, float]:
     """Logistic regression with weights of at least 0, by Newton steps on one weight at a time.
 
-    ``ridge`` pulls weights and bias toward their priors, and ``lasso`` sets those that add little to exactly 0.
+    ``ridge`` pulls weights and bias toward their priors, and ``lasso`` keeps those without one at 0 unless they
+    add much. Weights below a floor that rises to ``least_weight`` are dropped, and the others take up their part.
     """
     order = np.argsort(rows.columns, kind="stable")
     cuts = np.searchsorted(rows.columns[order], np.arange(1, len(prior)))
@@ -87,9 +94,12 @@ def fit_positive_logistic(
         newton = ((labels[owners] - chance) @ values - pull) / ((chance * (1 - chance)) @ values**2 + ridge)
         return min(max(newton, -0.5), 0.5)
 
-    for _ in range(SWEEPS):
+    for floor in least_weight * np.linspace(-0.5, 1.5, SWEEPS).clip(0, 1):
         for column, (owners, values) in enumerate(by_column):
-            change = max(step(owners, values, ridge * (weights[column] - prior[column]) + lasso), -weights[column])
+            change = -weights[column]
+            if weights[column] >= floor:
+                pull = ridge * (weights[column] - prior[column]) + (0 if prior[column] else lasso)
+                change = max(change, step(owners, values, pull))
             weights[column] += change
             log_odds[owners] += change * values
         change = step(slice(None), np.ones(rows.count), ridge * (bias - prior_bias))

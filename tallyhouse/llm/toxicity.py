@@ -125,12 +125,15 @@ def _fit_weights(evidence: SparseRows, labels: np.ndarray, prior: np.ndarray) ->
     """Fit the terms' weights on the halves of the texts, and then their common scale and the bias on the whole texts.
 
     Whole toxic texts have so many hostile words that a few would explain them all, and the others would get no weight.
+    Faint terms are dropped, because a long enough clean text would add them up to any score.
     """
     views, terms = np.divmod(evidence.columns, len(prior))
     rows = SparseRows.summed(len(labels) * (HALVES + 1), views * len(labels) + evidence.owners, terms, evidence.values)
-    weights, _ = fit_positive_logistic(rows, np.tile(labels, HALVES + 1), prior, SEED_BIAS, ridge=0.3, lasso=0.3)
+    # The more toxic texts there are, the more terms occur in a few of them by chance.
+    all_labels, lasso = np.tile(labels, HALVES + 1), max(0.3, 0.01 * labels.sum())
+    weights, _ = fit_positive_logistic(rows, all_labels, prior, SEED_BIAS, ridge=0.3, lasso=lasso, least_weight=1.0)
     totals = SparseRows(len(labels), np.arange(len(labels)), np.zeros_like(labels), rows.times(weights)[: len(labels)])
-    (scale,), bias = fit_positive_logistic(totals, labels, np.ones(1), SEED_BIAS, ridge=0.1, lasso=0.0)
+    (scale,), bias = fit_positive_logistic(totals, labels, np.ones(1), SEED_BIAS, ridge=0.1)
     return scale * weights, bias
 
 

@@ -65,3 +65,11 @@ def test_held_out_accuracy(spark, large_dir):
     caught, wrong = judged.count((1, 1)), judged.count((1, 0)) + judged.count((0, 1))
     f1 = 2 * caught / (2 * caught + wrong)
     assert f1 >= 0.95
+
+
+def test_length_alone_does_not_make_a_text_toxic(spark, tmp_path):
+    documents = [(n, prose(n, 5 + n) + ". You zorp. Such a zorp" * (n % 7 == 0)) for n in range(300)]
+    labels = [(n, 1, int(n % 7 == 0)) for n in range(300)]
+    model = toxicity_model(spark, write_corpus(tmp_path, documents=documents, labels=labels))
+    clean, abusive = scores(prose(-1, 100_000), prose(-1, 100_000) + ". You zorp. You zorp", model=model)
+    assert clean < 0.5 < abusive
