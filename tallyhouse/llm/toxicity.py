@@ -4,6 +4,7 @@ The grammar weighs each hostile word by its clause. Which words are hostile, and
 documents on top of a small English lexicon, so that the same grammar serves other languages and jargons.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -104,11 +105,11 @@ def fit_toxicity(sample: DataFrame, grammar: Grammar = Grammar(), max_terms: int
     limit_batch_bytes(sample.sparkSession)
     seed = ToxicityModel(grammar=grammar)
     texts = pin_as_table(sample.select(plain_text("text").alias("text"), "label").distinct())
-    sizes = dict(texts.groupBy("label").count().collect())
-    if len(sizes) < 2:
+    toxic, clean, chars = texts.selectExpr("count_if(label = 1)", "count_if(label = 0)", "sum(length(text))").first()
+    if not (toxic and clean and chars):
         release(texts)
         return seed
-    prior = dict.fromkeys(_telling_terms(texts, sizes[1], sizes[0], max_terms), 0.0) | seed.lexicon
+    prior = dict.fromkeys(_telling_terms(texts, toxic / (toxic + clean), chars, max_terms), 0.0) | seed.lexicon
     candidates = ToxicityModel(prior, grammar=grammar)
 
     @F.arrow_udf(SparseRows.COLUMN_TYPE)
@@ -137,17 +138,21 @@ def _fit_weights(evidence: SparseRows, labels: np.ndarray, prior: np.ndarray) ->
     return scale * weights, bias
 
 
-def _telling_terms(texts: DataFrame, toxic_texts: int, clean_texts: int, limit: int) -> list[str]:
+def _telling_terms(texts: DataFrame, toxic_share: float, chars: int, limit: int) -> list[str]:
     """The candidate terms, the most telling first.
 
-    A stem is left out if one longer term has nearly all its uses: "pathetic" is no reason to suspect "path*".
+    Among so many terms, some favour the toxic texts by chance, so a term's likelihood ratio against chance must exceed
+    the number of characters in the sample. A stem is left out if one longer term has nearly all its uses: "pathetic"
+    is no reason to suspect "path*".
     """
     per_batch = texts.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint, toxic_uses double")
-    counts = per_batch.groupBy("term").sum().toDF(*per_batch.columns)
-    toxic = F.col("toxic")
-    lift = (toxic / toxic_texts) / ((F.col("clean") + 0.1) / clean_texts)
-    telling = counts.where((toxic >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
-    uses = dict(telling.orderBy((toxic * F.log(lift)).desc(), "term").select("term", "toxic_uses").take(limit))
+    counts = per_batch.groupBy("term").sum().toDF(*per_batch.columns).where(F.col("toxic") >= MIN_TOXIC_TEXTS)
+    # Repeats within a text say something, but are not independent, so they at most double the count.
+    toxic, clean = F.least("toxic_uses", 2 * F.col("toxic")), F.col("clean") + 0.001
+    toxic_lift, clean_lift = toxic / (toxic + clean) / toxic_share, clean / (toxic + clean) / (1 - toxic_share)
+    log_ratio = toxic * F.log(toxic_lift) + clean * F.log(clean_lift)
+    telling = counts.where((toxic_lift >= MIN_LIFT * clean_lift) & (log_ratio >= math.log(chars)))
+    uses = dict(telling.orderBy(log_ratio.desc(), "term").select("term", "toxic_uses").take(limit))
     stems = ((f"{term[:length]}*", term) for term in uses for length in range(len(term.rstrip("*"))))
     redundant = {stem for stem, term in stems if uses[term] >= 0.8 * uses.get(stem, 0)}
     return [term for term in uses if term not in redundant]
