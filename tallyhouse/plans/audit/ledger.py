@@ -57,7 +57,8 @@ def ledger_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         return tables[table].select(*identity(table), F.inline(F.array(*each))).dropna(subset="missing_id")
 
     references = reduce(DataFrame.union, [references_of(table) for table in tables if FOREIGN_KEYS[table]])
-    keys = reduce(DataFrame.union, [rows.select(number_of(name), key_of[name]) for name, rows in tables.items()])
+    parents = sorted({parent for columns in FOREIGN_KEYS.values() for parent in columns.values()})
+    keys = reduce(DataFrame.union, [tables[name].select(number_of(name), key_of[name]) for name in parents])
     target = ["parent", "missing_id"]
     dangling = pin(references.select(*target).distinct().join(keys.toDF(*target), target, "left_anti"))
     orphans = references.join(broadcast_if_small(dangling), target, "left_semi")

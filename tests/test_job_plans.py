@@ -1,35 +1,98 @@
-"""No job's final plan has a step that would fail at scale."""
+"""Every job returns the declared types, and nothing that it pins, writes or returns has a step that fails at scale."""
 
 import re
+from functools import cache
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyhouse.registry import all_jobs, plain_sql
+from tallyhouse.registry import all_jobs
 from tests.support import plan_of, settings
 
 # These sum or number one row per month or day, or the first rows of a report.
 ONE_TASK_WINDOWS = {"daily_picking_backlog", "order_calendar_page", "running_total_by_invoice", "running_total_by_line"}
+NEED_MORE_THAN_TABLES = {"customers_folder_load", "items_xml_upsert", "sql"}
+COLUMNS_FROM_DATA = {"purchases_pivot_by_branch", "purchases_pivot_dynamic"}
+# The rest of a step whose input is what a semi join with a broadcast selection lets through.
+OF_PICKED_ROWS = r".*\n(.*(Aggregate|Sort|Project).*\n)*.*BroadcastHashJoin.*LeftSemi"
 
-JOBS = all_jobs()
-REPORTS = [name for name, job in JOBS.items() if plain_sql(job) and "output_dir" not in job.__annotations__]
+JOBS = {name: job for name, job in all_jobs().items() if name not in NEED_MORE_THAN_TABLES}
+RESULT_TYPES = dict(line.split(": ") for line in Path(__file__).with_name("result_types.txt").read_text().splitlines())
 
 
-@pytest.fixture
-def plan(spark, small_dir):
-    def plan_at_scale(name):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": 999}):
-            return plan_of(JOBS[name](spark, small_dir))
+@pytest.fixture(scope="module")
+def traced(spark, small_dir):
+    """Run a job once without automatic broadcasts, and give its result with the plans of all its steps."""
+
+    @cache
+    def trace(name):
+        plans, frame_type = [], type(spark.range(0))
+
+        def recorded(action, rows_of):
+            def record_and_run(self, *arguments, **options):
+                plans.append(plan_of(rows_of(self)))
+                return action(self, *arguments, **options)
 
-    return plan_at_scale
+            return record_and_run
 
+        at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": 999}
+        with settings(spark, at_scale), pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame_type, "checkpoint", recorded(frame_type.checkpoint, lambda rows: rows))
+            patch.setattr(DataFrameWriter, "parquet", recorded(DataFrameWriter.parquet, lambda writer: writer._df))
+            result = JOBS[name](spark, small_dir)
+            return result, "\n".join([*plans, plan_of(result)])
 
-@pytest.mark.parametrize("name", REPORTS)
+    return trace
+
+
+@pytest.fixture
+def plan(traced):
+    return lambda name: traced(name)[1]
+
+
+@pytest.mark.parametrize("name", JOBS)
 def test_no_pairing_of_all_rows_no_python_and_no_table_in_one_task(plan, name):
     steps = plan(name)
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", steps)
     assert bool(re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", steps)) == (name in ONE_TASK_WINDOWS)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - COLUMNS_FROM_DATA))
+def test_result_types(traced, name):
+    assert ", ".join(map(" ".join, traced(name)[0].dtypes)) == RESULT_TYPES[name]
+
+
+def test_order_lines_are_picked_before_they_are_summed(plan):
+    assert re.search(rf"partial_sum\S*picked_quantity{OF_PICKED_ROWS}", plan("large_invoices"))
+
+
+def test_the_audit_shuffles_no_lines(plan):
+    lines = plan("ledger_integrity_audit").splitlines()
+    for at in (at for at, line in enumerate(lines) if "_lines.parquet" in line):
+        above = next(line for line in lines[at::-1] if re.search("Exchange|HashAggregate|BroadcastHashJoin", line))
+        assert "Exchange" not in above
+
+
+@pytest.mark.parametrize("name", ["items_xml_rows", "customers_bulk_load"])
+def test_only_redelivered_files_are_shuffled(plan, name):
+    assert not re.search("partitioning.*content", plan(name))
+    assert re.search(rf"Exchange hashpartitioning\(file_id{OF_PICKED_ROWS}", plan(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "step", "times"),
+    [
+        ("running_total_by_line", "/invoices.parquet", 1),
+        ("customer_lowest_prices", "/invoice_lines.parquet", 1),
+        ("hotel_violations", "/hotel_records.parquet", 8),
+        ("items_with_tag", "get_json_object", 1),
+    ],
+)
+def test_costly_steps_are_not_repeated(plan, name, step, times):
+    assert plan(name).count(step) == times
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
