@@ -94,7 +94,7 @@ def json_properties(fragment: ColumnOrName) -> Column:
 
 
 def _tagged(text: ColumnOrName) -> Column:
-    """JSON in which bare text shows its kind: strings and names start with the mark, and numbers, quoted, end with it."""
+    """JSON whose bare text shows its kind: strings and names start with the mark, and quoted numbers end with it."""
     return F.regexp_replace(text, _STRING_OR_NUMBER, f'"$2{_MARK}$1"')
 
 

@@ -179,8 +179,8 @@ def enforce(
 
     # Numbering pins the verdicts. Rejected rows sort last, so they use up no keys.
     checked = number_rows(checked, [~standing, row_id], f"_new_{spec.key}", stored.next_key if stored else 1).rows
-    rekeyed = checked.where(standing).withColumns({name: F.col(f"_new_{name}") for name in (spec.key, *spec.foreign_keys)})
-    accepted = rekeyed.select(*spec.schema.names, row_id, SOURCE_KEY)
+    new_keys = {name: F.col(f"_new_{name}") for name in (spec.key, *spec.foreign_keys)}
+    accepted = checked.where(standing).withColumns(new_keys).select(*spec.schema.names, row_id, SOURCE_KEY)
     return Loaded(
         table=accepted,
         keys=(accepted.unionByName(stored.table) if stored else accepted).select(SOURCE_KEY, spec.key),

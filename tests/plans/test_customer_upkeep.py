@@ -25,7 +25,8 @@ def test_a_history_is_read_as_of_any_time(spark, tmp_path):
         june: [("Ann", 3, None), ("Bo", 1, 1)],
         july: [("Ann", 4, 7), ("Bo", 1, 1)],
     }.items():
-        assert_same_rows(customers_as_of(history, moment).select("customer_name", "version_no", "payment_days"), expected)
+        valid = customers_as_of(history, moment)
+        assert_same_rows(valid.select("customer_name", "version_no", "payment_days"), expected)
 
 
 def test_consolidation_moves_every_reference_and_records_who_was_deleted(spark, tmp_path, output_dir):

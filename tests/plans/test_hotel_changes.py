@@ -54,7 +54,8 @@ class PlainHotel:
                     stored[record["entity_id"]] = row | {"row_key": self.last_keys[entity]}
 
     def delete(self, entity, is_deleted):
-        gone = {self.rows[entity].pop(key)["row_key"] for key, row in list(self.rows[entity].items()) if is_deleted(row)}
+        stored = self.rows[entity]
+        gone = {stored.pop(key)["row_key"] for key, row in list(stored.items()) if is_deleted(row)}
         for child, links in PARENTS.items():
             for row in self.rows[child].values():
                 row |= {name: None for name, parent in links.items() if parent == entity and row.get(name) in gone}
@@ -86,14 +87,16 @@ def test_two_loads_and_two_deletes_with_a_stop_between_them(spark, any_dir, outp
     with stopped_at_publication(after=1):
         hotel_maintenance(spark, any_dir, output_dir=output_dir)
     result = hotel_maintenance(spark, any_dir, output_dir=output_dir)
-    assert_same_rows(result, [tuple(map(row.get, result.columns)) for own in hotel.rows.values() for row in own.values()])
+    expected = [tuple(map(row.get, result.columns)) for own in hotel.rows.values() for row in own.values()]
+    assert_same_rows(result, expected)
     assert Output(spark, output_dir).read("rejected_records").count() == hotel.rejected
 
 
 def test_a_second_delete_does_not_undo_the_first(spark, small_hotel, output_dir):
     hotel_delete_set_null(spark, small_hotel, output_dir=output_dir)
     left = hotel_delete_set_null(spark, small_hotel, "Cook", Decimal(1000), output_dir=output_dir)
-    assert_same_rows(left, [(3, "staff", 2, None, None, None), (4, "staff", 1, None, None, None), (5, "room", 7, None, None, 2)])
+    staff = [(3, "staff", 2, None, None, None), (4, "staff", 1, None, None, None)]
+    assert_same_rows(left, [*staff, (5, "room", 7, None, None, 2)])
 
 
 def test_a_delete_works_on_the_loaded_database(spark, small_hotel, output_dir):

@@ -28,11 +28,13 @@ def properties(item):
     for name, value in dict(document[::-1] if isinstance(document, tuple) else ()).items():
         scalar = json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
         nested = repr(value) if isinstance(value, list | tuple) else None
-        yield item["stock_item_id"], name, KINDS[type(value)], scalar, nested, len(value) if isinstance(value, list) else None
+        length = len(value) if isinstance(value, list) else None
+        yield item["stock_item_id"], name, KINDS[type(value)], scalar, nested, length
 
 
 def test_properties_are_those_that_the_standard_library_finds(spark, any_dir):
-    found = [(*row[:4], row[4] and repr(parsed(row[4])), row[5]) for row in tuples(item_json_properties(spark, any_dir))]
+    rows = tuples(item_json_properties(spark, any_dir))
+    found = [(*row[:4], row[4] and repr(parsed(row[4])), row[5]) for row in rows]
     assert_same_rows(found, [row for item in table_rows(any_dir, "stock_items") for row in properties(item)])
 
 
@@ -57,4 +59,5 @@ def test_awkward_properties(spark, tmp_path, path, expected):
     document = r"""{"a": 1.50, "a": "later", "": null, "=é": " [1] \"🎁\"=", "A": "true",
         "list": [1e400, null, [], "=", -0], "inner": {"b": true, "b": 2}}"""
     items = [{"custom_fields": text} for text in [document, f"[{document}]", f"{document} x", '"{}"', "{}", None]]
-    assert tuples(item_json_properties(spark, write_tables(tmp_path, stock_items=items), path).drop("stock_item_id")) == expected
+    found = item_json_properties(spark, write_tables(tmp_path, stock_items=items), path)
+    assert tuples(found.drop("stock_item_id")) == expected

@@ -74,7 +74,7 @@ def test_after_many_batches_late_orders_and_invoices_read_only_their_partners(ru
 
 
 def test_a_message_reads_only_the_customers_near_its_name(run, tmp_path, stored_files, name_hash):
-    add_file(tmp_path, "customer_accounts", [{"customer_id": key, "customer_name": f"Name {key}"} for key in range(400)])
+    add_file(tmp_path, "customer_accounts", [{"customer_id": n, "customer_name": f"Name {n}"} for n in range(400)])
     message = {"change_id": 1, "sent_at": MOMENT, "customer_name": "NAME 7", "payment_days": 1}
     add_file(tmp_path, "customer_feed", [message])
     run(stream_customers_merge)
