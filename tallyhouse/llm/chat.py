@@ -7,7 +7,7 @@ forge a control string, not even across two parts, and removing those backslashe
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from functools import partial
 from itertools import groupby
@@ -22,12 +22,14 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import ColumnOrName, whole_quotient
 from tallyhouse.llm.batches import BATCH_BYTES, limit_batch_bytes, plain_text
 
+# The three control strings of a turn, and its role.
+TOKENS_PER_TURN = 4
 TURNS_PER_SECTION = 1024
 CHARS_PER_PIECE = 1024**2
 PIECES = """conv_id bigint, section bigint, piece int, n_turns int, text string,
     loss_spans array<struct<start: bigint, end: bigint>>,
     attachments array<struct<number: int, type: string, uri: string, start: bigint, tokens: bigint>>,
-    attachment_tokens bigint"""
+    attachment_tokens bigint, expanded_tokens bigint"""
 
 _TURN = re.compile(r"<turn>(.*?)<body>(.*?)</turn>\n", re.DOTALL)
 
@@ -46,10 +48,15 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield unescape(turn[1]), unescape(turn[2])
 
 
+def count_words(text: str) -> int:
+    return len(text.split())
+
+
 @dataclass(frozen=True)
 class TokenRates:
-    """How many tokens a model's encoders put in the place of an attachment. One of unknown size counts as one unit."""
+    """How many tokens a model makes of each kind of part. An attachment of unknown size counts as one unit."""
 
+    count_text: Callable[[str], int] = count_words
     image_patch_pixels: int = 28
     per_audio_second: int = 25
     per_document_page: int = 256
@@ -101,7 +108,7 @@ class Flattener:
         self._rates, self._trained_role = rates, trained_role
         self._chunks, self._loss_spans, self._attachments = [], [], []
         self._is_trained = False
-        self.turns = self.length = 0
+        self.turns = self.length = self._text_tokens = 0
 
     def add_turn(self, role: str | None, parts: list[dict | None] | None) -> None:
         self._is_trained = role == self._trained_role
@@ -115,6 +122,7 @@ class Flattener:
     def visit_text(self, part: Text) -> None:
         start = self.length
         self._write(escape(part.text or ""))
+        self._text_tokens += self._rates.count_text(self._chunks[-1])
         if self._is_trained and part.text:
             self._loss_spans.append((start, self.length))
 
@@ -129,12 +137,14 @@ class Flattener:
         self._attach("document", part.uri, math.ceil(_size(part.pages)) * self._rates.per_document_page)
 
     def result(self) -> dict:
+        attachment_tokens = sum(attachment["tokens"] for attachment in self._attachments)
         return {
             "n_turns": self.turns,
             "text": "".join(self._chunks),
             "loss_spans": self._loss_spans,
             "attachments": self._attachments,
-            "attachment_tokens": sum(attachment["tokens"] for attachment in self._attachments),
+            "attachment_tokens": attachment_tokens,
+            "expanded_tokens": TOKENS_PER_TURN * self.turns + self._text_tokens + attachment_tokens,
         }
 
     def _attach(self, kind: str, uri: str | None, tokens: int) -> None:
@@ -166,7 +176,8 @@ def format_conversations(
     """Format ``messages`` (``conv_id``, ``turn``, ``role``, ``parts``) as rows of ``PIECES``.
 
     A part is a struct of ``type`` and the fields of that type in ``PART_TYPES``. ``loss_spans`` cover the text parts
-    of ``trained_role``, in code points of ``text``, end excluded.
+    of ``trained_role``, in code points of ``text``, end excluded. ``expanded_tokens`` is the length that the model
+    sees once each placeholder has been replaced with the tokens of its attachment.
 
     An ordinary conversation is one row. A very long one is cut between turns: into sections by turn number, which
     different tasks format, and these into pieces of about ``chars_per_piece``. The pieces of a section leave their

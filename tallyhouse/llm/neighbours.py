@@ -6,6 +6,7 @@ that is measured: a sample of the queries is answered exactly, and the windows a
 share of its true neighbours. Vectors with structure get narrow windows; uniform noise gets windows near a full scan.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -31,6 +32,8 @@ _QUERIES_PER_PRODUCT = 256
 # Far more than a matrix product's rounding error on unit vectors.
 _ROUNDING = 1e-9
 
+logger = logging.getLogger(__name__)
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -62,6 +65,7 @@ def nearest_neighbours(
     random = np.random.default_rng(seed)
     places = pin_as_table(_places(usable, [Curve.through(probes.units, random) for _ in range(curves)], size, width))
     reach = max(k, _reach_for_recall(usable, places, probes, k, recall))
+    logger.info("A recall of %s takes %d of %d places to each side, on %d curves.", recall, reach, size, curves)
     return _best(_search_windows(usable.join(places, "vec_id"), reach, size, width, k, block_rows).distinct(), k)
 
 

@@ -45,7 +45,7 @@ def test_parts_become_ordered_placeholders_with_their_token_counts(spark):
     assert [piece.text[start:end] for start, end in piece.loss_spans] == ["See ", "🙂"]
     assert [(a.uri, a.tokens) for a in piece.attachments] == [("a.png", 6), ("b.wav", 38), ("c.pdf", 256)]
     assert all(piece.text.startswith(f"<{a.type}:{a.number}>", a.start) for a in piece.attachments)
-    assert (piece.n_turns, piece.attachment_tokens) == (3, 300)
+    assert (piece.n_turns, piece.attachment_tokens, piece.expanded_tokens) == (3, 300, 3 * 4 + 5 + 300)
 
 
 @settings(deadline=None, database=None, derandomize=True)
