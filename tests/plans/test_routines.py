@@ -1,16 +1,17 @@
 """The SQL functions and the single-customer reports give the same answers as the whole-table reports."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.plans.customers import purchases
 from tallyhouse.plans.customers.accounts import account_date_series
-from tallyhouse.plans.routines import register_routines
+from tallyhouse.plans.routines import customer_account_summary, register_routines
 from tallyhouse.plans.sales.invoices import largest_invoice_customer
 from tallyhouse.sources.tables import load
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, plan_of, tuples, write_tables
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -70,6 +71,24 @@ def test_one_customers_lines_are_picked_before_they_are_summed(spark):
     assert plan.index("partial_sum") < plan.index("Join") < plan.index("EqualTo(customer_id,2)")
 
 
+def test_the_account_summary_calls_all_five(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        customer_accounts=[
+            {"customer_id": 1, "customer_name": "Ann", "account_opened_date": date(2012, 2, 29)},
+            {"customer_id": 2, "customer_name": "Bo"},
+        ],
+        invoices=[{"invoice_id": key, "customer_id": 1} for key in (1, 2, 3)],
+        invoice_lines=[{"invoice_id": 1, "quantity": 3, "unit_price": 5}, {"invoice_id": 2, "quantity": 1}],
+        sales_orders=[{"order_id": 1, "customer_id": 1}],
+        order_lines=[{"order_id": 1, "stock_item_id": key, "quantity": 1, "unit_price": key % 2} for key in (1, 2, 3)],
+        stock_items=[{"stock_item_id": 1, "stock_item_name": "Mug"}, {"stock_item_id": 2, "stock_item_name": "MUG "}],
+    )
+    ann = (1, "Ann", 2, 15, Decimal("0.666666"), 1, True, 5, date(2016, 2, 28))
+    summary = customer_account_summary(spark.newSession(), data_dir)
+    assert_same_rows(summary, [ann, (2, "Bo", 0, None, None, 0, False, 0, None)])
+
+
 def test_a_date_series_on_its_own(spark):
     series = tuples(spark.sql("SELECT * FROM date_series('2000-07-12', '2001-12-12', ' MONTH ')"))
     assert (len(series), series[0], series[-1]) == (17, (0, date(2000, 7, 12)), (16, date(2001, 11, 12)))
