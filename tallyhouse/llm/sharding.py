@@ -104,8 +104,8 @@ def _sorted_along_widest(nodes: DataFrame, axes: range) -> DataFrame:
     """Pin the rows in numbered ranges of their node and their place ``along`` its widest axis."""
     widths = F.array(*(F.struct(extent[1] - extent[0], F.lit(-axis)) for axis, extent in zip(axes, _bounds(axes))))
     # One row per node, so fewer than there are shards.
-    widest = F.broadcast(nodes.groupBy("low").agg((-F.array_max(widths)["col2"]).alias("axis")))
-    placed = nodes.join(widest, "low").withColumn("along", F.col("point")[F.col("axis")]).drop("axis")
+    widest = dict(nodes.groupBy("low").agg(-F.array_max(widths)["col2"]).collect())
+    placed = nodes.withColumn("along", F.col("point")[_pick(_as_list(widest), "low")])
     return pin_as_table(placed.repartitionByRange("low", "along", "unit").withColumn("range", F.spark_partition_id()))
 
 
@@ -127,5 +127,13 @@ def _cut_at_medians(ranges: DataFrame, bytes_per_shard: float) -> DataFrame:
 
 def _total_before(amounts: dict[int, int], number: str) -> Column:
     """The sum of the ``amounts`` of all lower numbers than that in the column ``number``."""
-    totals = [0, *accumulate(amounts.get(lower, 0) for lower in range(max(amounts, default=0)))]
-    return F.get(F.from_json(F.lit(json.dumps(totals)), "array<bigint>"), F.col(number))
+    return _pick([0, *accumulate(_as_list(amounts))], number)
+
+
+def _as_list(by_number: dict[int, int]) -> list[int]:
+    return [by_number.get(number, 0) for number in range(max(by_number, default=0) + 1)]
+
+
+def _pick(values: list[int], number: str) -> Column:
+    """The value at the place in the column ``number``. As JSON, a long list is one node of the plan."""
+    return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), F.col(number))
