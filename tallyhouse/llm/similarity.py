@@ -27,6 +27,8 @@ from tallyhouse.operators.joins import broadcast_if_small, lookup, with_group_to
 from tallyhouse.workspace import pin_as_table, release
 
 BLOCK_BYTES, BLOCK_TEXTS = 4 * 1024**2, 1024
+# A group gets this many smaller blocks before they grow to the full size, so that a modest crowd is shared out too.
+SMALL_BLOCKS, SMALL_BLOCK_SHARE = 16, 1 / 4
 
 
 def similarity_classes(documents: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -111,7 +113,8 @@ def _tiles(candidates: DataFrame, block_texts: int) -> DataFrame:
     """Send each text to the tiles of its block, in the group of each of its leaders."""
     share = F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts)), F.lit(1))
     seats = candidates.select("id", share.alias("share"), F.explode(F.array_distinct("leaders")).alias("leader"))
-    sized = with_group_totals(seats, ["leader"], {"blocks": F.ceil(F.sum("share")), "seats": F.count("*")}, "id")
+    blocks = F.ceil(F.greatest(F.sum("share"), F.least(F.sum("share") / SMALL_BLOCK_SHARE, F.lit(SMALL_BLOCKS))))
+    sized = with_group_totals(seats, ["leader"], {"blocks": blocks, "seats": F.count("*")}, salt_by="id")
     groups = sized.where("seats > 1").groupBy("id").agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))
     return (
         candidates.join(groups, "id")
