@@ -2,34 +2,24 @@
 
 1. Exact copies are folded into one text, by SHA-256.
 2. An LSH forest finds the texts that may be similar. Only these are read again and shuffled.
-3. The nodes that one text leads, in whichever trees, form a group, so a text is sent once for many trees.
-4. A group is cut into blocks of bounded size. Each pair of blocks is a tile, in which a matrix product verifies the
-   candidates exactly. A pair that meets in several trees counts only in the group of the first.
-5. A tile reports one row per text, with its links counted and a spanning tree of them, never its pairs.
+3. They are verified exactly in tiles, which report each text's number of links and a spanning tree of them.
+4. The connected components of those trees are the classes.
 
 Words are runs of anything but ASCII white space, and case counts. A text with fewer words than a shingle is one
 shingle, and a null text is empty. Rows without a ``doc_id`` take no part; of rows that share one, a single row does.
 """
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.llm.batches import limit_batch_bytes, plain_text
-from tallyhouse.llm.components import component_roots, local_roots
+from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.lsh_forest import Forest, match_prefixes
-from tallyhouse.llm.shingles import Shingles
+from tallyhouse.llm.tiles import BLOCK_TEXTS, Tile, find_cores, map_tiles, no_cores
 from tallyhouse.operators.joins import broadcast_if_small, lookup, with_group_totals
 from tallyhouse.workspace import pin_as_table, release
 
-BLOCK_BYTES, BLOCK_TEXTS = 4 * 1024**2, 1024
-# A group gets this many smaller blocks before they grow to the full size, so that a modest crowd is shared out too.
-SMALL_BLOCKS, SMALL_BLOCK_SHARE = 16, 1 / 4
-
 
 def similarity_classes(documents: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """``doc_id, class_id, n_links`` for each of ``documents`` (``doc_id``, ``text``).
@@ -37,7 +27,9 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest(), block_te
     ``n_links`` counts the other documents, exact copies included, that reach the forest's threshold with this one.
     A class is what links connect, directly or not, and ``class_id`` is its least ``doc_id``.
     """
-    return _classes(documents, forest, block_texts).select("doc_id", "class_id", "n_links")
+    # Jaccard distance is a metric, so texts within half the allowed distance of one text are all linked to each other.
+    all_linked = (1 + forest.threshold) / 2 + 1e-12
+    return _classes(documents, forest, block_texts, all_linked).select("doc_id", "class_id", "n_links")
 
 
 def similar_pairs(documents: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -45,14 +37,16 @@ def similar_pairs(documents: DataFrame, forest: Forest = Forest(), block_texts:
 
     A class of n near copies can have n * (n - 1) / 2 such pairs; ``similarity_classes`` never lists them.
     """
-    members, pairs = _verify(documents, forest, block_texts, _Tile.pairs, "left_id long, right_id long, jaccard double")
+    members, candidates = _members_and_candidates(documents, forest)
     release(members)
-    return pairs
+    schema = "left_id bigint, right_id bigint, jaccard double"
+    return map_tiles(candidates, no_cores(candidates), forest, block_texts, Tile.pairs, schema)
 
 
-def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Keep, with all its columns, one row of each class: that with the least ``doc_id``. Rows without an id stay."""
-    classes = _classes(documents, forest, BLOCK_TEXTS)
+    # No links are counted here, so it is enough that the texts of a core are connected.
+    classes = _classes(documents, forest, block_texts, core_closeness=forest.threshold)
     exceptions = pin_as_table(classes.where("doc_id != class_id OR n_rows > 1").select("doc_id", "class_id"))
     kept = documents.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
     repeated = exceptions.where("doc_id = class_id").select("doc_id")
@@ -62,24 +56,30 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     return kept.select(*map(quoted, documents.columns))
 
 
-def _classes(documents: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    members, reports = _verify(documents, forest, block_texts, _Tile.report, "id long, partners long, joined_to long")
-    edges = reports.where("id != joined_to").select(F.col("id").alias("high"), F.col("joined_to").alias("low"))
-    linked = reports.groupBy("id").agg(F.sum("partners").alias("partners")).join(component_roots(edges), "id", "left")
+def _classes(documents: DataFrame, forest: Forest, block_texts: int, core_closeness: float) -> DataFrame:
+    members, candidates = _members_and_candidates(documents, forest)
+    cores = find_cores(candidates, forest, block_texts, core_closeness)
+    schema = "id bigint, partners bigint, joined_to bigint"
+    in_tiles = map_tiles(candidates, cores, forest, block_texts, Tile.report, schema)
+    in_cores = with_group_totals(cores, ["core"], {"total": F.sum("copies")}, salt_by="id")
+    reports = pin_as_table(in_tiles.union(in_cores.select("id", F.col("total") - F.col("copies"), "core")))
+    release(candidates)
+
+    ends = F.greatest("id", "joined_to").alias("high"), F.least("id", "joined_to").alias("low")
+    roots = component_roots(reports.where("id != joined_to").select(*ends))
+    linked = reports.groupBy("id").agg(F.sum("partners").alias("partners")).join(roots, "id", "full")
     return lookup(members, linked, ["id"]).select(
         "doc_id",
         F.coalesce("root", "id").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
+        (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
         "n_rows",
     )
 
 
-def _verify(
-    documents: DataFrame, forest: Forest, block_texts: int, summarise: Callable[["_Tile"], pa.Table], schema: str
-) -> tuple[DataFrame, DataFrame]:
-    """Pin each document with the ``id`` and the ``copies`` of its text, and what ``summarise`` says of each tile."""
+def _members_and_candidates(documents: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """Pin each document with the ``id`` and the ``copies`` of its text, and the texts that the forest matches."""
     limit_batch_bytes(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("bigint"), plain_text("text").alias("text")).dropna()
+    texts = documents.select(F.col("doc_id").cast("bigint"), plain_text("text").alias("text")).dropna(subset="doc_id")
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     signed = pin_as_table(texts.select("doc_id", "digest", forest.labels(F.col("text")).alias("labels")))
     members = pin_as_table(_fold_copies(signed))
@@ -89,14 +89,7 @@ def _verify(
     fetched = _rows_of(originals.join(matches, "id"), wanted).withColumn("n_bytes", F.octet_length("text"))
     candidates = pin_as_table(fetched.select("id", "copies", "leaders", "text", "n_bytes"))
     release(signed, matches)
-
-    def verify(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return summarise(_Tile(rows, *(part.as_py() for part in key), forest))
-
-    tiles = _tiles(candidates, block_texts).groupBy("leader", "low_block", "high_block")
-    summaries = pin_as_table(tiles.applyInArrow(verify, schema))
-    release(candidates)
-    return members, summaries
+    return members, candidates
 
 
 def _fold_copies(signed: DataFrame) -> DataFrame:
@@ -107,50 +100,3 @@ def _fold_copies(signed: DataFrame) -> DataFrame:
 def _rows_of(members: DataFrame, rows: DataFrame) -> DataFrame:
     """For each of ``members``, one of the ``rows`` with its id and digest."""
     return rows.dropDuplicates(["doc_id", "digest"]).join(members, ["doc_id", "digest"])
-
-
-def _tiles(candidates: DataFrame, block_texts: int) -> DataFrame:
-    """Send each text to the tiles of its block, in the group of each of its leaders."""
-    share = F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts)), F.lit(1))
-    seats = candidates.select("id", share.alias("share"), F.explode(F.array_distinct("leaders")).alias("leader"))
-    blocks = F.ceil(F.greatest(F.sum("share"), F.least(F.sum("share") / SMALL_BLOCK_SHARE, F.lit(SMALL_BLOCKS))))
-    sized = with_group_totals(seats, ["leader"], {"blocks": blocks, "seats": F.count("*")}, salt_by="id")
-    groups = sized.where("seats > 1").groupBy("id").agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))
-    return (
-        candidates.join(groups, "id")
-        .select(*candidates.columns, F.inline("groups"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
-
-
-class _Tile:
-    """The verified links between two blocks of a leader's group, or within one."""
-
-    def __init__(self, rows: pa.Table, leader: int, low_block: int, high_block: int, forest: Forest):
-        rows = rows.sort_by("id").combine_chunks().to_batches()[0]
-        self._ids, self._copies, blocks = (rows[name].to_numpy() for name in ("id", "copies", "block"))
-        left, right = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
-        is_own = np.zeros((len(left), len(right)), bool)
-        is_open = left[:, None] < right if low_block == high_block else ~is_own
-        for leaders in rows["leaders"].flatten().to_numpy().reshape(len(rows), -1).T:
-            meet = is_open & (leaders[left, None] == leaders[right])
-            is_own |= meet & (leaders[right] == leader)
-            is_open ^= meet
-        jaccard = Shingles(rows["text"], forest.shingle_words).jaccard(left, right) if is_own.any() else 0.0 * is_own
-        in_left, in_right = np.nonzero(is_own & (jaccard >= forest.threshold))
-        self._left, self._right, self._jaccard = left[in_left], right[in_right], jaccard[in_left, in_right]
-
-    def pairs(self) -> pa.Table:
-        ends = self._ids[self._left], self._ids[self._right]
-        return pa.table({"left_id": np.minimum(*ends), "right_id": np.maximum(*ends), "jaccard": self._jaccard})
-
-    def report(self) -> pa.Table:
-        """For each linked text, how many documents it is linked to here, and the least text it is connected with."""
-        partners = np.zeros(len(self._ids), np.int64)
-        np.add.at(partners, self._left, self._copies[self._right])
-        np.add.at(partners, self._right, self._copies[self._left])
-        joined_to = self._ids[local_roots(len(self._ids), self._left, self._right)]
-        return pa.table({"id": self._ids, "partners": partners, "joined_to": joined_to}).filter(partners > 0)

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from tallyhouse.llm import tiles
 from tallyhouse.llm.components import component_roots, local_roots
 from tallyhouse.llm.lsh_forest import Forest
-from tallyhouse.llm.similarity import similar_pairs, similarity_classes
+from tallyhouse.llm.similarity import drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm.support import prose
 from tests.support import MANY_PARTITIONS, assert_same_rows, frame, settings, table_rows
 
@@ -32,6 +34,12 @@ def roots_by_hand(nodes, edges):
     return roots
 
 
+def classes_by_hand(texts):
+    links = [link[:2] for link in all_links(texts)]
+    counts = Counter(end for link in links for end in link)
+    return [(doc_id, root, counts[doc_id]) for doc_id, root in roots_by_hand(texts, links).items()]
+
+
 def edited(text, seed, edits):
     chance, words = random.Random(seed), text.split()
     for _ in range(edits):
@@ -53,11 +61,26 @@ def test_classes_and_link_counts_match_brute_force(spark, small_dir):
     texts += ["a b c d e f g h", "a b c d e f g h i", "a b c d e f g", "a b", " a\tb\n", "a b c", "A b", None, "", " "]
     texts += [prose(4, 40_000), edited(prose(4, 40_000), 0, 500), prose(4, 40_000) + " " + prose(5, 20_000)]
     by_id = dict(enumerate(texts, start=-5))
-    links = [link[:2] for link in all_links(by_id)]
-    expected = [(n, root, sum(n in link for link in links)) for n, root in roots_by_hand(by_id, links).items()]
     documents = frame(spark, DOCUMENTS, [*by_id.items(), (7, by_id[7]), (None, by_id[7])])
     with settings(spark, MANY_PARTITIONS):
-        assert_same_rows(similarity_classes(documents, block_texts=20), expected)
+        assert_same_rows(similarity_classes(documents, block_texts=20), classes_by_hand(by_id))
+
+
+@pytest.mark.parametrize("counts_links", [True, False])
+def test_a_crowd_of_near_copies_takes_work_in_proportion_to_its_size(spark, monkeypatch, counts_links):
+    original = prose(1, 400)
+    texts = {seed: edited(original, seed, 1 if counts_links else 4) for seed in range(400)}
+    texts |= {400: edited(original, 400, 7), 401: edited(original, 401, 14), 402: texts[3]}
+    deal, sent = tiles.deal_to_tiles, []
+    monkeypatch.setattr(tiles, "deal_to_tiles", lambda *given: sent.append(deal(*given).count()) or deal(*given))
+    documents, expected = frame(spark, DOCUMENTS, texts.items()), classes_by_hand(texts)
+    if counts_links:
+        assert_same_rows(similarity_classes(documents, block_texts=8), expected)
+    else:
+        firsts = {root for _, root, _ in expected}
+        assert_same_rows(drop_near_duplicates(documents, block_texts=8), [(n, texts[n]) for n in firsts])
+    # A text is in several groups, and without a core it would be sent to fifty tiles in each of them.
+    assert sent[0] < 10 * len(texts)
 
 
 def test_pairs_at_another_threshold_and_shingle_size(spark):
