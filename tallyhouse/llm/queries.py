@@ -80,7 +80,7 @@ def length_bucket_batches(spark: SparkSession, data_dir: str, tokenizer_file: st
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """A manifest of ``shards`` shards of nearly equal bytes, clustered by language, source and length.
+    """A manifest of shards of nearly equal bytes, clustered by language, source and length.
 
     A document takes its UTF-8 bytes and a separator, and equal texts stay together. ``law`` names what is balanced.
     ``grown_shard`` is null, since a balance of bytes doesn't say where a row would go if there were one more shard.
