@@ -13,7 +13,7 @@ from tallyhouse.plans.catalogue.xml_layout import ITEM_FIELDS, ITEM_LAYOUT, MAX_
 from tallyhouse.registry import job
 from tallyhouse.sources.deliveries import distinct_deliveries, read_import_folder
 from tallyhouse.sources.output import Output
-from tallyhouse.sources.tables import load
+from tallyhouse.sources.tables import load, spread
 from tallyhouse.workspace import pin
 
 NEXT_ID = "next_stock_item_id"
@@ -123,4 +123,4 @@ def merge_deliveries(output: Output, catalogue: DataFrame, deliveries: DataFrame
 
 
 def _delivered_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_deliveries(load(spark, data_dir, "import_files"), "xml")
+    return spread(distinct_deliveries(load(spark, data_dir, "import_files"), "xml"))

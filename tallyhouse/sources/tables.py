@@ -34,6 +34,18 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{name}[.]parquet")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read ``rows`` out to all cores if fewer than half of them can read the files, before costly work.
+
+    A Parquet row group is read by one task, however long its rows then take. Input with enough row groups stays where
+    it is, so this shuffle only ever moves what a single wave of tasks has read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(rows.inputFiles()) >= cores or 2 * rows.select(F.spark_partition_id()).distinct().count() >= cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def available_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the input tables that are there."""
     if database := _database(data_dir):
