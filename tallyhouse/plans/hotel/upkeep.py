@@ -65,21 +65,26 @@ def hotel_maintenance(
     The second batch has the records whose id is divisible by ``later_every``. The dear room categories are deleted
     before it, and the position and the staff of one last name after it. Every change is published by itself, keeps
     all constraints and builds on the one before, so a stopped run goes on with the change that it didn't finish.
+
+    A folder takes each change once. A later run with another price, position or last name adds that delete, and
+    loads nothing again, so no deleted row comes back. The batches stay as the folder's first run divided them.
     """
+    output = Output.for_job(spark, "hotel", output_dir)
     records = load(spark, data_dir, "hotel_records")
+    later_every = output.progress.get("later_every", later_every)
     is_later = F.col("record_id") % later_every == 0
-    changes = [
-        (add_records, records.where(~is_later)),
-        (delete_rows, {"room_categories": F.col("price") > price_above}),
-        (add_records, records.where(is_later)),
-        (delete_rows, {"positions": is_named("name", position), "staff": is_named("last_name", last_name)}),
-    ]
-    output = Output.for_job(spark, "hotel", output_dir)
-    done = output.progress.get("changes_done", 0)
-    for number, (apply, change) in enumerate(changes[done:], start=done + 1):
-        with output.next_version() as draft:
-            apply(output, draft, change)
-            draft.progress["changes_done"] = number
+    dismissed = {"positions": is_named("name", position), "staff": is_named("last_name", last_name)}
+    changes = {
+        "load the first batch": (add_records, records.where(~is_later)),
+        f"delete categories above {price_above}": (delete_rows, {"room_categories": F.col("price") > price_above}),
+        "load the second batch": (add_records, records.where(is_later)),
+        f"delete position {position!r} and staff {last_name!r}": (delete_rows, dismissed),
+    }
+    for name, (apply, change) in changes.items():
+        if name not in (done := output.progress.get("changes", [])):
+            with output.next_version() as draft:
+                apply(output, draft, change)
+                draft.progress.update(changes=[*done, name], later_every=later_every)
     show_in_catalog(output)
     return stored_rows(output).select("entity", "row_key", *records.drop("entity", "entity_id").columns)
 

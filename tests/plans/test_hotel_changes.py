@@ -92,6 +92,15 @@ def test_two_loads_and_two_deletes_with_a_stop_between_them(spark, any_dir, outp
     assert Output(spark, output_dir).read("rejected_records").count() == hotel.rejected
 
 
+def test_maintenance_with_other_arguments_adds_its_delete(spark, small_hotel, output_dir):
+    def names_after(**arguments):
+        rows = hotel_maintenance(spark, small_hotel, output_dir=output_dir, **arguments)
+        return sorted(row.name or row.last_name for row in rows.where("entity != 'room'").collect())
+
+    assert names_after() == names_after() == ["Cook", "Ur"]
+    assert names_after(position="Cook", later_every=2) == ["Ur"]
+
+
 def test_a_second_delete_does_not_undo_the_first(spark, small_hotel, output_dir):
     hotel_delete_set_null(spark, small_hotel, output_dir=output_dir)
     left = hotel_delete_set_null(spark, small_hotel, "Cook", Decimal(1000), output_dir=output_dir)
