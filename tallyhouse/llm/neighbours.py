@@ -4,6 +4,9 @@ All vectors are sorted along several Hilbert curves. A query is compared with th
 place on each curve, and the best of all its windows are merged. How wide the windows must be depends on the data, so
 that is measured: a sample of the queries is answered exactly, and the windows are made wide enough to hold the wanted
 share of its true neighbours. Vectors with structure get narrow windows; uniform noise gets windows near a full scan.
+
+Equal vectors take one place on a curve and ask once. A crowd of them would otherwise fill the windows around it, and
+widen those of all queries.
 """
 
 import logging
@@ -18,8 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import is_true
 from tallyhouse.llm.batches import limit_batch_bytes
 from tallyhouse.llm.hilbert import Curve
+from tallyhouse.operators.joins import lookup, with_group_totals
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.workspace import pin_as_table
@@ -52,33 +57,55 @@ def nearest_neighbours(
     indexed; ``sample_size`` queries scale the curves and measure the window that reaches ``recall``.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part.
-    Shorter vectors are padded with zeros. Of rows that share an id, the smallest vector stands for all.
+    Shorter vectors are padded with zeros. Of rows that share an id, one vector, always the same, stands for all.
     """
     spark = vectors.sparkSession
     limit_batch_bytes(spark)
-    usable = pin_as_table(_usable(vectors, is_query))
-    sample = usable.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
+    members, distinct = _fold_copies(_usable(vectors, is_query))
+    sample = distinct.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
     if not sample.num_rows:
         return empty_table(spark, StructType.fromDDL(NEIGHBOURS))
-    size, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    size, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     probes = _Vectors(sample.combine_chunks().to_batches()[0], width)
     random = np.random.default_rng(seed)
-    places = pin_as_table(_places(usable, [Curve.through(probes.units, random) for _ in range(curves)], size, width))
-    reach = max(k, _reach_for_recall(usable, places, probes, k, recall))
+    places = pin_as_table(_places(distinct, [Curve.through(probes.units, random) for _ in range(curves)], size, width))
+    reach = max(k, _reach_for_recall(distinct, places, probes, k, recall))
     logger.info("A recall of %s takes %d of %d places to each side, on %d curves.", recall, reach, size, curves)
-    return _best(_search_windows(usable.join(places, "vec_id"), reach, size, width, k, block_rows).distinct(), k)
+    # One more than k, since a query also finds itself.
+    found = _search_windows(distinct.join(places, "vec_id"), reach, size, width, k + 1, block_rows)
+    return _unfold_copies(_best(found.distinct(), k + 1), members, k)
 
 
 def _usable(vectors: DataFrame, is_query: Column) -> DataFrame:
     # NaN sorts above infinity, and a null component makes the test unknown.
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    return (
-        vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda component: component != 0))
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"), F.bool_or(is_query.eqNullSafe(True)).alias("is_query"))
+    has_direction = F.exists("embedding", lambda component: component != 0)
+    return vectors.where(F.col("vec_id").isNotNull() & is_finite & has_direction).select(
+        F.col("vec_id").cast("bigint"), "embedding", is_true(is_query).alias("is_query")
     )
 
 
+def _fold_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pin each id with the least id of its vector, the ``original``, and each distinct vector under that id."""
+    signed = vectors.withColumn("digest", F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
+    by_id = signed.groupBy("vec_id").agg(F.min("digest").alias("digest"), F.bool_or("is_query").alias("is_query"))
+    totals = {"original": F.min("vec_id"), "is_asked": F.bool_or("is_query")}
+    members = pin_as_table(with_group_totals(by_id, ["digest"], totals, salt_by="vec_id"))
+    originals = members.where("vec_id = original").select("digest", "vec_id", F.col("is_asked").alias("is_query"))
+    distinct = signed.select("digest", "embedding").dropDuplicates(["digest"]).join(originals, "digest")
+    return members, pin_as_table(distinct.drop("digest"))
+
+
+def _unfold_copies(found: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Answer every query from what its original ``found``. Ties go by id, so only a vector's first copies can rank."""
+    place = F.row_number().over(Window.partitionBy("original").orderBy("vec_id"))
+    first_copies = members.select("original", "vec_id", place.alias("place")).where(F.col("place") <= k + 1)
+    rows = lookup(found.withColumnRenamed("vec_id", "original"), first_copies, ["original"], "inner")
+    answers = _best(rows, k + 1).withColumnRenamed("query_id", "original")
+    queries = members.where("is_query").select(F.col("vec_id").alias("query_id"), "original")
+    return _best(lookup(queries, answers, ["original"], "inner").where("query_id != vec_id"), k)
+
+
 def _places(vectors: DataFrame, curves: Sequence[Curve], size: int, width: int) -> DataFrame:
     """Each vector's place, from 0, on each curve. Only keys are sorted, and the id spreads a crowded cell."""
 
@@ -100,10 +127,10 @@ def _reach_for_recall(vectors: DataFrame, places: DataFrame, probes: "_Vectors",
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _Vectors(batch, probes.units.shape[1]).nearest_to(probes, k)
+            yield from _Vectors(batch, probes.units.shape[1]).nearest_to(probes, k + 1)
 
     # Both broadcasts have at most k rows per probe.
-    truth = F.broadcast(_best(vectors.mapInArrow(scan, _SCORED), k)).join(places, "vec_id")
+    truth = F.broadcast(_best(vectors.mapInArrow(scan, _SCORED).where("query_id != vec_id"), k)).join(places, "vec_id")
     pairs = F.broadcast(truth).join(places.toDF("query_id", "query_places"), "query_id")
     gap = F.array_min(F.zip_with("places", "query_places", lambda found, own: F.abs(found - own)))
     return math.ceil(pairs.agg(F.percentile(gap, recall)).first()[0] or 0)
@@ -170,14 +197,13 @@ class _Vectors:
         A matrix product draws up a shortlist. Its last digits depend on where a vector lies in the matrix, so the
         shortlist is scored again pair by pair: a pair has the same score in every block, and copies tie exactly.
         """
-        # One more than k, since one of the best may be the query itself.
-        needed = min(k + 1, len(self.ids))
+        needed = min(k, len(self.ids))
         for start in range(0, len(queries.ids), _QUERIES_PER_PRODUCT):
             ids, units = (values[start : start + _QUERIES_PER_PRODUCT] for values in (queries.ids, queries.units))
             rough = units @ self.units.T
             cut_off = np.partition(rough, -needed, axis=1)[:, [-needed]] - _ROUNDING
             found = []
-            for query_id, unit, listed in zip(ids, units, (rough >= cut_off) & (self.ids != ids[:, None])):
+            for query_id, unit, listed in zip(ids, units, rough >= cut_off):
                 others, scores = self.ids[listed], (self.units[listed] * unit).sum(axis=1)
                 best = np.lexsort((others, -scores))[:k]
                 found.append((np.full(len(best), query_id), others[best], scores[best]))

@@ -44,3 +44,30 @@ def test_ties_odd_vectors_and_too_few_candidates(spark):
     vectors = frame(spark, VECTORS, rows + [(50 * n, vector) for n, vector in enumerate(unusable, start=1)])
     found = nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
     assert sorted(tuples(found)) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 0.0)]
+
+
+def test_a_crowd_of_copies_is_answered_exactly_and_widens_no_window(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    matrix = random.standard_normal((6000, 4)) @ random.standard_normal((4, 32))
+    matrix[::3], matrix[[11, 20]] = matrix[0], matrix[10]
+    search, reaches = neighbours._search_windows, []
+    monkeypatch.setattr(neighbours, "_search_windows", lambda *given: reaches.append(given[1]) or search(*given))
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    found = {}
+    for query, _, other, _ in sorted(tuples(nearest_neighbours(vectors, F.col("vec_id") % 10 == 0, block_rows=32))):
+        found.setdefault(query, []).append(other)
+
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    orders = {query: np.argsort(-(units * units[query]).sum(axis=1), kind="stable") for query in range(0, 6000, 10)}
+    truth = {query: order[order != query][:5].tolist() for query, order in orders.items()}
+    assert 2 * reaches[0] <= 0.02 * len(matrix)
+    assert found.keys() == truth.keys() and all(len(others) == 5 for others in found.values())
+    assert all(found[query] == truth[query] for query in range(0, 6000, 30))
+    assert (found[10][:2], found[20][:2]) == ([11, 20], [10, 11])
+    assert sum(len({*found[query]} & {*truth[query]}) for query in truth) >= 0.9 * 5 * len(truth)
+
+
+def test_copies_of_a_neighbour_fill_the_places_by_id(spark):
+    rows = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), *((n, [3.0, 4.0 if n % 2 else -4.0]) for n in range(2, 20))]
+    found = nearest_neighbours(frame(spark, VECTORS, rows), F.col("vec_id") == 0)
+    assert [(rank, other) for _, rank, other, _ in sorted(tuples(found))] == [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6)]
