@@ -5,10 +5,12 @@ turn the head into an attack. The target transducer weighs the attack by whether
 negation and reported-speech transducers discount it where it is denied or only quoted.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import cached_property
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,11 @@ class Clause:
     end: int
     heads: dict[int, float]
 
+    @property
+    def weight(self) -> float:
+        """Below 1 if the grammar discounts all its heads."""
+        return max(self.heads.values())
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -114,6 +121,23 @@ class Grammar:
         return np.array([*cues.values(), Symbol.WORD], np.int8)[places_in(vocabulary, list(cues))]
 
 
+def counted_clauses(clauses: Iterable[Clause]) -> Iterator[Clause]:
+    """Every direct attack, and the strongest of each text's discounted clauses.
+
+    A manual that says "kill the process" on every page, or a court report full of quotations, is no more abusive than
+    one such sentence.
+    """
+    for _, of_text in groupby(clauses, attrgetter("owner")):
+        strongest = None
+        for clause in of_text:
+            if clause.weight >= 1:
+                yield clause
+            elif strongest is None or clause.weight > strongest.weight:
+                strongest = clause
+        if strongest:
+            yield strongest
+
+
 def clause_words(texts: pa.Array) -> Words:
     """Lower-case words without apostrophes, with the words ``.`` for the end of a clause and ``"`` for a quote."""
     texts = pc.utf8_lower(texts)

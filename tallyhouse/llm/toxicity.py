@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.llm.abuse_grammar import Clause, Grammar, Symbol, clause_words, places_in
+from tallyhouse.llm.abuse_grammar import Clause, Grammar, Symbol, clause_words, counted_clauses, places_in
 from tallyhouse.llm.batches import Words, chain_hash, limit_batch_bytes, plain_text, starts_of
 from tallyhouse.llm.learning import SparseRows, fit_positive_logistic, sigmoid
 from tallyhouse.workspace import pin_as_table, release
@@ -36,7 +36,7 @@ HALVES = 8
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``bias`` plus the scores of its clauses."""
+    """The log-odds of a text are ``bias`` plus the scores of its clauses; of the discounted ones, only one counts."""
 
     lexicon: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS + VIOLENCE, SEED_WEIGHT))
     bias: float = SEED_BIAS
@@ -92,7 +92,8 @@ class ToxicityModel:
         words = clause_words(texts)
         terms = np.array([places_in(form, list(self.lexicon)) for form in _term_forms(words.vocabulary)])
         kinds = np.where(places_in(words.vocabulary, VIOLENCE) >= 0, Symbol.VIOLENCE, Symbol.INSULT)
-        return words, terms, self.grammar.clauses(words, np.where((terms >= 0).any(axis=0), kinds, Symbol.WORD))
+        heads = np.where((terms >= 0).any(axis=0), kinds, Symbol.WORD)
+        return words, terms, counted_clauses(self.grammar.clauses(words, heads))
 
 
 def fit_toxicity(sample: DataFrame, grammar: Grammar = Grammar(), max_terms: int = 4000) -> ToxicityModel:

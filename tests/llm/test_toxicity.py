@@ -38,6 +38,12 @@ def test_the_clause_decides_and_not_the_word(abusive, harmless):
     assert high >= 0.5 > low
 
 
+@pytest.mark.parametrize("clause", ["Kill the process. ", "You are not an idiot. ", "She said he is a moron. "])
+def test_harmless_clauses_do_not_add_up_and_hide_no_abuse(clause):
+    once, often, with_abuse = scores(clause, clause * 500, clause * 500 + "You are a jerk. " + clause)
+    assert once == often < 0.5 < with_abuse
+
+
 def test_abuse_is_found_at_the_end_of_a_very_long_text_and_named():
     texts = [prose(1, 200_000) + ". Well, you're a jerk", "", "idiot " * 30_000]
     late, empty, endless = ToxicityModel().assess_batch(pa.array(texts)).to_pylist()
