@@ -17,6 +17,7 @@ from tallyhouse.llm.quality_rules import WORD, judge_by_host
 from tallyhouse.llm.sharding import kd_shards
 from tallyhouse.llm.similarity import similarity_classes
 from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity
+from tallyhouse.sources.tables import spread
 
 # The most labelled documents that a model learns from.
 TRAINING_ROWS = 10_000
@@ -41,7 +42,7 @@ def toxicity_model(spark: SparkSession, data_dir: str, training_rows: int = TRAI
 def toxicity_scores(spark: SparkSession, data_dir: str, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """How likely each document is toxic, by a model of at most ``training_rows`` documents that are not held out."""
     score = toxicity_model(spark, data_dir, training_rows).assess("text")["score"]
-    return _predictions(load(spark, data_dir, "documents"), score, TOXIC_FROM)
+    return _predictions(_texts(spark, data_dir), score, TOXIC_FROM)
 
 
 def quality_model(spark: SparkSession, data_dir: str, training_rows: int = TRAINING_ROWS) -> QualityModel:
@@ -53,12 +54,12 @@ def quality_model(spark: SparkSession, data_dir: str, training_rows: int = TRAIN
 def quality_scores(spark: SparkSession, data_dir: str, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """How likely each document is good, by a model of at most ``training_rows`` documents that are not held out."""
     score = quality_model(spark, data_dir, training_rows).score("text")
-    return _predictions(load(spark, data_dir, "documents"), score, GOOD_FROM)
+    return _predictions(_texts(spark, data_dir), score, GOOD_FROM)
 
 
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether it and its source pass."""
-    return judge_by_host(load(spark, data_dir, "documents"), host="source")
+    return judge_by_host(_texts(spark, data_dir), host="source")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
-    return extract_main_text(load(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    pages = spread(load(spark, data_dir, "pages"))
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -109,7 +111,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = encode_texts(load(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
+    encoded = encode_texts(_texts(spark, data_dir).select("doc_id", "text"), tokenizer)
     return decode_ids(encoded, tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -118,6 +120,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     )
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that costs far more than reading them."""
+    return spread(load(spark, data_dir, "documents"))
+
+
 def _labelled(spark: SparkSession, data_dir: str, label: str, max_rows: int) -> DataFrame:
     return training_sample(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"), label, max_rows)
 
