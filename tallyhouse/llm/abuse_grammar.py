@@ -19,15 +19,39 @@ import pyarrow.compute as pc
 from tallyhouse.llm.batches import Words
 from tallyhouse.llm.transducers import Machine, Transducer, compose
 
-Symbol = IntEnum("Symbol", "WORD STOP INSULT VIOLENCE ATTACK COPULA INTENT TARGET NEGATION REPORT QUOTE", start=0)
-
-# English function words by their part in the grammar, in lower case and without apostrophes.
-ENGLISH_CUES = {
-    Symbol.COPULA: "is are was were hes shes such total complete absolute utter",
-    Symbol.INTENT: "will ill gonna going shall should must want wanna hope deserve deserves",
-    Symbol.TARGET: "you youre your yours yourself yourselves u ur he she they him her them",
-    Symbol.NEGATION: "not no never nor nobody hardly isnt arent wasnt werent aint dont doesnt didnt wont wouldnt",
-    Symbol.REPORT: "said says told tells called calls wrote writes claimed claims quoted shouted alleged reportedly",
+Symbol = IntEnum(
+    "Symbol", "WORD STOP PAUSE INSULT VIOLENCE ATTACK COPULA INTENT TARGET NEGATION SPEAKER REPORT QUOTE", start=0
+)
+
+# Function words by their part in the grammar, as ``clause_words`` spells them: English, German, French and Spanish.
+CUES = {
+    Symbol.COPULA: """is are was were hes shes such total complete absolute utter
+        bist ist seid sind
+        es est êtes sont espèce
+        eres sois""",
+    Symbol.INTENT: """will ill gonna going shall should must want wanna hope deserve deserves
+        werde werden sollte sollten
+        vais allons veux faut
+        voy vamos quiero""",
+    Symbol.TARGET: """you youre your yours yourself yourselves u ur he she they him her them
+        du dich dir ihr euch
+        tu te t toi vous
+        tú usted ustedes vosotros""",
+    Symbol.NEGATION: """not no never nor nobody hardly isnt arent wasnt werent aint dont doesnt didnt wont wouldnt
+        nicht nie niemals kein keine keinen
+        pas jamais aucun aucune
+        nunca jamás ningún ninguna""",
+    Symbol.PAUSE: """but
+        aber sondern
+        mais
+        pero sino""",
+    Symbol.SPEAKER: """i ive we weve
+        ich wir
+        je ai avons""",
+    Symbol.REPORT: """said says told tells called calls wrote writes claimed claims quoted shouted alleged reportedly
+        sagte sagten sagt nannte nennt schrieb behauptete angeblich
+        dit disait disent écrit traité crié
+        dijo dijeron dice llamó escribió gritó""",
 }
 
 
@@ -45,6 +69,10 @@ class Clause:
         """Below 1 if the grammar discounts all its heads."""
         return max(self.heads.values())
 
+    def spelled(self, words: Words) -> str:
+        own = words.vocabulary.take(words.codes[self.start : self.end]).to_pylist()
+        return " ".join(word for word in own if word != ",")
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -56,7 +84,7 @@ class Grammar:
     negated: float = 0.15
     reported: float = 0.2
     scope: int = 3
-    cues: Mapping[Symbol, str] = field(default_factory=ENGLISH_CUES.copy)
+    cues: Mapping[Symbol, str] = field(default_factory=CUES.copy)
 
     def clauses(self, words: Words, head_symbols: np.ndarray) -> Iterator[Clause]:
         """Weigh the clauses that have a head. ``head_symbols`` has one per distinct word, WORD for the harmless."""
@@ -77,15 +105,20 @@ class Grammar:
     def _machine(self) -> Machine:
         insult = self._after_cue(Symbol.COPULA, Symbol.INSULT, near=self.predicated, far=1.0)
         threat = self._after_cue(Symbol.INTENT, Symbol.VIOLENCE, near=1.0, far=self.without_intent)
-        negation = self._after_cue(Symbol.NEGATION, Symbol.ATTACK, near=self.negated, far=1.0)
+        negation = self._after_cue(Symbol.NEGATION, Symbol.ATTACK, near=self.negated, far=1.0, ends_at_pause=True)
         return Machine(compose(insult, threat, self._target(), negation, self._reported_speech()), len(Symbol))
 
-    def _after_cue(self, cue: Symbol, head: Symbol, near: float, far: float) -> Transducer:
-        """Writes ``head`` as an attack, weighed by whether ``cue`` is in scope. The state is the scope left."""
+    def _after_cue(self, cue: Symbol, head: Symbol, near: float, far: float, ends_at_pause: bool = False) -> Transducer:
+        """Writes ``head`` as an attack, weighed by whether ``cue`` is in scope. The state is the scope left.
+
+        A pause takes up no scope, but it ends that of a negation: "No, you idiot" denies nothing.
+        """
 
         def arc(left: int, symbol: int) -> tuple[int, int, float]:
             if symbol == head:
                 return 0, Symbol.ATTACK, near if left else far
+            if symbol == Symbol.PAUSE:
+                return 0 if ends_at_pause else left, symbol, 1.0
             return self.scope if symbol == cue else max(left - 1, 0), symbol, 1.0
 
         return Transducer(0, arc)
@@ -94,8 +127,8 @@ class Grammar:
         """Rewards, once, an attack and a target in scope of each other. The state is which came last, and its scope."""
 
         def arc(state: tuple | None, symbol: int) -> tuple[tuple | None, int, float]:
-            if state is None:
-                return None, symbol, 1.0
+            if state is None or symbol == Symbol.PAUSE:
+                return state, symbol, 1.0
             last, left = state
             if symbol not in (Symbol.ATTACK, Symbol.TARGET):
                 return (last, left - 1) if left > 1 else (Symbol.WORD, 0), symbol, 1.0
@@ -106,17 +139,23 @@ class Grammar:
         return Transducer((Symbol.WORD, 0), arc)
 
     def _reported_speech(self) -> Transducer:
-        """Discounts an attack after a verb of saying or an opening quotation mark."""
+        """Discounts an attack after a verb of saying or an opening quotation mark.
+
+        Whoever says "I told you" stands by what follows. The state is the last of these cues, and if a quote is open.
+        """
 
-        def arc(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool, bool], int, float]:
-            after_verb, in_quotes = state
-            weight = self.reported if symbol == Symbol.ATTACK and any(state) else 1.0
-            return (after_verb or symbol == Symbol.REPORT, in_quotes != (symbol == Symbol.QUOTE)), symbol, weight
+        def arc(state: tuple[int, bool], symbol: int) -> tuple[tuple[int, bool], int, float]:
+            cue, in_quotes = state
+            weight = self.reported if symbol == Symbol.ATTACK and (cue == Symbol.REPORT or in_quotes) else 1.0
+            if cue != Symbol.REPORT:
+                is_cue = symbol == Symbol.SPEAKER or symbol == Symbol.REPORT and cue != Symbol.SPEAKER
+                cue = symbol if is_cue else Symbol.WORD
+            return (cue, in_quotes != (symbol == Symbol.QUOTE)), symbol, weight
 
-        return Transducer((False, False), arc)
+        return Transducer((Symbol.WORD, False), arc)
 
     def _cue_symbols(self, vocabulary: pa.Array) -> np.ndarray:
-        cues = {".": Symbol.STOP, '"': Symbol.QUOTE}
+        cues = {".": Symbol.STOP, ",": Symbol.PAUSE, '"': Symbol.QUOTE}
         cues |= {word: symbol for symbol, listed in self.cues.items() for word in listed.split()}
         return np.array([*cues.values(), Symbol.WORD], np.int8)[places_in(vocabulary, list(cues))]
 
@@ -139,17 +178,21 @@ def counted_clauses(clauses: Iterable[Clause]) -> Iterator[Clause]:
 
 
 def clause_words(texts: pa.Array) -> Words:
-    """Lower-case words without apostrophes, with the words ``.`` for the end of a clause and ``"`` for a quote."""
+    """Lower-case words without apostrophes, and as words too: ``.`` for the end of a clause, ``,`` and ``"``.
+
+    An elided French word, as in "d'idiot", is parted from the next.
+    """
     texts = pc.utf8_lower(texts)
     for pattern, replacement in [
-        (r"[^\p{L}\p{N}\p{M} .!?;\n。'’\"“”„«»]+", " "),
+        (r"[^\p{L}\p{N}\p{M} .,!?;\n。'’\"“”„«»]+", " "),
         (r"['’]re\b", " are"),
+        (r"\b([cdjlmnst]|qu)['’]", r"\1 "),
         (r"['’]", ""),
         (r"[\"“”„«»]", ' " '),
         (r"[!?;\n。]", "."),
     ]:
         texts = pc.replace_substring_regex(texts, pattern, replacement)
-    return Words.of(pc.replace_substring(texts, ".", " . "))
+    return Words.of(pc.replace_substring(pc.replace_substring(texts, ".", " . "), ",", " , "))
 
 
 def places_in(strings: pa.Array, listed: list[str]) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
 The grammar weighs each hostile word by its clause. Which words are hostile, and how much, is learned from labelled
-documents on top of a small English lexicon, so that the same grammar serves other languages and jargons.
+documents on top of a small seed lexicon, so that the same grammar serves other languages and jargons.
 """
 
 import math
@@ -20,10 +20,16 @@ from tallyhouse.llm.batches import Words, chain_hash, limit_batch_bytes, plain_t
 from tallyhouse.llm.learning import SparseRows, fit_positive_logistic, sigmoid
 from tallyhouse.workspace import pin_as_table, release
 
-# Common English insults and verbs of violence, which count before anything is learned.
+# Common insults and verbs of violence in English, German, French and Spanish, which count before anything is learned.
 INSULTS = """asshole bastard bitch cretin dumb dumbass fool idiot idiots imbecile jerk loser moron morons scumbag stupid
-    vermin""".split()
-VIOLENCE = "behead destroy hurt kill lynch murder shoot stab strangle torture".split()
+    vermin
+    abschaum arschloch dreckskerl dummkopf idioten schlampe schwachkopf trottel versager vollidiot wichser
+    abruti connard connasse crétin enfoiré idiote imbécile salaud salope stupide
+    cabrón cretino estúpida estúpido gilipollas idiota imbécil pendejo""".split()
+VIOLENCE = """behead destroy hurt kill lynch murder shoot stab strangle torture
+    abstechen erschießen erwürgen foltern töten umbringen
+    égorger étrangler poignarder torturer tuer
+    apuñalar estrangular matar torturar""".split()
 # One such word alone stays below a score of one half; aimed at someone, it passes.
 SEED_WEIGHT, SEED_BIAS = 3.0, -4.0
 
@@ -63,7 +69,7 @@ class ToxicityModel:
             evidence[clause.owner] += score
             if score > highest[clause.owner]:
                 highest[clause.owner], worst[clause.owner] = score, clause
-        spelled = [c and " ".join(words.vocabulary.take(words.codes[c.start : c.end]).to_pylist()) for c in worst]
+        spelled = [clause and clause.spelled(words) for clause in worst]
         columns = [pa.array(sigmoid(self.bias + evidence)), pa.array(spelled, pa.string())]
         return pa.StructArray.from_arrays(columns, ["score", "worst_clause"])
 
@@ -101,7 +107,7 @@ def fit_toxicity(sample: DataFrame, grammar: Grammar = Grammar(), max_terms: int
 
     Spark counts in how many toxic and clean texts each term occurs. The ``max_terms`` most telling become candidates,
     and a logistic regression on their grammar weights keeps those that it needs. Copies of a text count once. Without
-    both toxic and clean texts, the result is the English lexicon alone.
+    both toxic and clean texts, the result is the seed lexicon alone.
     """
     limit_batch_bytes(sample.sparkSession)
     seed = ToxicityModel(grammar=grammar)

@@ -31,6 +31,18 @@ def test_a_composition_feeds_one_transducer_the_output_of_the_other():
         ("I'm gonna hurt you", "Kill the process"),
         ("I said no. You idiot.", "I never said you idiot."),
         ("Not now;you,idiot", "Dostoevsky: The Idiot"),
+        ("No, you idiot!", "You are no idiot!"),
+        ("You are not kind but stupid, you know", "You are kind but not stupid, you know"),
+        ("I told you, you moron", "They told you, you moron"),
+        ("I said you are a jerk", "I was told you are a jerk"),
+        ("I will, I swear, kill you", "He said, I will kill you"),
+        ("Du bist ein Trottel", "Du bist kein Trottel"),
+        ("Ich werde dich umbringen", "Er sagte, er werde dich umbringen"),
+        ("Toi, espèce d'abruti", "Tu n'es pas un abruti"),
+        ("Je vais te tuer", "Il faut tuer le processus"),
+        ("J'ai dit que t'es un crétin", "Elle a dit que t'es un crétin"),
+        ("Tú eres un imbécil", "Tú no eres un imbécil"),
+        ("Te voy a matar", "Dijo: te voy a matar"),
     ],
 )
 def test_the_clause_decides_and_not_the_word(abusive, harmless):
