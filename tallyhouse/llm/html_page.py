@@ -25,6 +25,8 @@ FURNITURE_WORDS = set(
     pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+# Words that make a header the article's own, as in "entry-header".
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 # A container is credited with this share of the text in a container within it.
 INHERITED_SHARE = 0.5
@@ -39,6 +41,8 @@ _MARKUP = re.compile(
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# In "<a href=/about/>" the last slash belongs to the value.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,9})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # What differs from page to page in a name such as "post-17" or "node4711".
@@ -126,8 +130,9 @@ class Page:
                 self._end_tag(self._open[-1].tag)
         if tag == "br":
             self._runs.append(" ")
-        elif tag not in VOID and not (attributes.endswith("/") and tag not in BLOCKS):
-            element = _element(tag, attributes, self._open[-1], self._open_tags["article"] > 0)
+        elif tag not in VOID and (tag in BLOCKS or not _closes_itself(attributes)):
+            in_article = self._open_tags["article"] + self._open_tags["main"] > 0
+            element = _element(tag, attributes, self._open[-1], in_article)
             self._elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -148,12 +153,7 @@ class Page:
 
     def _find_candidates(self) -> Iterator[Element]:
         """Containers outside furniture. An article is taken whole, so the containers in it are no candidates."""
-        wrappers, above_headline = set(), set()
-        for element in reversed(self._elements):
-            if element.tag == "h1" or element in above_headline:
-                above_headline.add(element.parent)
-            if element.tag == "main" or element in wrappers or element.tag == "article" and element in above_headline:
-                wrappers.update((element, element.parent))
+        wrappers = self._wrappers()
         for element in self._elements:
             parent = element.parent
             # A form or a class such as "sidebar-layout" may be wrapped around the whole page.
@@ -166,6 +166,34 @@ class Page:
                 element.container = element
                 yield element
 
+    def _wrappers(self) -> set[Element]:
+        """The elements in which the article plainly lies.
+
+        These are ``main``, an ``article`` with a headline, a container with a headline and several paragraphs that are
+        most of the page's text, and everything around them.
+        """
+        paragraphs, chars, page_chars = Counter(), Counter(), 0
+        for element, text, linked in self._blocks:
+            page_chars += len(text) * (1 - linked)
+            if element.tag == "p":
+                paragraphs[element] += 1
+                chars[element] += len(text) * (1 - linked)
+        wrappers, above_headline = set(), set()
+        for element in reversed(self._elements):
+            has_headline = element in above_headline
+            if has_headline or element.tag == "h1":
+                above_headline.add(element.parent)
+            if element in paragraphs:
+                paragraphs[element.parent] += paragraphs[element]
+                chars[element.parent] += chars[element]
+            is_article = has_headline and (
+                element.tag == "article"
+                or element.tag in CONTAINERS and paragraphs[element] > 1 and 2 * chars[element] > page_chars
+            )
+            if is_article or element.tag == "main" or element in wrappers:
+                wrappers.update((element, element.parent))
+        return wrappers
+
     def _content(self) -> Iterator[tuple[Element, str, float]]:
         """The blocks outside furniture. A bare link, outside any article, paragraph and heading, is a menu entry."""
         for element, text, linked in self._blocks:
@@ -186,6 +214,10 @@ def _decode_references(markup: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", markup) if "&#" in markup else markup)
 
 
+def _closes_itself(attributes: str) -> bool:
+    return _SELF_CLOSING.search(attributes[-2:]) is not None
+
+
 def _events(html: str) -> Iterator[tuple[bool, str, str]]:
     """(is an end tag, tag, attributes) per tag and (False, "", text) per text; no comments or raw elements."""
     at = 0
@@ -195,7 +227,7 @@ def _events(html: str) -> Iterator[tuple[bool, str, str]]:
         slash, tag, attributes = markup.groups("")
         tag, at = tag.lower(), markup.end()
         if tag in RAW:
-            if not slash and not attributes.endswith("/"):
+            if not slash and not _closes_itself(attributes):
                 at = _RAW_END[tag].search(html, at).start()
         elif tag:
             yield bool(slash), tag, attributes
@@ -213,7 +245,9 @@ def _element(tag: str, attributes: str, parent: Element, in_article: bool) -> El
         ids = values.get("id", "").split()
         words = set(map(str.lower, _NAME_WORD.findall(" ".join([*classes, *ids, values.get("role", "")]))))
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        element.is_furniture |= is_hidden or not FURNITURE_WORDS.isdisjoint(words - own)
+        if not ARTICLE_WORDS.isdisjoint(words):
+            own = {"header"}
+        element.is_furniture = is_hidden or tag in FURNITURE - own or not FURNITURE_WORDS.isdisjoint(words - own)
         element.names = "".join(sorted(f".{name}" for name in classes or ids))
     return element
 

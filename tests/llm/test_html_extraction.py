@@ -37,6 +37,11 @@ SOUP = [" ", *"< </ > /> <!-- --> ' = p a div li nav main article script class=a
         ("<div class='post has-sidebar'><h1>A</h1><div class=text><p>more</p></div></div><div>x</div>", "A\nmore"),
         ("<main><section><p>a longer part</p></section><section><p>b</p></section></main>", "a longer part\nb"),
         ("<div class=c1>the main text</div><div class=c2>x</div><div class=c1>goes on</div>", "the main text\ngoes on"),
+        ("<div class=post><header class=entry-header><h1>A</h1></header><p>b</div>", "A\nb"),
+        ("<div class=header><h1>Site</h1></div><main><header><h1>A</h1></header><p>b</main>", "A\nb"),
+        ("<div class=content-sidebar><div><h1>A</h1><p>bb<p>cc</div><div class=sidebar><p>x</div>", "A\nbb\ncc"),
+        ("<div class=site-header><h1>Site</h1><p>All the news of the day</div><div><p>a</div>", "a"),
+        ("<ul><li><a href=/about/>About this site</a></ul><div><svg/><p>a</div>", "a"),
         ("<div class=col-8>the text</div><div class=col-4>x</div>", "the text"),
         ("<div>" * 50_000 + "deep" + "</i>" * 50_000 + "<a " * 50_000, "deep"),
         ("<p>&#" + "1" * 5000 + ";</p>", "�"),
