@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import ClassVar
 
 import numpy as np
@@ -42,13 +43,22 @@ class SparseRows:
 
     @classmethod
     def collect(cls, sample: DataFrame, features: Column) -> tuple["SparseRows", np.ndarray]:
-        """The ``features`` and labels of a bounded ``sample``, in an order that doesn't depend on its partitions."""
+        """The ``features`` and labels of a bounded ``sample``, in an order that doesn't depend on its partitions.
+
+        Rows are sorted as views of the received batches, so the entries are copied once. Sorting the Arrow table would
+        take several copies, which its allocator keeps for the rest of the application.
+        """
         table = sample.select(features.alias("features"), "label").withColumn("order", F.xxhash64("features")).toArrow()
-        table = table.sort_by([("order", "ascending"), ("label", "ascending")])
-        lists = table["features"].combine_chunks()
-        owners = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths())
-        columns, values = (entries.to_numpy() for entries in lists.flatten().flatten())
-        return cls(len(lists), owners, columns, values), table["label"].to_numpy()
+        labels = table["label"].to_numpy()
+        order = np.lexsort((labels, table["order"].to_numpy()))
+        views = []
+        for lists in table["features"].chunks:
+            columns, values = (entries.to_numpy() for entries in lists.values.flatten())
+            views += [(columns[start:end], values[start:end]) for start, end in pairwise(lists.offsets.to_numpy())]
+        views = [views[row] for row in order]
+        owners = np.repeat(np.arange(len(views), dtype=np.int32), [len(columns) for columns, _ in views])
+        no_entries = np.empty(0, np.int32), np.empty(0, np.float32)
+        return cls(len(views), owners, *map(np.concatenate, zip(no_entries, *views))), labels[order]
 
     def to_arrow(self) -> pa.Array:
         entries = [self.columns.astype(np.int32), self.values.astype(np.float32)]
