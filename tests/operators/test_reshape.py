@@ -1,8 +1,9 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import reshape
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 LABELS = ["Month", "`b`.[c], d", "idle", "～", "🎁"]
 
@@ -26,6 +27,28 @@ def test_columns_come_from_the_dimension_in_code_point_order(spark):
     assert tuples(table) == [(1, 3, 0, 0, 0, 2), (2, 0, 7, 0, 0, 0), (3, 0, 0, 0, 0, 0)]
 
 
+def test_a_wide_table_is_the_same_as_a_narrow_one(spark, monkeypatch):
+    narrow = cross_table(spark, max_columns=5)
+    monkeypatch.setattr(reshape, "WIDE_TABLE_COLUMNS", 4)
+    monkeypatch.setattr(reshape, "WIDE_TASK_ROWS", 1)
+    wide = cross_table(spark, max_columns=5)
+    assert wide.schema == narrow.schema
+    assert tuples(wide) == tuples(narrow)
+
+
+def test_a_wide_table_has_no_expression_or_dictionary_per_column(spark, tmp_path):
+    cells = frame(spark, "month int, key bigint, n bigint", [(2, 10_000, 7), (1, 4096, 3)])
+    dimension = spark.range(10_001).select(F.col("id").alias("key"), F.format_string("%05d", "id").alias("label"))
+    table = reshape.pivot_by_dimension(cells, "month", dimension, "key", "label", "n")
+    assert "Project" not in plan_of(table)
+
+    table.write.parquet(str(tmp_path / "table"))
+    (file,) = map(pq.ParquetFile, (tmp_path / "table").glob("*.parquet"))
+    assert not file.metadata.row_group(0).column(1).has_dictionary_page
+    filled = [{name: value for name, value in row.items() if value != 0} for row in file.read().to_pylist()]
+    assert filled == [{"month": 1, "04096": 3}, {"month": 2, "10000": 7}]
+
+
 def test_a_table_too_wide_for_a_schema_is_refused(spark):
     with pytest.raises(reshape.TooManyColumnsError, match="long form"):
         cross_table(spark, max_columns=4)

@@ -3,7 +3,16 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyhouse.workspace import fresh_folder, pin, pin_as_table, release, run_together, shared_folder
+from tallyhouse.workspace import (
+    fresh_folder,
+    pin,
+    pin_as_table,
+    pin_with_settings,
+    release,
+    run_together,
+    shared_folder,
+)
+from tests.support import settings, tuples
 
 
 def session_on(master, setting):
@@ -49,3 +58,13 @@ def test_steps_run_under_the_callers_job_group(spark):
         assert run_together(spark, [lambda: context.getLocalProperty("spark.jobGroup.id"), lambda: 2]) == ["nightly", 2]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_settings_of_pinned_rows_add_to_the_callers_and_leave_them_unchanged(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        before = spark.conf.getAll
+        pinned = pin_with_settings(spark.range(2), {"parquet.enable.dictionary": "false"})
+        assert spark.conf.getAll == before
+    assert pinned.sparkSession.conf.getAll == {**before, "parquet.enable.dictionary": "false"}
+    assert tuples(pinned) == [(0,), (1,)]
+    assert not spark.catalog.listTables("global_temp", "pinned_*")
