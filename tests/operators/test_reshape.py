@@ -54,6 +54,12 @@ def test_a_table_too_wide_for_a_schema_is_refused(spark):
         cross_table(spark, max_columns=4)
 
 
+def test_a_table_too_wide_for_the_heap_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "HEAP_BYTES_PER_COLUMN", 1024**4)
+    with pytest.raises(reshape.TooManyColumnsError, match="5 columns .* more memory"):
+        cross_table(spark, max_columns=None)
+
+
 def test_a_table_without_columns_keeps_its_rows(spark):
     table = cross_table(spark, max_columns=5, labels=[])
     assert tuples(table) == [(1,), (2,), (3,)]

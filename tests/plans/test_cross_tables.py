@@ -63,6 +63,18 @@ def test_branches_are_headed_by_their_place(spark, chain_dir):
     assert tuples(table) == [("01.12.2016", 0, 0, 2, 0), ("01.01.2017", 0, 1, 0, 0), ("01.02.2017", 0, 0, 0, 0)]
 
 
+def test_a_very_large_chain_has_a_column_for_every_branch(spark, tmp_path):
+    places = [f"Town {key:06d}" for key in range(131_073)]
+    data_dir = write_tables(
+        tmp_path,
+        customer_accounts=[{"customer_id": key, "customer_name": f"Toys ({name})"} for key, name in enumerate(places)],
+        invoices=[{"customer_id": key, "invoice_date": date(2016, 12, 5)} for key in (0, 131_072, 131_072)],
+    )
+    table = cross_tables.purchases_pivot_by_branch(spark, data_dir, chain="Toys")
+    assert table.columns == ["invoice_month", *places]
+    assert tuples(table) == [("01.12.2016", 1, *[0] * 131_071, 2)]
+
+
 def test_listed_customers_take_the_given_headings(spark, chain_dir):
     table = cross_tables.purchases_pivot(spark, chain_dir, customer_ids=[3, 1], headings=["Ur", "Ys"])
     assert table.first().asDict() == {"invoice_month": date(2016, 12, 1), "Ur": 0, "Ys": 2}
